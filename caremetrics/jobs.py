@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremetrics import DEFAULT_AS_OF
 from caremetrics.functions.dates import as_date
-from caremetrics.plans import evidence, marts, measures, reports, staging
+from caremetrics.plans import evidence, marts, measures, quality, reports, staging
 from caremetrics.sources.tables import RawTables
 
 
@@ -122,3 +122,66 @@ def measure_detail_report(spark: SparkSession, data_dir: str, measure_id: str =
     measures.measure_info(measure_id)
     t = RawTables(spark, data_dir)
     return reports.measure_detail_report(_measures(t, as_of), t.patients, measure_id, as_of)
+
+
+# --- data quality --------------------------------------------------------------------------
+
+def _summary_with_counts(t: RawTables, as_of):
+    s = reports.measure_summary(_measures(t, as_of), as_of, with_row_count=True)
+    return s.drop("row_count"), s.select("measure_id", "row_count")
+
+
+def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_not_null(RawTables(spark, data_dir).all())
+
+
+def dq_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_value_range(RawTables(spark, data_dir).encounters)
+
+
+def dq_code_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_code_format(RawTables(spark, data_dir).diagnoses)
+
+
+def dq_birth_date_range(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.dq_birth_date_range(RawTables(spark, data_dir).patients, as_date(as_of))
+
+
+def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_unique_keys(RawTables(spark, data_dir).all())
+
+
+def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_foreign_keys(RawTables(spark, data_dir).all())
+
+
+def dq_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_column_domains(RawTables(spark, data_dir).all())
+
+
+def dq_column_types(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return quality.dq_column_types(t.patients, t.encounters, as_date(as_of))
+
+
+def dq_measure_invariants(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    as_of = as_date(as_of)
+    summary, counts = _summary_with_counts(RawTables(spark, data_dir), as_of)
+    return quality.dq_measure_invariants(summary, counts)
+
+
+def orphan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return quality.orphan_encounters(t.encounters, t.patients)
+
+
+def dq_suite(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    as_of = as_date(as_of)
+    t = RawTables(spark, data_dir)
+    summary, counts = _summary_with_counts(t, as_of)
+    return quality.dq_suite(t.all(), summary, counts, as_of)
+
+
+def dq_violation_samples(spark: SparkSession, data_dir: str, n: int = 10,
+                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.dq_violation_samples(RawTables(spark, data_dir).all(), as_date(as_of), n)

@@ -40,8 +40,11 @@ def measure_union(tagged: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def measure_summary(tables: MeasureTables, as_of) -> DataFrame:
-    """One row per measure in report order, empty measures included as zeros."""
+def measure_summary(tables: MeasureTables, as_of, with_row_count: bool = False) -> DataFrame:
+    """One row per measure in report order, empty measures included as zeros.
+
+    With `with_row_count`, also the number of rows of each measure table.
+    """
     rows = []
     for position, info in enumerate(MEASURES, start=1):
         rows.append(measure_rate(tables.by_id(info.measure_id)).select(
@@ -49,8 +52,9 @@ def measure_summary(tables: MeasureTables, as_of) -> DataFrame:
             F.lit(info.measure_id).alias("measure_id"),
             F.lit(info.measure_name).alias("measure_name"),
             "denominator", "numerator", "rate",
-            date_lit(as_of).alias("measurement_date")))
-    return reduce(DataFrame.unionByName, rows)
+            date_lit(as_of).alias("measurement_date"), "row_count"))
+    out = reduce(DataFrame.unionByName, rows)
+    return out if with_row_count else out.drop("row_count")
 
 
 def _subject_rows(tables: MeasureTables, patients: DataFrame, measure_id: str, as_of) -> DataFrame:
