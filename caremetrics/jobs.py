@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremetrics import DEFAULT_AS_OF
 from caremetrics.functions.dates import as_date
-from caremetrics.plans import evidence, marts, measures, quality, reports, staging
+from caremetrics.plans import (
+    claims, enrollment, events, evidence, marts, measures, population, quality, reports, staging,
+    utilization,
+)
 from caremetrics.sources.tables import RawTables
 
 
@@ -185,3 +188,101 @@ def dq_suite(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFra
 def dq_violation_samples(spark: SparkSession, data_dir: str, n: int = 10,
                          as_of=DEFAULT_AS_OF) -> DataFrame:
     return quality.dq_violation_samples(RawTables(spark, data_dir).all(), as_date(as_of), n)
+
+
+# --- claims, enrolment, utilization and events ----------------------------------------------
+
+def claim_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return claims.claim_line_reconciliation(t.claims, t.claim_line_items)
+
+
+def claim_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claims.claim_resubmissions(RawTables(spark, data_dir).claims)
+
+
+def claims_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claims.claims_monthly_summary(RawTables(spark, data_dir).claims)
+
+
+def diabetes_cohort_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return claims.diabetes_cohort_all_sources(t.diagnoses, t.claims, t.claim_line_items)
+
+
+def active_enrollment_on_date(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return enrollment.active_enrollment_on_date(RawTables(spark, data_dir).payer_rosters, as_date(as_of))
+
+
+def enrollment_spans_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrollment.enrollment_spans_merged(RawTables(spark, data_dir).payer_rosters)
+
+
+def enrollment_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrollment.enrollment_overlap_conflicts(RawTables(spark, data_dir).payer_rosters)
+
+
+def patient_encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.patient_encounter_summary(RawTables(spark, data_dir).encounters)
+
+
+def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.daily_inpatient_census(RawTables(spark, data_dir).encounters)
+
+
+def length_of_stay_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.length_of_stay_by_facility(RawTables(spark, data_dir).encounters)
+
+
+def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.patient_event_timeline(RawTables(spark, data_dir).all())
+
+
+def late_arriving_rows(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return events.late_arriving_rows(RawTables(spark, data_dir).all(), days)
+
+
+def lab_result_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.lab_result_parse_quality(RawTables(spark, data_dir).lab_results)
+
+
+def diagnosis_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.diagnosis_category_counts(RawTables(spark, data_dir).diagnoses)
+
+
+def medication_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.medication_patient_summary(RawTables(spark, data_dir).medications)
+
+
+# --- population reporting --------------------------------------------------------------------
+
+def measure_rates_by_stratum(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return population.measure_rates_by_stratum(_measures(t, as_date(as_of)), t.patients)
+
+
+def measure_rates_by_payer(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return population.measure_rates_by_payer(_measures(t, as_date(as_of)), t.payer_rosters, as_date(as_of))
+
+
+def psi04_rates_by_facility(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return population.psi04_rates_by_facility(_measures(t, as_date(as_of)), t.encounters)
+
+
+def care_gap_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return population.care_gap_list(_measures(RawTables(spark, data_dir), as_date(as_of)))
+
+
+def measure_trend_yearly(spark: SparkSession, data_dir: str, first_year: int = 2019,
+                         last_year: int = 2025) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return population.measure_trend_yearly(t.patients, t.encounters, t.diagnoses, t.procedures,
+                                           t.lab_results, first_year, last_year)
+
+
+def measure_result_diff(spark: SparkSession, data_dir: str, as_of_a="2024-12-31",
+                        as_of_b=DEFAULT_AS_OF) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return population.measure_result_diff(_measures(t, as_date(as_of_a)), _measures(t, as_date(as_of_b)))

@@ -1,10 +1,12 @@
-"""Dense 1-based positions in a global order, without moving all rows to one task.
+"""Dense 1-based positions in an order, globally or within groups, without a one-task window.
 
-A window with no partition (row_number over order by) sends every row to a single task.
-Here the rows are range-partitioned and sorted in parallel, each row is tagged with its
-partition and its index inside it, and the sorted frame is checkpointed so both passes see
-the same partitions.  The only thing gathered is one count per partition, a table whose
-size is bounded by the partition count, which is broadcast back as offsets.
+A window with no partition (row_number over order by) sends every row to one task, and a
+window partitioned by a key sends a whole hot key to one task.  Here rows are
+range-partitioned on (group, order), so a large group spreads over several partitions,
+and sorted in parallel.  Each row is tagged with its partition and its index inside it,
+and the tagged frame is checkpointed so every later pass sees the same partitions.  Only
+one row per (partition, group) is aggregated to compute offsets, and the offsets are
+joined back.
 """
 
 from __future__ import annotations
@@ -14,24 +16,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremetrics.operators.joins import join_null_safe
 from caremetrics.session import checkpoint_dir
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
-                         partitions: int | None = None) -> DataFrame:
-    """Add `name`: 1-based position of each row in `order` (ties broken arbitrarily)."""
+def _tagged(df: DataFrame, sort_cols: Sequence[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id().cast("long")
-    tagged = (sorted_df
+    return (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
               .withColumn("_pid", pid)
               .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
               .checkpoint(eager=True))
+
+
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                         partitions: int | None = None) -> DataFrame:
+    """Add `name`: 1-based position of each row in `order` (ties broken arbitrarily).
+
+    The per-partition counts are a table with one row per partition, so broadcasting them
+    is bounded by the partition count.
+    """
+    tagged = _tagged(df, order, partitions)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_pid")
                   .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
                   .drop("_pid", "_local", "_offset"))
+
+
+def with_group_position(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                        name: str = "seq", partitions: int | None = None) -> DataFrame:
+    """Add `name`: 1-based position of each row in `order` within its group."""
+    groups = list(groups)
+    tagged = _tagged(df, [F.col(g).asc_nulls_first() for g in groups] + list(order), partitions)
+    pieces = tagged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.min("_local").alias("_first"))
+    w = Window.partitionBy(*groups).orderBy("_pid")
+    offsets = pieces.select("_pid", *groups, "_first",
+                            (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
+    joined = join_null_safe(tagged, offsets, ["_pid", *groups])
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1)
+                              .cast("long"))
+                  .drop("_pid", "_local", "_first", "_offset"))
