@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from caremetrics import DEFAULT_AS_OF
 from caremetrics.functions.dates import as_date
 from caremetrics.plans import (
-    claims, enrollment, events, evidence, marts, measures, population, quality, reports, staging,
-    utilization,
+    claims, enrollment, events, evidence, loading, marts, measures, population, quality, refresh,
+    reports, staging, utilization,
 )
+from caremetrics.session import scratch_path
+from caremetrics.sources.store import TableStore
 from caremetrics.sources.tables import RawTables
 
 
@@ -286,3 +288,46 @@ def measure_result_diff(spark: SparkSession, data_dir: str, as_of_a="2024-12-31"
                         as_of_b=DEFAULT_AS_OF) -> DataFrame:
     t = RawTables(spark, data_dir)
     return population.measure_result_diff(_measures(t, as_date(as_of_a)), _measures(t, as_date(as_of_b)))
+
+
+# --- loading, publishing and end-to-end runs ----------------------------------------------------
+# Jobs that publish tables write them under a fresh folder of the session's shared
+# checkpoint location unless a target folder is given.
+
+def extract_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    store = TableStore(spark, target or scratch_path(spark, "extract-load"))
+    return loading.extract_load(spark, data_dir, store)
+
+
+def dedupe_raw_extracts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    store = TableStore(spark, target or scratch_path(spark, "dedupe"))
+    return loading.dedupe_raw_extracts(RawTables(spark, data_dir).all(), store)
+
+
+def refresh_measures(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     target: str | None = None) -> DataFrame:
+    store = TableStore(spark, target or scratch_path(spark, "refresh"))
+    return refresh.refresh_measures(spark, RawTables(spark, data_dir).all(), as_date(as_of), store)
+
+
+def report_json_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    as_of = as_date(as_of)
+    t = RawTables(spark, data_dir)
+    out = out_dir or scratch_path(spark, "reports")
+    return refresh.report_json_export(spark, _measures(t, as_of), t.patients, as_of, out) \
+        .drop("position")
+
+
+def quality_measure_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    return refresh.quality_measure_run(spark, data_dir, as_date(as_of),
+                                       out_dir or scratch_path(spark, "run"))
+
+
+DEFAULT_CUTOFF = "2026-01-15 00:00:00"
+
+
+def as_was_measure_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                           cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    return refresh.as_was_measure_summary(RawTables(spark, data_dir).all(), as_date(as_of), cutoff)

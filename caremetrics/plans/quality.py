@@ -227,15 +227,19 @@ def foreign_key(child: DataFrame, parent: DataFrame, child_table: str, column: s
                 parent_table: str, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key; NULL keys pass.
 
-    The child is first reduced to (key, rows) so repeated keys travel as one row.
+    The child is first reduced to (key, rows) so repeated keys travel as one row, then each
+    key is marked as resolved or not and everything is summed in one aggregate.
     """
     keyed = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = keyed.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
-    totals = keyed.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"))
-    bad = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violation_count"),
-                      F.count(F.lit(1)).alias("orphan_keys"))
-    return totals.crossJoin(bad).select(
+    parents = (parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+               .distinct().withColumn("_found", F.lit(True)))
+    marked = keyed.join(parents, column, "left")
+    orphan = F.col(column).isNotNull() & F.col("_found").isNull()
+    return marked.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("violation_count"),
+        F.count_if(orphan).alias("orphan_keys"),
+    ).select(
         F.lit(child_table).alias("table_name"), F.lit("foreign_key").alias("check_name"),
         F.lit(f"{column}->{parent_table}").alias("column_name"),
         "row_count", "violation_count", (F.col("violation_count") == 0).alias("success"),
@@ -278,9 +282,15 @@ def non_empty(df: DataFrame, table: str) -> DataFrame:
 
 
 def orphan_parent(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    orphans = orphan_encounters(encounters, patients).agg(F.count(F.lit(1)).alias("violation_count"))
-    rows = encounters.agg(F.count(F.lit(1)).alias("row_count"))
-    return _result(rows.crossJoin(orphans).select(
+    """One row: encounters, and the number of distinct encounter patient ids (NULL
+    included) that match no patient."""
+    keyed = encounters.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))
+    known = (patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+             .withColumn("_found", F.lit(True)))
+    marked = keyed.join(known, "patient_id", "left")
+    return _result(marked.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+        F.count_if(F.col("_found").isNull()).alias("violation_count")).select(
         F.lit("encounters").alias("table_name"), F.lit("orphan_parent").alias("check_name"),
         F.lit("patient_id").alias("column_name"), "row_count", "violation_count"))
 
