@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caremetrics import DEFAULT_AS_OF
 from caremetrics.functions.dates import as_date
 from caremetrics.plans import (
-    claims, enrollment, events, evidence, loading, marts, measures, population, quality, refresh,
-    reports, staging, utilization,
+    approximate, claims, enrollment, events, evidence, identity, loading, marts, measures, population,
+    prediction, quality, refresh, reports, staging, utilization,
 )
 from caremetrics.session import scratch_path
 from caremetrics.sources.store import TableStore
@@ -331,3 +331,31 @@ DEFAULT_CUTOFF = "2026-01-15 00:00:00"
 def as_was_measure_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                            cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return refresh.as_was_measure_summary(RawTables(spark, data_dir).all(), as_date(as_of), cutoff)
+
+
+# --- approximate statistics, record linkage and predictions ---------------------------------------
+
+def approx_distinct_patients_by_facility_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_patients_by_facility_month(RawTables(spark, data_dir).encounters)
+
+
+def approx_a1c_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_a1c_quantiles(RawTables(spark, data_dir).lab_results)
+
+
+def approx_top_diagnosis_codes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    return approximate.approx_top_diagnosis_codes(RawTables(spark, data_dir).diagnoses, top)
+
+
+def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.patient_identity_clusters(RawTables(spark, data_dir).patients)
+
+
+def a1c_control_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return prediction.a1c_control_prediction(t.patients, t.diagnoses, t.lab_results)
+
+
+def screening_gap_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return prediction.screening_gap_prediction(t.patients, t.procedures, t.encounters)
