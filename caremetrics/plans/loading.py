@@ -54,16 +54,16 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: str, version: str) -
     keep the target row, so merging the same batch twice changes nothing.
     """
     cols = target.columns
-    b = batch.select(*cols)
-    latest = (b.groupBy(key).agg(F.max(F.struct(F.col(version), *[F.col(c) for c in cols if c != version]))
-                                 .alias("_b"))
-              .select(*[F.col(f"_b.{c}").alias(c) for c in cols if c != key], key))
+    rest = [c for c in cols if c != version]
+    latest = (batch.select(*cols).groupBy(key)
+              .agg(F.max(F.struct(F.col(version), *[F.col(c) for c in rest])).alias("_b"))
+              .select(*[F.col(f"_b.{c}").alias(f"_b_{c}") for c in cols]))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
-    j = t.join(latest, t[f"_t_{key}"] == latest[key], "full")
-    take_batch = latest[key].isNotNull() & (
+    j = t.join(latest, F.col(f"_t_{key}") == F.col(f"_b_{key}"), "full")
+    take_batch = F.col(f"_b_{key}").isNotNull() & (
         F.col(f"_t_{key}").isNull() | F.col(f"_t_{version}").isNull()
-        | (F.col(f"_t_{version}") < latest[version]))
-    return j.select(*[F.when(take_batch, latest[c]).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols])
+        | (F.col(f"_t_{version}") < F.col(f"_b_{version}")))
+    return j.select(*[F.when(take_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols])
 
 
 def upsert_table(store: TableStore, table: str, batch: DataFrame, key: str, version: str) -> DataFrame:
