@@ -8,6 +8,7 @@ row per subject before the join (see `evidence`), so the joins are one-to-one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def measure_info(measure_id: str) -> MeasureInfo:
         raise ValueError(f"unknown measure id {measure_id!r}; expected one of {list(BY_ID)}") from None
 
 
+def birth_date_prefilter(as_of, min_age: int, max_age: int) -> Column:
+    """A birth-date range containing every patient aged min_age to max_age on `as_of`.
+
+    It is a little wider than the exact age rule (one day on each side) and is applied
+    before it, so the Parquet scan can skip rows by birth date; the exact rule follows.
+    """
+    latest = years_before(as_of, min_age) + timedelta(days=1)
+    earliest = years_before(as_of, max_age + 1) - timedelta(days=1)
+    dob = F.col("date_of_birth")
+    return (dob >= date_lit(earliest)) & (dob <= date_lit(latest))
+
+
 def _one(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
@@ -54,7 +67,7 @@ def hedis_diabetes_a1c(patients: DataFrame, diagnoses: DataFrame, lab_results: D
                        as_of, min_age: int = 18, max_age: int = 75,
                        threshold: float = A1C_CONTROL_THRESHOLD) -> DataFrame:
     """Diabetic patients aged 18 to 75 whose latest A1c of the year is under 8.0."""
-    eligible = (dim_patients(patients, as_of)
+    eligible = (dim_patients(patients.where(birth_date_prefilter(as_of, min_age, max_age)), as_of)
                 .where(F.col("age_years").between(min_age, max_age))
                 .join(evidence.diabetes_cohort(diagnoses), "patient_id", "left_semi"))
     latest = evidence.latest_a1c_per_patient(lab_results, as_of)
@@ -76,7 +89,7 @@ def hedis_breast_cancer_screening(patients: DataFrame, procedures: DataFrame, as
     The evidence covers all time; the lookback applies to the latest screening only.
     """
     cutoff = ntz_lit(years_before(as_of, lookback_years))
-    eligible = (dim_patients(patients, as_of)
+    eligible = (dim_patients(patients.where(birth_date_prefilter(as_of, min_age, max_age)), as_of)
                 .where((F.col("gender") == F.lit(codes.FEMALE))
                        & F.col("age_years").between(min_age, max_age)))
     joined = eligible.join(evidence.screening_history(procedures), "patient_id", "left")

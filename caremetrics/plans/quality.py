@@ -67,6 +67,8 @@ class RowCheck:
     violation: Column
     # For checks that depend on the column's type, a scalar decided from the schema.
     whole_table_if_any: bool = False
+    # For the table-level emptiness check: violated once when the table has no rows.
+    when_empty: bool = False
 
 
 def _result(df: DataFrame) -> DataFrame:
@@ -89,6 +91,8 @@ def run_row_checks(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
         v = F.col(f"_v{i}")
         if c.whole_table_if_any:
             v = F.when(v > 0, F.col("_rows")).otherwise(F.lit(0))
+        if c.when_empty:
+            v = F.when(F.col("_rows") == 0, F.lit(1)).otherwise(F.lit(0))
         entries.append(F.struct(
             F.lit(c.table_name).alias("table_name"), F.lit(c.check_name).alias("check_name"),
             F.lit(c.column_name).cast("string").alias("column_name"),
@@ -158,8 +162,8 @@ def column_domain_checks(table: str, df: DataFrame) -> list[RowCheck]:
 
 
 def non_empty_check(table: str) -> RowCheck:
-    # Evaluated from the row count alone; see `non_empty`.
-    return RowCheck(table, "non_empty", None, F.lit(False))
+    """At least one row; decided from the row count of the same aggregate."""
+    return RowCheck(table, "non_empty", None, F.lit(False), when_empty=True)
 
 
 # --- the individual checks ------------------------------------------------------------------
@@ -309,8 +313,7 @@ def dq_suite(tables: dict[str, DataFrame], summary: DataFrame, measure_row_count
     parts = []
     for s in TABLES:
         df = tables[s.name]
-        parts.append(run_row_checks(df, row_level_checks(s.name, df, as_of)))
-        parts.append(non_empty(df, s.name))
+        parts.append(run_row_checks(df, row_level_checks(s.name, df, as_of) + [non_empty_check(s.name)]))
     parts.append(dq_unique_keys(tables).select(*RESULT_COLUMNS))
     parts.append(dq_foreign_keys(tables).select(*RESULT_COLUMNS))
     parts.append(orphan_parent(tables["encounters"], tables["patients"]))
