@@ -359,3 +359,10 @@ def a1c_control_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_gap_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return prediction.screening_gap_prediction(t.patients, t.procedures, t.encounters)
+
+
+def patient_measure_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every patient's diabetes and screening results with their evidence (empty list when
+    the patient is in neither measure)."""
+    t = RawTables(spark, data_dir)
+    return reports.patient_measure_profile(_measures(t, as_date(as_of)), t.patients.select("patient_id"))

@@ -88,3 +88,17 @@ def test_empty_measures_report_zeros(spark):
     rows = measure_summary(t, AS_OF).orderBy("position").collect()
     assert [(r.measure_id, r.denominator, r.numerator, r.rate) for r in rows] == [
         ("HEDIS-DM-A1C", 0, 0, 0.0), ("HEDIS-BCS", 0, 0, 0.0), ("HVBP-PSI-04", 0, 0, 0.0)]
+
+
+def test_profile_lists_both_measures_or_nothing(spark, sf01):
+    from caremetrics import jobs
+    profile = jobs.patient_measure_profile(spark, sf01)
+    patients = spark.read.parquet(f"{sf01}/patients.parquet")
+    assert profile.count() == patients.count()
+    in_a1c = {r.patient_id for r in jobs.hedis_diabetes_a1c(spark, sf01).collect()}
+    in_bcs = {r.patient_id for r in jobs.hedis_breast_cancer_screening(spark, sf01).collect()}
+    for r in profile.collect():
+        ids = sorted(m.measure_id for m in r.measures)
+        expected = sorted(([("HEDIS-DM-A1C")] if r.patient_id in in_a1c else [])
+                          + (["HEDIS-BCS"] if r.patient_id in in_bcs else []))
+        assert ids == expected
