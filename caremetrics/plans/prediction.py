@@ -2,7 +2,7 @@
 
 Features come only from rows dated before a feature cutoff plus demographics; labels are
 the measure's outcome on the measurement date.  Patients whose id ends in hex digit 0 or 1
-are held out from training so the model can be judged on patients it never saw.  Models
+are held out from training so the model is evaluated on patients it never saw.  Models
 are Spark ML logistic regressions, trained and applied on the cluster.
 """
 
