@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caremetrics.functions.dates import as_date, date_lit
 from caremetrics.operators.joins import join_null_safe
 from caremetrics.operators.latest import latest_per_key
+from caremetrics.operators.ordering import with_group_position
 
 # Stand-in end for open spans in comparisons; mapped back to NULL on output.
 OPEN_END = date(9999, 12, 31)
@@ -47,23 +48,53 @@ def clean_spans(rosters: DataFrame) -> DataFrame:
 
 
 def enrollment_spans_merged(rosters: DataFrame) -> DataFrame:
-    """Per patient and payer, overlapping or adjoining spans joined into continuous spans."""
-    spans = clean_spans(rosters)
+    """Per patient and payer, overlapping or adjoining spans joined into continuous spans.
+
+    Coverage is a running count of spans in force: +1 on a span's first day, -1 on the day
+    after its last.  A merged span is a maximal run of days with the count above zero, so
+    overlapping and adjoining spans fall into one run.  The deltas are summed per key and
+    day first (a partial aggregate), so the ordered running sum reads at most one row per
+    calendar day and key, however many spans a key holds.
+    """
     keys = ["patient_id", "payer_id"]
-    w = Window.partitionBy(*keys).orderBy("effective_date", "_end", "roster_id")
-    prior_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = spans.withColumn(
-        "_new", F.when(prior_end.isNull() | (F.col("effective_date") > F.date_add(prior_end, 1)), 1)
-                 .otherwise(0))
-    islands = starts.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = islands.groupBy(*keys, "_island").agg(
-        F.min("effective_date").alias("span_start"), F.max("_end").alias("_end"),
-        F.count_distinct("roster_id").alias("span_count"))
-    return merged.select(
-        *keys, "span_start",
-        F.when(F.col("_end") == date_lit(OPEN_END), F.lit(None).cast("date"))
-         .otherwise(F.col("_end")).alias("span_end"),
-        F.col("span_count").cast("long"))
+    spans = clean_spans(rosters)
+    deltas = (spans.select(*keys, F.col("effective_date").alias("_day"), F.lit(1).alias("_d"))
+              .unionByName(spans.where(F.col("termination_date").isNotNull())
+                           .select(*keys, F.date_add("termination_date", 1).alias("_day"),
+                                   F.lit(-1).alias("_d"))))
+    per_day = deltas.groupBy(*keys, "_day").agg(F.sum("_d").alias("_d"))
+    w = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    level = per_day.withColumn("_level", F.sum("_d").over(w))
+    starts = F.when((F.col("_level") > 0) & (F.col("_level") - F.col("_d") == 0), 1).otherwise(0)
+    marked = level.withColumn("_island", F.sum(starts).over(w))
+    islands = marked.groupBy(*keys, "_island").agg(
+        F.min(F.when(F.col("_level") > 0, F.col("_day"))).alias("span_start"),
+        F.min(F.when(F.col("_level") == 0, F.col("_day"))).alias("_exit"))
+    # Each span belongs to the run holding its first day.
+    membership = join_null_safe(
+        spans.select(*keys, "roster_id", F.col("effective_date").alias("_day")),
+        marked.select(*keys, "_day", "_island"), [*keys, "_day"])
+    counts = membership.groupBy(*keys, "_island").agg(F.count_distinct("roster_id").alias("span_count"))
+    return join_null_safe(islands.where(F.col("span_start").isNotNull()), counts, [*keys, "_island"]).select(
+        *keys, "span_start", F.date_sub("_exit", 1).alias("span_end"), F.col("span_count").cast("long"))
+
+
+def _starts_on_or_before_ends(spans: DataFrame) -> DataFrame:
+    """(patient_id, roster_id, _hi): how many of the patient's spans start on or before the
+    span's last day (open spans: all of them).
+
+    Start counts and end queries are first collapsed per patient and day, so the ordered
+    running count reads at most two rows per calendar day and patient.
+    """
+    starts = (spans.groupBy("patient_id", F.col("effective_date").alias("_t"))
+              .agg(F.count(F.lit(1)).alias("_n")).withColumn("_kind", F.lit(0)))
+    ends = (spans.select("patient_id", F.col("_end").alias("_t")).distinct()
+            .withColumn("_n", F.lit(0)).withColumn("_kind", F.lit(1)))
+    w = (Window.partitionBy("patient_id").orderBy("_t", "_kind")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    reach = (starts.unionByName(ends).withColumn("_hi", F.sum("_n").over(w))
+             .where(F.col("_kind") == 1).select("patient_id", F.col("_t").alias("_end"), "_hi"))
+    return spans.join(reach, ["patient_id", "_end"]).select("patient_id", "roster_id", "_hi")
 
 
 def enrollment_overlap_conflicts(rosters: DataFrame) -> DataFrame:
@@ -71,25 +102,17 @@ def enrollment_overlap_conflicts(rosters: DataFrame) -> DataFrame:
 
     Every overlapping pair has one span starting inside the other.  Spans are numbered per
     patient by start, so the spans starting inside span a form one contiguous run of
-    numbers [lo, hi]; each span is paired only with that run, and the run is joined back on
-    the unique (patient, number).  Only overlapping pairs are ever produced, never all pairs
-    of a patient.
+    numbers; each span is paired only with that run, joined back on the unique (patient,
+    number).  Only overlapping pairs are ever produced, never all pairs of a patient, and
+    no step holds all of one patient's spans in one task.
     """
     spans = clean_spans(rosters).select("roster_id", "patient_id", "payer_id",
                                         "effective_date", "_end")
-    w_start = Window.partitionBy("patient_id").orderBy("effective_date", "roster_id")
-    numbered = spans.withColumn("_rank", F.row_number().over(w_start))
-    # Number of spans starting on or before each span's end (start events sort before end
-    # queries on the same day, since a span starting on another's last day overlaps it).
-    events = (numbered.select("patient_id", F.col("effective_date").alias("_t"), F.lit(0).alias("_kind"),
-                              F.lit(None).cast("string").alias("roster_id"))
-              .unionByName(numbered.select("patient_id", F.col("_end").alias("_t"), F.lit(1).alias("_kind"),
-                                           "roster_id")))
-    w_t = Window.partitionBy("patient_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    reach = (events.withColumn("_hi", F.sum(1 - F.col("_kind")).over(w_t))
-             .where(F.col("_kind") == 1).select("patient_id", "roster_id", "_hi"))
-    a = numbered.join(reach, ["patient_id", "roster_id"])
-    pairs = a.select("patient_id", F.col("roster_id").alias("_a"), F.col("_rank").alias("_ra"),
+    numbered = with_group_position(spans, ["patient_id"],
+                                   [F.col("effective_date"), F.col("roster_id")], "_rank")
+    reach = _starts_on_or_before_ends(spans)
+    a = numbered.select("patient_id", "roster_id", "_rank").join(reach, ["patient_id", "roster_id"])
+    pairs = a.select("patient_id", F.col("roster_id").alias("_a"),
                      F.explode(F.sequence(F.col("_rank") + 1, F.greatest(F.col("_hi"), F.col("_rank") + 1)))
                       .alias("_rank"), "_hi")
     pairs = pairs.where(F.col("_rank") <= F.col("_hi"))
