@@ -77,6 +77,20 @@ def age_in_years(birth: Column, as_of) -> Column:
     )
 
 
+def age_in_years_on(birth: Column, as_of: Column) -> Column:
+    """`age_in_years` with the measurement date given as a DATE column."""
+    as_of_md = F.month(as_of) * 100 + F.dayofmonth(as_of)
+    birth_md = F.month(birth) * 100 + F.dayofmonth(birth)
+    diff = F.year(as_of) - F.year(birth)
+    return (
+        F.when(birth.isNull() | as_of.isNull(), F.lit(None))
+        .when((birth <= as_of) & (as_of_md < birth_md), diff - 1)
+        .when((birth > as_of) & (as_of_md > birth_md), diff + 1)
+        .otherwise(diff)
+        .cast("int")
+    )
+
+
 def stay_days(start: Column, end: Column) -> Column:
     """Fractional days from start to end; NULL if either is NULL, negative if reversed."""
     return (F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_DAY)).cast("double")

@@ -8,12 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremetrics.functions import codes
+from caremetrics.functions.dates import age_in_years_on, ntz_lit, years_before
 from caremetrics.functions.rates import rate_percent
+from caremetrics.functions.text import plain_number_decimal
+from caremetrics.operators.latest import latest_per_key
+from caremetrics.plans import evidence
 from caremetrics.plans.enrollment import covering
 from caremetrics.plans.measures import (
-    BREAST_CANCER_SCREENING, DIABETES_A1C, MEASURES, SURGICAL_DEATHS, MeasureTables, build_measures,
+    A1C_CONTROL_THRESHOLD, BREAST_CANCER_SCREENING, DIABETES_A1C, MEASURES, SURGICAL_DEATHS, MeasureTables,
 )
-from caremetrics.plans.reports import measure_summary
 
 STRATIFIERS = ("race", "ethnicity", "gender")
 
@@ -73,14 +77,71 @@ def care_gap_list(tables: MeasureTables) -> DataFrame:
 
 def measure_trend_yearly(patients, encounters, diagnoses, procedures, lab_results,
                          first_year: int = 2019, last_year: int = 2025) -> DataFrame:
-    """The measure summary scored on 31 December of every year in the range."""
-    frames = []
-    for year in range(first_year, last_year + 1):
-        as_of = date(year, 12, 31)
-        tables = build_measures(patients, encounters, diagnoses, procedures, lab_results, as_of)
-        frames.append(measure_summary(tables, as_of).select(
-            F.lit(year).alias("measurement_year"), "measure_id", "denominator", "numerator", "rate"))
-    return reduce(DataFrame.unionByName, frames)
+    """The measure summary scored on 31 December of every year in the range, in one pass.
+
+    Each event table is read once: latest A1c rows are found per (patient, calendar year),
+    the screening history and the surgical stays do not depend on the date, and only the
+    patient and stay populations are expanded over the years (a fixed, small factor) to
+    apply each year's age bands and lookbacks.  The result equals scoring every year with
+    the single-date measures.
+    """
+    years = list(range(first_year, last_year + 1))
+    year_col = F.explode(F.array(*[F.lit(y) for y in years])).alias("measurement_year")
+    as_of = F.make_date(F.col("measurement_year"), F.lit(12), F.lit(31))
+
+    # Diabetes A1c control.
+    yearly_patients = patients.select("patient_id", "date_of_birth", "gender", year_col) \
+        .withColumn("age_years", age_in_years_on(F.col("date_of_birth"), as_of))
+    diabetic = (yearly_patients.where(F.col("age_years").between(18, 75))
+                .join(evidence.diabetes_cohort(diagnoses), "patient_id", "left_semi"))
+    start, stop = ntz_lit(date(first_year, 1, 1)), ntz_lit(date(last_year + 1, 1, 1))
+    a1c_rows = (lab_results.where((F.col("result_date") >= start) & (F.col("result_date") < stop))
+                .where(F.col("patient_id").isNotNull() & evidence.is_a1c_lab())
+                .select("patient_id", F.year("result_date").alias("measurement_year"),
+                        "result_date", "lab_result_id", "result_value"))
+    latest = latest_per_key(a1c_rows, ["patient_id", "measurement_year"],
+                            ["result_date", "lab_result_id"], ["result_value"])
+    a1c = (diabetic.join(latest, ["patient_id", "measurement_year"], "left")
+           .select("measurement_year", F.lit(DIABETES_A1C.measure_id).alias("measure_id"),
+                   F.coalesce(plain_number_decimal(F.col("result_value")) < F.lit(A1C_CONTROL_THRESHOLD),
+                              F.lit(False)).cast("int").alias("numerator")))
+
+    # Breast cancer screening: the history is all time, only the lookback moves.
+    women = yearly_patients.where((F.col("gender") == F.lit(codes.FEMALE)) & F.col("age_years").between(50, 74))
+    lookback = F.make_timestamp_ntz(F.col("measurement_year") - 2, F.lit(12), F.lit(31),
+                                    F.lit(0), F.lit(0), F.lit(0))
+    bcs = (women.join(evidence.screening_history(procedures), "patient_id", "left")
+           .select("measurement_year", F.lit(BREAST_CANCER_SCREENING.measure_id).alias("measure_id"),
+                   F.coalesce(F.col("last_screening_date") >= lookback, F.lit(False)).cast("int")
+                    .alias("numerator")))
+
+    # Surgical deaths: each surgical stay counts in every year whose lookback it meets.
+    earliest = ntz_lit(years_before(date(first_year, 12, 31), 1))
+    stays = (encounters.where((F.col("encounter_type") == F.lit(codes.INPATIENT))
+                              & (F.col("admission_date") >= earliest))
+             .select("encounter_id", "encounter_type", "admission_date", "discharge_date")
+             .dropDuplicates(["encounter_id"])
+             .join(evidence.surgical_encounters(procedures), "encounter_id", "left_semi"))
+    marks = evidence.death_proxy_encounters(diagnoses).withColumn("_dx", F.lit(True))
+    cutoff = F.make_timestamp_ntz(F.col("measurement_year") - 1, F.lit(12), F.lit(31),
+                                  F.lit(0), F.lit(0), F.lit(0))
+    psi = (stays.join(marks, "encounter_id", "left")
+           .select(year_col, "admission_date",
+                   evidence.death_condition(F.coalesce(F.col("_dx"), F.lit(False))).cast("int").alias("numerator"))
+           .where(F.col("admission_date") >= cutoff)
+           .select("measurement_year", F.lit(SURGICAL_DEATHS.measure_id).alias("measure_id"), "numerator"))
+
+    totals = (a1c.unionByName(bcs).unionByName(psi)
+              .groupBy("measurement_year", "measure_id")
+              .agg(F.count(F.lit(1)).alias("denominator"), F.sum("numerator").alias("numerator")))
+    spark = patients.sparkSession
+    grid = spark.createDataFrame([(y, m.measure_id) for y in years for m in MEASURES],
+                                 "measurement_year int, measure_id string")
+    return (grid.join(totals, ["measurement_year", "measure_id"], "left")
+            .select(F.col("measurement_year").cast("int"), "measure_id",
+                    F.coalesce(F.col("denominator"), F.lit(0)).cast("long").alias("denominator"),
+                    F.coalesce(F.col("numerator"), F.lit(0)).cast("long").alias("numerator"))
+            .withColumn("rate", rate_percent(F.col("numerator"), F.col("denominator"))))
 
 
 def _subjects(tables: MeasureTables) -> DataFrame:
