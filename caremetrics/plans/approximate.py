@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caremetrics.functions.text import plain_number
 from caremetrics.operators.joins import join_null_safe, small_enough_to_broadcast
 from caremetrics.plans.evidence import is_a1c_lab
+from caremetrics.session import checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (1%); estimates land well
 # within 5% of the truth.
@@ -30,11 +31,14 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_patients_by_facility_month(encounters: DataFrame) -> DataFrame:
     keys = ["month", "facility_id"]
+    checkpoint_dir(encounters.sparkSession)
     e = encounters.select(F.trunc("admission_date", "month").alias("month"), "facility_id", "patient_id")
     e = e.where(F.col("month").isNotNull())
+    # One row per facility and month; checkpointed so the size check below and the final
+    # join read the same small result instead of aggregating the encounters twice.
     stats = e.groupBy(*keys).agg(
         F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("_estimate"),
-        F.count(F.lit(1)).alias("encounters"))
+        F.count(F.lit(1)).alias("encounters")).checkpoint()
     small = stats.where(F.col("_estimate") < EXACT_BELOW).select(*keys)
     broadcast = small_enough_to_broadcast(small, BROADCAST_GROUP_LIMIT)
     in_small = join_null_safe(e, small, keys, "left_semi", broadcast_right=broadcast)
