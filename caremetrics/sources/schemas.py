@@ -157,3 +157,12 @@ def spec(name: str) -> TableSpec:
         return BY_NAME[name]
     except KeyError:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(BY_NAME)}") from None
+
+
+def referring_tables() -> dict[str, list[str]]:
+    """Parent table -> tables with a foreign key to it, in load order."""
+    out: dict[str, list[str]] = {}
+    for child, _, parent, _ in FOREIGN_KEYS:
+        if child not in out.setdefault(parent, []):
+            out[parent].append(child)
+    return out

@@ -75,6 +75,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def replace_cascade(self, table: str, df: DataFrame, children: dict[str, list[str]]) -> list[str]:
+        """Replace `table` and publish empty versions of the stored tables that refer to it,
+        transitively (`children` maps a table to the tables with foreign keys to it).
+
+        Returns the tables emptied.  Tables never stored are left alone.
+        """
+        self.replace(table, df)
+        emptied, queue = [], list(children.get(table, []))
+        while queue:
+            child = queue.pop(0)
+            if child in emptied or not self.exists(child):
+                continue
+            current = self.read(child)
+            self.replace(child, current.limit(0))
+            emptied.append(child)
+            queue.extend(children.get(child, []))
+        return emptied
+
     def append(self, table: str, df: DataFrame) -> str:
         """Add the rows of `df`, matched by column name, to the current version."""
         path = self.current(table)

@@ -79,3 +79,16 @@ def test_extract_load_skips_missing(spark):
     report = extract_load(spark, empty, TableStore(spark, _fresh())).collect()
     assert {r.status for r in report} == {"skipped"} and all(r.row_count is None for r in report)
     assert [r.position for r in report] == list(range(1, 10))
+
+
+def test_cascading_replace_empties_dependants(spark):
+    from caremetrics.sources.schemas import referring_tables
+    store = TableStore(spark, _fresh())
+    for name in ("patients", "encounters", "diagnoses", "claims", "claim_line_items"):
+        store.replace(name, spark.createDataFrame([(1,)], "x int"))
+    emptied = store.replace_cascade("encounters", spark.createDataFrame([(2,)], "x int"), referring_tables())
+    assert emptied == ["diagnoses"]
+    assert store.read("diagnoses").count() == 0 and store.read("claims").count() == 1
+    emptied = store.replace_cascade("patients", spark.createDataFrame([(3,)], "x int"), referring_tables())
+    assert set(emptied) == {"encounters", "diagnoses", "claims", "claim_line_items"}
+    assert [r.x for r in store.read("patients").collect()] == [3]
