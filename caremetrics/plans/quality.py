@@ -224,7 +224,7 @@ def unique_key_targets() -> list[tuple[str, str]]:
 
 
 def dq_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([unique_key(tables[t], t, c) for t, c in unique_key_targets()])
+    return key_checks(tables, foreign_keys=(), orphans=False).select(*RESULT_COLUMNS, "duplicate_keys")
 
 
 def foreign_key(child: DataFrame, parent: DataFrame, child_table: str, column: str,
@@ -251,8 +251,74 @@ def foreign_key(child: DataFrame, parent: DataFrame, child_table: str, column: s
 
 
 def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([foreign_key(tables[c], tables[p], c, col, p, pcol)
-                   for c, col, p, pcol in FOREIGN_KEYS])
+    return key_checks(tables, foreign_keys=FOREIGN_KEYS, unique=(), orphans=False) \
+        .select(*RESULT_COLUMNS, "orphan_keys")
+
+
+# --- key checks fused into one shuffle ---------------------------------------------------------
+#
+# Every unique-key, foreign-key and orphan check reduces to counting, per check and key
+# value, the child rows and the parent rows that carry it.  Each table is scanned once
+# and emits one tagged (check, key, role) row per check it takes part in; a single
+# aggregate on (check, key), partial before the shuffle, then answers every check.
+
+def _key_rows(df: DataFrame, tags: list[tuple[int, str, int]]) -> DataFrame:
+    """(check, key, child, parent) rows: one per input row and tag (check, column, role)."""
+    entries = [F.struct(F.lit(check).alias("check"), F.col(column).cast("string").alias("key"),
+                        F.lit(1 - role).alias("child"), F.lit(role).alias("parent"))
+               for check, column, role in tags]
+    return df.select(F.inline(F.array(*entries)))
+
+
+def key_checks(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS, unique=None,
+               orphans: bool = True) -> DataFrame:
+    """Unique-key, foreign-key and orphan-parent checks from one pass over each table.
+
+    Returns the shared result columns plus duplicate_keys and orphan_keys (NULL where a
+    check has no such count).
+    """
+    unique = unique_key_targets() if unique is None else list(unique)
+    specs = []      # (check id, kind, table_name, column_name)
+    tags: dict[str, list[tuple[int, str, int]]] = {}
+    for table, column in unique:
+        i = len(specs)
+        specs.append((i, "unique_key", table, column))
+        tags.setdefault(table, []).append((i, column, 0))
+    for child, column, parent, parent_column in foreign_keys:
+        i = len(specs)
+        specs.append((i, "foreign_key", child, f"{column}->{parent}"))
+        tags.setdefault(child, []).append((i, column, 0))
+        tags.setdefault(parent, []).append((i, parent_column, 1))
+    if orphans:
+        i = len(specs)
+        specs.append((i, "orphan_parent", "encounters", "patient_id"))
+        tags.setdefault("encounters", []).append((i, "patient_id", 0))
+        tags.setdefault("patients", []).append((i, "patient_id", 1))
+    rows = reduce(DataFrame.unionByName, [_key_rows(tables[t], tg) for t, tg in tags.items()])
+    per_key = rows.groupBy("check", "key").agg(F.sum("child").alias("_c"), F.sum("parent").alias("_p"))
+    kind = F.element_at(F.create_map(*[x for i, k, _, _ in specs for x in (F.lit(i), F.lit(k))]), F.col("check"))
+    key, c, par = F.col("key"), F.col("_c"), F.col("_p")
+    unresolved = key.isNotNull() & (par == 0) & (c > 0)
+    violations = (F.when(kind == "unique_key", F.when(key.isNull(), c).otherwise(F.greatest(c - 1, F.lit(0))))
+                  .when(kind == "foreign_key", F.when(unresolved, c).otherwise(F.lit(0)))
+                  .otherwise(F.when((c > 0) & (key.isNull() | (par == 0)), F.lit(1)).otherwise(F.lit(0))))
+    per_check = per_key.groupBy("check").agg(
+        F.sum("_c").cast("long").alias("row_count"),
+        F.sum(violations).cast("long").alias("violation_count"),
+        F.count_if(key.isNotNull() & (c > 1)).alias("_dups"),
+        F.count_if(unresolved).alias("_orphans"))
+    catalog = per_check.sparkSession.createDataFrame(
+        [(i, k, t, col) for i, k, t, col in specs],
+        "check int, check_name string, table_name string, column_name string")
+    return (catalog.join(per_check, "check", "left").select(
+        "table_name", "check_name", "column_name",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("violation_count", F.lit(0)).cast("long").alias("violation_count"),
+        (F.coalesce("violation_count", F.lit(0)) == 0).alias("success"),
+        F.when(F.col("check_name") == "unique_key", F.coalesce("_dups", F.lit(0))).cast("long")
+         .alias("duplicate_keys"),
+        F.when(F.col("check_name") == "foreign_key", F.coalesce("_orphans", F.lit(0))).cast("long")
+         .alias("orphan_keys")))
 
 
 def orphan_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -314,9 +380,7 @@ def dq_suite(tables: dict[str, DataFrame], summary: DataFrame, measure_row_count
     for s in TABLES:
         df = tables[s.name]
         parts.append(run_row_checks(df, row_level_checks(s.name, df, as_of) + [non_empty_check(s.name)]))
-    parts.append(dq_unique_keys(tables).select(*RESULT_COLUMNS))
-    parts.append(dq_foreign_keys(tables).select(*RESULT_COLUMNS))
-    parts.append(orphan_parent(tables["encounters"], tables["patients"]))
+    parts.append(key_checks(tables).select(*RESULT_COLUMNS))
     parts.append(dq_measure_invariants(summary, measure_row_counts))
     return _union(parts)
 
