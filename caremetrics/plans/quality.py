@@ -79,6 +79,12 @@ def _result(df: DataFrame) -> DataFrame:
         (F.col("violation_count") == 0).alias("success"))
 
 
+def _sql_text(value: str | None) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def run_row_checks(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Evaluate all checks on `df` in a single aggregate and return one row per check."""
     checks = list(checks)
@@ -86,18 +92,21 @@ def run_row_checks(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     aggs += [F.count_if(F.coalesce(c.violation, F.lit(False))).alias(f"_v{i}")
              for i, c in enumerate(checks)]
     counts = df.agg(*aggs)
-    entries = []
+    rows = []
     for i, c in enumerate(checks):
-        v = F.col(f"_v{i}")
+        v = f"_v{i}"
         if c.whole_table_if_any:
-            v = F.when(v > 0, F.col("_rows")).otherwise(F.lit(0))
+            v = f"CASE WHEN _v{i} > 0 THEN _rows ELSE 0 END"
         if c.when_empty:
-            v = F.when(F.col("_rows") == 0, F.lit(1)).otherwise(F.lit(0))
-        entries.append(F.struct(
-            F.lit(c.table_name).alias("table_name"), F.lit(c.check_name).alias("check_name"),
-            F.lit(c.column_name).cast("string").alias("column_name"),
-            F.col("_rows").alias("row_count"), v.cast("long").alias("violation_count")))
-    return _result(counts.select(F.inline(F.array(*entries))))
+            v = "CASE WHEN _rows = 0 THEN 1 ELSE 0 END"
+        rows.append(f"{_sql_text(c.table_name)}, {_sql_text(c.check_name)}, "
+                    f"{_sql_text(c.column_name)}, CAST({v} AS BIGINT)")
+    # One row per check, unpivoted with a single generator expression.
+    stacked = counts.selectExpr(
+        "CAST(_rows AS BIGINT) AS row_count",
+        f"stack({len(rows)}, {', '.join(rows)}) AS (table_name, check_name, column_name, violation_count)")
+    return stacked.selectExpr("table_name", "check_name", "column_name", "row_count", "violation_count",
+                              "violation_count = 0 AS success")
 
 
 # --- row-level check builders -------------------------------------------------------------
