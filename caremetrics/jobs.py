@@ -8,10 +8,16 @@ routine reporting (measurement date 2025-12-31).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caremetrics import DEFAULT_AS_OF
-from caremetrics.functions.dates import as_date
+from caremetrics.functions import codes
+from caremetrics.functions.dates import as_date, date_lit, ntz_lit, year_bounds, years_before
+from caremetrics.functions.text import starts_with_any
+from caremetrics.operators.ordering import with_global_position
 from caremetrics.plans import (
     approximate, claims, enrollment, events, evidence, identity, loading, marts, measures, population,
     prediction, quality, refresh, reports, staging, utilization,
@@ -366,3 +372,122 @@ def patient_measure_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     the patient is in neither measure)."""
     t = RawTables(spark, data_dir)
     return reports.patient_measure_profile(_measures(t, as_date(as_of)), t.patients.select("patient_id"))
+
+
+# --- building blocks as jobs over whole tables ---------------------------------------------
+
+def source_scan(spark: SparkSession, data_dir: str, table: str = "patients") -> DataFrame:
+    """A raw table read by name, in its declared columns."""
+    return RawTables(spark, data_dir).get(table)
+
+
+def code_prefix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses whose raw code starts with a diabetes prefix (case-sensitive)."""
+    d = RawTables(spark, data_dir).diagnoses
+    return d.where(starts_with_any(F.col("diagnosis_code"), codes.DIABETES_PREFIXES))
+
+
+def value_set_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedures whose code is exactly a mammography code."""
+    return RawTables(spark, data_dir).procedures.where(F.col("procedure_code").isin(*codes.MAMMOGRAPHY_CODES))
+
+
+def lab_test_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab rows with code exactly A1C or a name containing 'hemoglobin a1c' in any case."""
+    return RawTables(spark, data_dir).lab_results.where(evidence.is_a1c_lab())
+
+
+def calendar_year_filter(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lab results dated within the calendar year of the measurement date."""
+    start, end = year_bounds(as_of)
+    labs = RawTables(spark, data_dir).lab_results
+    return labs.where((F.col("result_date") >= ntz_lit(start)) & (F.col("result_date") < ntz_lit(end)))
+
+
+def lookback_filter(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, years: int = 1) -> DataFrame:
+    """Encounters admitted at or after midnight `years` years before the measurement date."""
+    enc = RawTables(spark, data_dir).encounters
+    return enc.where(F.col("admission_date") >= ntz_lit(years_before(as_of, years)))
+
+
+def eligible_population(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Patients eligible for breast cancer screening, stamped with denominator and date."""
+    dim = marts.dim_patients(RawTables(spark, data_dir).patients, as_date(as_of))
+    return (dim.where(F.col("is_breast_cancer_screening_eligible"))
+            .withColumn("denominator", F.lit(1).cast("int"))
+            .withColumn("measurement_date", date_lit(as_date(as_of))))
+
+
+def cohort_membership_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient with `in_diabetes_cohort`."""
+    t = RawTables(spark, data_dir)
+    return evidence.with_cohort_membership(t.patients.select("patient_id", "mrn"),
+                                           evidence.diabetes_cohort(t.diagnoses), "in_diabetes_cohort")
+
+
+def screening_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient with the latest mammography time and count (NULL without any)."""
+    t = RawTables(spark, data_dir)
+    return t.patients.select("patient_id", "mrn").join(evidence.screening_history(t.procedures),
+                                                       "patient_id", "left")
+
+
+def latest_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's latest encounter by admission time."""
+    return evidence.latest_encounter_per_patient(RawTables(spark, data_dir).encounters)
+
+
+def measure_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per measure: total denominator and numerator (zeros when empty) and its row count."""
+    return measure_rate(spark, data_dir, as_of).drop("rate")
+
+
+def measure_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per measure: totals and the rate rounded half up to two places."""
+    built = _measures(RawTables(spark, data_dir), as_date(as_of))
+    frames = [reports.measure_rate(built.by_id(m.measure_id)).select(F.lit(m.measure_id).alias("measure_id"), "*")
+              for m in measures.MEASURES]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least and greatest non-NULL birth date."""
+    return RawTables(spark, data_dir).patients.agg(F.min("date_of_birth").alias("min_birth_date"),
+                                                   F.max("date_of_birth").alias("max_birth_date"))
+
+
+def measure_union(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All three measure tables stacked, tagged with measure id and name; evidence columns
+    absent from a measure are NULL."""
+    built = _measures(RawTables(spark, data_dir), as_date(as_of))
+    tagged = {m.measure_id: built.by_id(m.measure_id).drop("measure_id", "measure_name")
+              .withColumn("measure_name", F.lit(m.measure_name)) for m in measures.MEASURES}
+    return reports.measure_union(tagged)
+
+
+def sort_by_name(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The patient dimension numbered by full name, then patient id."""
+    dim = marts.dim_patients(RawTables(spark, data_dir).patients, as_date(as_of)).select(
+        "patient_id", "mrn", "full_name", "age_years")
+    return with_global_position(dim, [F.col("full_name").asc_nulls_last(), F.col("patient_id").asc_nulls_last()])
+
+
+def bounded_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """A review sample: the first `n` staged encounters in encounter-id order."""
+    enc = staging.stg_encounters(RawTables(spark, data_dir).encounters)
+    return enc.orderBy(F.col("encounter_id").asc()).limit(n)
+
+
+def materialize_view(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish the staged patients as a session view and read it back through the catalog."""
+    store = TableStore(spark, scratch_path(spark, "views"))
+    store.create_view("stg_patients", staging.stg_patients(RawTables(spark, data_dir).patients, as_date(as_of)))
+    return spark.table("stg_patients")
+
+
+def materialize_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      target: str | None = None) -> DataFrame:
+    """Publish the patient dimension as a table version and read it back."""
+    store = TableStore(spark, target or scratch_path(spark, "tables"))
+    store.replace("dim_patients", marts.dim_patients(RawTables(spark, data_dir).patients, as_date(as_of)))
+    return store.read("dim_patients")

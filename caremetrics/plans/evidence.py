@@ -104,3 +104,17 @@ def inpatient_death_flags(encounters: DataFrame, diagnoses: DataFrame) -> DataFr
     return (enc.join(marks, "encounter_id", "left")
                .select("encounter_id", death_condition(F.coalesce(F.col("_dx"), F.lit(False)))
                        .alias("is_death")))
+
+
+def with_cohort_membership(patients: DataFrame, cohort: DataFrame, flag: str = "in_cohort") -> DataFrame:
+    """Every patient with a flag for membership of a distinct cohort (a left join on the key)."""
+    marks = cohort.select("patient_id").distinct().withColumn(flag, F.lit(True))
+    return (patients.join(marks, "patient_id", "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+
+def latest_encounter_per_patient(encounters: DataFrame) -> DataFrame:
+    """Each patient's latest admission; ties go to the greater encounter id."""
+    rows = encounters.where(F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull())
+    return latest_per_key(rows, ["patient_id"], ["admission_date", "encounter_id"],
+                          ["encounter_type", "facility_id", "discharge_date"])
