@@ -43,3 +43,51 @@ def test_dedupe_stream_holds_each_id_once(spark, sf001):
     got = streaming.lab_results_stream_dedupe(spark, files, f"{base}/ck", f"{base}/sink")
     assert got.count() == labs.select("lab_result_id").distinct().count()
     assert got.exceptAll(labs.distinct()).count() == 0
+
+
+def _two_phase(spark, df, key, run, base):
+    """Feed `df` in two deliveries, restarting the job in between on one checkpoint."""
+    early = F.abs(F.hash(key)) % 2 == 0
+    df.where(early).write.parquet(f"{base}/in1/b0")
+    run(f"{base}/in1/*/*.parquet")
+    df.where(~early).write.parquet(f"{base}/in2/b0")
+    return run(f"{base}/in*/*/*.parquet")
+
+
+def test_admissions_stream_restarts_and_counts_each_encounter_once(spark, sf001):
+    enc = read_table(spark, sf001, "encounters")
+    base = tempfile.mkdtemp(prefix="stream-")
+    got = _two_phase(spark, enc, "encounter_id",
+                     lambda files: streaming.streaming_admissions_hourly(spark, files, f"{base}/ck", f"{base}/sink"),
+                     base)
+    distinct = enc.where(F.col("admission_date").isNotNull()).dropDuplicates(["encounter_id"])
+    expected = distinct.groupBy(F.date_trunc("hour", "admission_date").cast("timestamp_ntz").alias("window_start"),
+                                "facility_id").agg(F.count(F.lit(1)).alias("admissions"))
+    rows = {(r.window_start, r.facility_id): r for r in got.collect()}
+    assert len(rows) == expected.count()
+    for r in expected.collect():
+        g = rows[(r.window_start, r.facility_id)]
+        assert g.admissions == r.admissions == g.inpatient + g.emergency + g.outpatient + g.other
+
+
+def test_claim_status_stream_is_order_free(spark, sf001):
+    claims = read_table(spark, sf001, "claims")
+    base = tempfile.mkdtemp(prefix="stream-")
+    got = _two_phase(spark, claims, "claim_id",
+                     lambda files: streaming.streaming_claims_status_upsert(spark, files, f"{base}/ck", f"{base}/sink"),
+                     base)
+    expected = latest_per_key(claims.where(F.col("claim_number").isNotNull()), ["claim_number"],
+                              ["created_at", "claim_id"], ["status"])
+    assert sorted((r.claim_number, r.claim_id) for r in got.collect()) == \
+        sorted((r.claim_number, r.claim_id) for r in expected.collect())
+
+
+def test_dq_counter_stream_does_not_recount_after_restart(spark, sf001):
+    dx = read_table(spark, sf001, "diagnoses")
+    base = tempfile.mkdtemp(prefix="stream-")
+    got = _two_phase(spark, dx, "diagnosis_id",
+                     lambda files: streaming.streaming_dq_counts(spark, files, f"{base}/ck", f"{base}/sink"),
+                     base).first()
+    assert got.rows_seen == dx.count()
+    assert got.distinct_ids == dx.select("diagnosis_id").distinct().count()
+    assert got.null_code == dx.where(F.col("diagnosis_code").isNull()).count()
