@@ -407,11 +407,19 @@ def _offending_keys(tables: dict[str, DataFrame], as_of) -> list[DataFrame]:
 
     for s in TABLES:
         df = tables[s.name]
-        for c in row_level_checks(s.name, df, as_of):
-            if c.whole_table_if_any:
-                c = RowCheck(c.table_name, c.check_name, c.column_name, c.violation)
-            out.append(tag(df.where(F.coalesce(c.violation, F.lit(False))),
-                           c.table_name, c.check_name, c.column_name, s.key))
+        checks = row_level_checks(s.name, df, as_of)
+        # One scan per table: each row carries the checks it violates, and only those
+        # (check, key) pairs leave the scan.
+        flags = F.array(*[F.struct(F.lit(c.table_name).alias("table_name"),
+                                   F.lit(c.check_name).alias("check_name"),
+                                   F.lit(c.column_name).cast("string").alias("column_name"),
+                                   F.coalesce(c.violation, F.lit(False)).alias("_bad"))
+                          for c in checks])
+        hits = df.select(F.col(s.key).cast("string").alias("sample_key"),
+                         F.filter(flags, lambda x: x["_bad"]).alias("_hits"))
+        out.append(hits.where(F.size("_hits") > 0)
+                   .select("sample_key", F.inline("_hits"))
+                   .select("table_name", "check_name", "column_name", "sample_key"))
     for table, column in unique_key_targets():
         df = tables[table]
         first = spec(table).key
