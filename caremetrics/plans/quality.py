@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from caremetrics.functions.dates import as_date, date_lit, stay_days
 from caremetrics.functions.text import CODE_FORMAT_PATTERN, UUID_PATTERN
-from caremetrics.sources.schemas import FOREIGN_KEYS, PATIENTS, TABLES, spec
+from caremetrics.sources.schemas import FOREIGN_KEYS, TABLES, spec
 
 RESULT_COLUMNS = ("table_name", "check_name", "column_name", "row_count", "violation_count", "success")
 

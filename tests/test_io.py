@@ -6,7 +6,6 @@ import os
 import tempfile
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from caremetrics.plans.loading import extract_load, upsert_by_key
 from caremetrics.sources.extracts import conform, read_csv_extract, write_csv_extract
