@@ -80,7 +80,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        # Structs: compared by field order, as Spark rows are.
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
