@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremetrics.sources.extracts import DEFAULT_LOADED_AT, conform, extract_location, read_extract
-from caremetrics.sources.schemas import TABLES, spec
+from caremetrics.sources.schemas import TABLES, referring_tables, spec
 from caremetrics.sources.store import TableStore
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -101,3 +101,17 @@ def dedupe_raw_extracts(tables: dict[str, DataFrame], store: TableStore | None =
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
     return {s.name: store.read(s.name).select(*spec(s.name).column_names) for s in TABLES}
+
+
+def reload_table(store: TableStore, table: str, df: DataFrame, cascade: bool = False,
+                 loaded_at=DEFAULT_LOADED_AT) -> list[str]:
+    """Replace a stored table's rows with an extract, so loading twice changes nothing.
+
+    With `cascade`, the stored tables that refer to it (transitively) are emptied, as a
+    cascading truncate would; returns the tables emptied.
+    """
+    conformed = conform(df, table, loaded_at)
+    if cascade:
+        return store.replace_cascade(table, conformed, referring_tables())
+    store.replace(table, conformed)
+    return []

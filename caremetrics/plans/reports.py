@@ -139,3 +139,8 @@ def patient_measure_profile(tables: MeasureTables, patient_ids: DataFrame) -> Da
             .join(per_patient, "patient_id", "left")
             .withColumn("measures", F.coalesce(
                 F.col("measures"), F.array().cast(per_patient.schema["measures"].dataType))))
+
+
+def patient_lookup(measure: DataFrame, patient_id: str) -> DataFrame:
+    """One patient's rows of a measure table, selected by a bound value (never SQL text)."""
+    return measure.where(F.col("patient_id") == F.lit(patient_id))

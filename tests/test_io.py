@@ -91,3 +91,18 @@ def test_cascading_replace_empties_dependants(spark):
     emptied = store.replace_cascade("patients", spark.createDataFrame([(3,)], "x int"), referring_tables())
     assert set(emptied) == {"encounters", "diagnoses", "claims", "claim_line_items"}
     assert [r.x for r in store.read("patients").collect()] == [3]
+
+
+def test_reload_replaces_and_optionally_cascades(spark, sf001):
+    from caremetrics.plans.loading import reload_table
+    from caremetrics.sources.tables import read_table
+    store = TableStore(spark, _fresh())
+    for name in ("patients", "encounters", "diagnoses"):
+        reload_table(store, name, read_table(spark, sf001, name))
+    patients = read_table(spark, sf001, "patients")
+    assert reload_table(store, "patients", patients) == []
+    assert store.read("patients").count() == patients.count()
+    assert store.read("encounters").count() > 0
+    assert reload_table(store, "patients", patients, cascade=True) == ["encounters", "diagnoses"]
+    assert store.read("encounters").count() == 0 and store.read("diagnoses").count() == 0
+    assert store.read("patients").exceptAll(patients).count() == 0

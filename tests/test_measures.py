@@ -102,3 +102,13 @@ def test_profile_lists_both_measures_or_nothing(spark, sf01):
         expected = sorted(([("HEDIS-DM-A1C")] if r.patient_id in in_a1c else [])
                           + (["HEDIS-BCS"] if r.patient_id in in_bcs else []))
         assert ids == expected
+
+
+def test_patient_lookup_binds_the_id(spark, sf01):
+    from caremetrics import jobs
+    from caremetrics.plans.reports import patient_lookup
+    m = jobs.hedis_breast_cancer_screening(spark, sf01)
+    some = m.select("patient_id").orderBy("patient_id").first().patient_id
+    assert [r.patient_id for r in patient_lookup(m, some).collect()] == [some]
+    # A made-up id shaped like an injection attempt; bound as a value it matches nothing.
+    assert patient_lookup(m, "x' OR '1'='1").count() == 0
