@@ -12,12 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table, projected to its declared columns in declared order.
+    """Read one stored raw table with its declared schema, in declared column order.
 
-    Parquet keeps the types, so projection and filters written later reach the scan.
+    Giving the schema spares Spark from opening file footers to infer it while planning,
+    and pins the column types; projections and filters written later reach the scan.
+    Extracts of unknown shape go through `sources.extracts` instead, which infers and
+    conforms by column name.
     """
     s = spec(name)
-    return spark.read.parquet(table_path(data_dir, name)).select(*s.column_names)
+    return spark.read.schema(s.schema).parquet(table_path(data_dir, name)).select(*s.column_names)
 
 
 class RawTables:
