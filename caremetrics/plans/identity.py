@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremetrics.operators.skew import DEFAULT_HOT_ROWS, join_skew_aware
 from caremetrics.session import checkpoint_dir
 
 MAX_ROUNDS = 100
@@ -33,7 +34,8 @@ def identity_keys(patients: DataFrame) -> DataFrame:
     return by_mrn.unionByName(by_name).distinct()
 
 
-def patient_identity_clusters(patients: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def patient_identity_clusters(patients: DataFrame, max_rounds: int = MAX_ROUNDS,
+                              hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     spark = patients.sparkSession
     checkpoint_dir(spark)
     records = patients.select("patient_id").distinct()
@@ -55,5 +57,6 @@ def patient_identity_clusters(patients: DataFrame, max_rounds: int = MAX_ROUNDS)
     else:
         raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("patient_id", F.col("label").alias("cluster_id"),
-                                              F.col("cluster_size").cast("long"))
+    # One cluster may hold a large share of all records; its rows join its size by broadcast.
+    return join_skew_aware(labels, sizes, "label", hot_rows=hot_rows).select(
+        "patient_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"))

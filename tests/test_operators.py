@@ -153,3 +153,27 @@ def test_identity_clusters_match_union_find(spark):
         members.setdefault(r, []).append(p)
     for p, r in roots.items():
         assert got[p] == (min(members[r]), sizes[r])
+
+
+def test_skew_aware_join_matches_plain_join(spark):
+    from caremetrics.operators.skew import join_skew_aware
+    rows = [("hot", i) for i in range(500)] + [(f"k{i % 37}", i) for i in range(300)] + [(None, 1), ("lonely", 2)]
+    left = spark.createDataFrame(rows, "k string, v int")
+    right = spark.createDataFrame([("hot", "H"), ("k1", "a"), ("k2", "b"), (None, "n")], "k string, r string")
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, join_skew_aware(left, right, "k", how, hot_rows=100).select("k", "v", "r").collect()),
+                     key=str)
+        want = sorted(map(tuple, left.join(right, "k", how).select("k", "v", "r").collect()), key=str)
+        assert got == want
+
+
+def test_identity_clusters_with_a_hot_cluster(spark):
+    people = [(f"id{i:04d}", "SHARED" if i % 3 == 0 else f"M{i}", None, None, None, None, None, None, None, None)
+              for i in range(300)]
+    df = spark.createDataFrame(people, "patient_id string, mrn string, first_name string, last_name string, "
+                                       "date_of_birth date, gender string, race string, ethnicity string, "
+                                       "created_at timestamp_ntz, updated_at timestamp_ntz")
+    got = {r.patient_id: (r.cluster_id, r.cluster_size)
+           for r in patient_identity_clusters(df, hot_rows=50).collect()}
+    assert got["id0003"] == ("id0000", 100) and got["id0001"] == ("id0001", 1)
+    assert len(got) == 300
