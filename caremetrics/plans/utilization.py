@@ -12,6 +12,10 @@ from caremetrics.functions.dates import date_lit, stay_days
 from caremetrics.operators.joins import join_null_safe
 from caremetrics.operators.stats import exact_median
 
+# Sums, means and medians of stays are rounded to this many decimal places of a day
+# (about 86 microseconds), so the result does not depend on the order of summation.
+STAY_DECIMALS = 9
+
 CENSUS_FIRST_DAY = date(2019, 1, 1)
 CENSUS_LAST_DAY = date(2025, 12, 31)
 
@@ -32,7 +36,7 @@ def patient_encounter_summary(encounters: DataFrame) -> DataFrame:
         F.count_if(t == codes.EMERGENCY).alias("emergency_count"),
         F.min("admission_date").alias("first_admission"),
         F.max("admission_date").alias("last_admission"),
-        F.coalesce(F.sum(counted_stay), F.lit(0.0)).cast("double").alias("inpatient_days"))
+        F.round(F.coalesce(F.sum(counted_stay), F.lit(0.0)), STAY_DECIMALS).cast("double").alias("inpatient_days"))
 
 
 def daily_inpatient_census(encounters: DataFrame, first_day=CENSUS_FIRST_DAY,
@@ -74,5 +78,6 @@ def length_of_stay_by_facility(encounters: DataFrame) -> DataFrame:
     med = exact_median(e, keys, "_stay", "median_stay_days")
     return join_null_safe(stats, med, keys, "left").select(
         *keys, "encounter_count", "stay_count",
-        F.col("mean_stay_days").cast("double"), F.col("max_stay_days").cast("double"),
-        F.col("median_stay_days").cast("double"))
+        F.round("mean_stay_days", STAY_DECIMALS).cast("double").alias("mean_stay_days"),
+        F.col("max_stay_days").cast("double"),
+        F.round("median_stay_days", STAY_DECIMALS).cast("double").alias("median_stay_days"))
