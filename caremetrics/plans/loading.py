@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremetrics.sources.extracts import DEFAULT_LOADED_AT, conform, extract_location, read_extract
-from caremetrics.sources.schemas import TABLES, referring_tables, spec
+from caremetrics.sources.schemas import TABLES, referring_tables
 from caremetrics.sources.store import TableStore
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -100,7 +100,8 @@ def dedupe_raw_extracts(tables: dict[str, DataFrame], store: TableStore | None =
 
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
-    return {s.name: store.read(s.name).select(*spec(s.name).column_names) for s in TABLES}
+    """The nine raw tables as stored, read with their declared schemas."""
+    return {s.name: store.read(s.name, s.schema).select(*s.column_names) for s in TABLES}
 
 
 def reload_table(store: TableStore, table: str, df: DataFrame, cascade: bool = False,

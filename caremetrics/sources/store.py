@@ -62,11 +62,13 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema=None) -> DataFrame:
+        """The current version of `table`; with `schema`, read without inferring it."""
         path = self.current(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Publish `df` as the new version of `table`; returns the version folder."""
