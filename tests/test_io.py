@@ -106,3 +106,31 @@ def test_reload_replaces_and_optionally_cascades(spark, sf001):
     assert reload_table(store, "patients", patients, cascade=True) == ["encounters", "diagnoses"]
     assert store.read("encounters").count() == 0 and store.read("diagnoses").count() == 0
     assert store.read("patients").exceptAll(patients).count() == 0
+
+
+def test_generated_ids_are_distinct_version_4(spark, sf001):
+    from caremetrics.sources.tables import read_table
+    enc = read_table(spark, sf001, "encounters")
+    rows = conform(enc.drop("encounter_id", "facility_id", "created_at"), "encounters", "2026-01-01 00:00:00")
+    ids = [r.encounter_id for r in rows.select("encounter_id").collect()]
+    assert len(ids) == enc.count() == len(set(ids))
+    import re
+    v4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert all(v4.match(i) for i in ids)
+    kept = ["patient_id", "encounter_type", "admission_date", "discharge_date", "provider_id", "primary_diagnosis_code"]
+    assert rows.select(*kept).exceptAll(enc.select(*kept)).count() == 0
+    assert rows.where("facility_id IS NOT NULL OR created_at != TIMESTAMP_NTZ '2026-01-01 00:00:00'").count() == 0
+
+
+def test_append_keeps_every_delivered_row(spark, sf001):
+    from caremetrics.plans.loading import append_extract
+    from caremetrics.sources.tables import read_table
+    labs = read_table(spark, sf001, "lab_results")
+    store = TableStore(spark, _fresh())
+    store.replace("lab_results", labs)
+    n = labs.count()
+    assert append_extract(store, "lab_results", labs.limit(0)).count() == n
+    batch = labs.where("lab_code = 'GLUC'")
+    b = batch.count()
+    append_extract(store, "lab_results", batch.select(*batch.columns[::-1]))
+    assert append_extract(store, "lab_results", batch).count() == n + 2 * b
