@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Remove checkpointed intermediate data once the frames that use it are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -32,6 +34,17 @@ def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 
 
+def configured_builder(app_name: str = "caremetrics", checkpoint_folder: str | None = None):
+    """A SparkSession builder with the recommended settings (and a shared checkpoint
+    folder when one is given); the caller adds its master and resources."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    if checkpoint_folder:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; an error when none is configured."""
     sc = spark.sparkContext
