@@ -35,7 +35,12 @@ def patient_flags() -> dict[str, Column]:
 
 def dim_patients(patients: DataFrame, as_of) -> DataFrame:
     """Staged patients plus six age and gender flags."""
-    return stg_patients(patients, as_of).withColumns(patient_flags())
+    return dim_from_staged(stg_patients(patients, as_of))
+
+
+def dim_from_staged(staged: DataFrame) -> DataFrame:
+    """The patient dimension from already staged patients (with age_years and full_name)."""
+    return staged.withColumns(patient_flags())
 
 
 def encounter_flags() -> dict[str, Column]:

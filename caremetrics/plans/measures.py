@@ -59,15 +59,24 @@ def birth_date_prefilter(as_of, min_age: int, max_age: int) -> Column:
     return (dob >= date_lit(earliest)) & (dob <= date_lit(latest))
 
 
+def _eligible_base(patients: DataFrame, dim: DataFrame | None, as_of, min_age: int, max_age: int) -> DataFrame:
+    """The patient dimension restricted by birth date: computed from `patients`, or a
+    published dimension for the same measurement date when one is given."""
+    prefilter = birth_date_prefilter(as_of, min_age, max_age)
+    if dim is None:
+        return dim_patients(patients.where(prefilter), as_of)
+    return dim.where(prefilter)
+
+
 def _one(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
 def hedis_diabetes_a1c(patients: DataFrame, diagnoses: DataFrame, lab_results: DataFrame,
                        as_of, min_age: int = 18, max_age: int = 75,
-                       threshold: float = A1C_CONTROL_THRESHOLD) -> DataFrame:
+                       threshold: float = A1C_CONTROL_THRESHOLD, dim: DataFrame | None = None) -> DataFrame:
     """Diabetic patients aged 18 to 75 whose latest A1c of the year is under 8.0."""
-    eligible = (dim_patients(patients.where(birth_date_prefilter(as_of, min_age, max_age)), as_of)
+    eligible = (_eligible_base(patients, dim, as_of, min_age, max_age)
                 .where(F.col("age_years").between(min_age, max_age))
                 .join(evidence.diabetes_cohort(diagnoses), "patient_id", "left_semi"))
     latest = evidence.latest_a1c_per_patient(lab_results, as_of)
@@ -83,13 +92,13 @@ def hedis_diabetes_a1c(patients: DataFrame, diagnoses: DataFrame, lab_results: D
 
 def hedis_breast_cancer_screening(patients: DataFrame, procedures: DataFrame, as_of,
                                   min_age: int = 50, max_age: int = 74,
-                                  lookback_years: int = 2) -> DataFrame:
+                                  lookback_years: int = 2, dim: DataFrame | None = None) -> DataFrame:
     """Women aged 50 to 74 with a mammography at or after two years before `as_of`.
 
     The evidence covers all time; the lookback applies to the latest screening only.
     """
     cutoff = ntz_lit(years_before(as_of, lookback_years))
-    eligible = (dim_patients(patients.where(birth_date_prefilter(as_of, min_age, max_age)), as_of)
+    eligible = (_eligible_base(patients, dim, as_of, min_age, max_age)
                 .where((F.col("gender") == F.lit(codes.FEMALE))
                        & F.col("age_years").between(min_age, max_age)))
     joined = eligible.join(evidence.screening_history(procedures), "patient_id", "left")
@@ -159,9 +168,11 @@ class MeasureTables:
 
 
 def build_measures(patients: DataFrame, encounters: DataFrame, diagnoses: DataFrame,
-                   procedures: DataFrame, lab_results: DataFrame, as_of) -> MeasureTables:
+                   procedures: DataFrame, lab_results: DataFrame, as_of,
+                   dim: DataFrame | None = None) -> MeasureTables:
+    """The three measure tables; `dim` may be a published patient dimension for `as_of`."""
     as_of = as_date(as_of)
     return MeasureTables(
-        hedis_diabetes_a1c(patients, diagnoses, lab_results, as_of),
-        hedis_breast_cancer_screening(patients, procedures, as_of),
+        hedis_diabetes_a1c(patients, diagnoses, lab_results, as_of, dim=dim),
+        hedis_breast_cancer_screening(patients, procedures, as_of, dim=dim),
         hvbp_psi04(encounters, procedures, diagnoses, as_of))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from caremetrics.functions.dates import as_date, ntz_lit
 from caremetrics.plans import measures, quality, reports
 from caremetrics.plans.loading import extract_load, stored_tables
-from caremetrics.plans.marts import dim_patients, fact_encounters
+from caremetrics.plans.marts import dim_from_staged, fact_encounters
 from caremetrics.plans.staging import stg_diagnoses, stg_encounters, stg_patients
 from caremetrics.sources.store import TableStore
 
@@ -62,14 +62,16 @@ def refresh_measures(spark: SparkSession, raw: dict[str, DataFrame], as_of, stor
         store.create_view(name, df)
         record(name, "staging", spark.table(name).count())
 
-    marts = {"dim_patients": dim_patients(raw["patients"], as_of),
+    marts = {"dim_patients": dim_from_staged(spark.table("stg_patients")),
              "fact_encounters": fact_encounters(raw["encounters"])}
     for name, df in marts.items():
         version = store.replace(name, df)
         record(name, "marts", spark.read.parquet(version).count())
 
-    built = measures.build_measures(raw["patients"], raw["encounters"], raw["diagnoses"],
-                                    raw["patient_procedures"], raw["lab_results"], as_of)
+    # Measures read the marts just published and the staged diagnoses, layer on layer.
+    built = measures.build_measures(raw["patients"], store.read("fact_encounters"),
+                                    spark.table("stg_diagnoses"), raw["patient_procedures"],
+                                    raw["lab_results"], as_of, dim=store.read("dim_patients"))
     for name, df in (("hedis_diabetes_a1c", built.diabetes_a1c),
                      ("hedis_breast_cancer_screening", built.breast_cancer_screening),
                      ("hvbp_psi04", built.surgical_deaths)):

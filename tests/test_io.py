@@ -134,3 +134,17 @@ def test_append_keeps_every_delivered_row(spark, sf001):
     b = batch.count()
     append_extract(store, "lab_results", batch.select(*batch.columns[::-1]))
     assert append_extract(store, "lab_results", batch).count() == n + 2 * b
+
+
+def test_refresh_publishes_the_same_measure_rows(spark, sf01):
+    from caremetrics import jobs
+    from caremetrics.plans.refresh import refresh_measures
+    from caremetrics.sources.tables import RawTables
+    store = TableStore(spark, _fresh())
+    report = refresh_measures(spark, RawTables(spark, sf01).all(), "2025-12-31", store).collect()
+    assert [r.model for r in report][-3:] == ["hedis_diabetes_a1c", "hedis_breast_cancer_screening", "hvbp_psi04"]
+    key = lambda r: [(v is None, str(v)) for v in r]
+    for name in ("hedis_diabetes_a1c", "hedis_breast_cancer_screening", "hvbp_psi04"):
+        published = sorted(map(tuple, store.read(name).collect()), key=key)
+        direct = sorted(map(tuple, getattr(jobs, name)(spark, sf01).collect()), key=key)
+        assert published == direct, name
