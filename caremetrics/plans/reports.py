@@ -70,17 +70,22 @@ def _subject_rows(tables: MeasureTables, patients: DataFrame, measure_id: str, a
                     "denominator", "numerator", "measurement_date")
 
 
-def detail_order() -> list:
-    """Name ascending by binary code point, then patient id, then encounter id, NULLs last."""
-    return [F.col("full_name").asc_nulls_last(), F.col("patient_id").asc_nulls_last(),
+def detail_order(collation: str | None = None) -> list:
+    """Name ascending, then patient id, then encounter id, NULLs last.
+
+    Names compare by binary code point unless a collation is given (for example
+    "UNICODE", which sorts 'de Vries' next to 'De Vries' rather than after 'Zed').
+    """
+    name = F.col("full_name") if collation is None else F.collate(F.col("full_name"), collation)
+    return [name.asc_nulls_last(), F.col("patient_id").asc_nulls_last(),
             F.col("encounter_id").asc_nulls_last()]
 
 
 def measure_patient_details(tables: MeasureTables, patients: DataFrame, measure_id: str,
-                            as_of) -> DataFrame:
+                            as_of, collation: str | None = None) -> DataFrame:
     """A measure's subjects with identity and indicators, positioned by name, then ids."""
     rows = _subject_rows(tables, patients, measure_id, as_of)
-    positioned = with_global_position(rows, detail_order())
+    positioned = with_global_position(rows, detail_order(collation))
     return positioned.select(
         F.lit(measure_id).alias("measure_id"), "position", "patient_id", "encounter_id", "mrn",
         "full_name", "age_years", "denominator", "numerator", "measurement_date")

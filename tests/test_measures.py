@@ -112,3 +112,21 @@ def test_patient_lookup_binds_the_id(spark, sf01):
     assert [r.patient_id for r in patient_lookup(m, some).collect()] == [some]
     # A made-up id shaped like an injection attempt; bound as a value it matches nothing.
     assert patient_lookup(m, "x' OR '1'='1").count() == 0
+
+
+def test_detail_positions_follow_binary_or_unicode_name_order(spark):
+    from caremetrics.plans.measures import MeasureTables
+    from caremetrics.plans.reports import measure_patient_details
+    rows = [(f"p{i}", f"M{i}", name, date(1960, 1, 1), 65, 1, 0, None, None, AS_OF)
+            for i, name in enumerate(["Zed Ax", "de Vries", "Ada B", " Lead", "Émile C"])]
+    a1c = spark.createDataFrame(rows, "patient_id string, mrn string, full_name string, date_of_birth date, "
+                                      "age_years int, denominator int, numerator int, most_recent_a1c double, "
+                                      "most_recent_a1c_date timestamp_ntz, measurement_date date")
+    tables = MeasureTables(a1c, a1c.limit(0), a1c.limit(0))
+    patients = frame(spark, PATIENTS, [])
+    binary = [r.full_name for r in measure_patient_details(tables, patients, "HEDIS-DM-A1C", AS_OF)
+              .orderBy("position").collect()]
+    assert binary == [" Lead", "Ada B", "Zed Ax", "de Vries", "Émile C"]
+    uni = [r.full_name for r in measure_patient_details(tables, patients, "HEDIS-DM-A1C", AS_OF, "UNICODE")
+           .orderBy("position").collect()]
+    assert uni.index("de Vries") < uni.index("Zed Ax") and uni.index("Émile C") < uni.index("Zed Ax")
