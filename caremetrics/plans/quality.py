@@ -353,27 +353,6 @@ def dq_measure_invariants(summary: DataFrame, row_counts: DataFrame) -> DataFram
     return _result(le.unionByName(rng))
 
 
-def non_empty(df: DataFrame, table: str) -> DataFrame:
-    return _result(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(table).alias("table_name"), F.lit("non_empty").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"), "row_count",
-        F.when(F.col("row_count") == 0, 1).otherwise(0).alias("violation_count")))
-
-
-def orphan_parent(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row: encounters, and the number of distinct encounter patient ids (NULL
-    included) that match no patient."""
-    keyed = encounters.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))
-    known = (patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-             .withColumn("_found", F.lit(True)))
-    marked = keyed.join(known, "patient_id", "left")
-    return _result(marked.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-        F.count_if(F.col("_found").isNull()).alias("violation_count")).select(
-        F.lit("encounters").alias("table_name"), F.lit("orphan_parent").alias("check_name"),
-        F.lit("patient_id").alias("column_name"), "row_count", "violation_count"))
-
-
 def row_level_checks(table: str, df: DataFrame, as_of) -> list[RowCheck]:
     """Every row-level check of one raw table."""
     return (not_null_checks(table) + column_type_checks(table, df, as_of)
