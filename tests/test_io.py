@@ -148,3 +148,21 @@ def test_refresh_publishes_the_same_measure_rows(spark, sf01):
         published = sorted(map(tuple, store.read(name).collect()), key=key)
         direct = sorted(map(tuple, getattr(jobs, name)(spark, sf01).collect()), key=key)
         assert published == direct, name
+
+
+def test_json_export_writes_nulls_and_iso_dates(spark, sf001):
+    import glob
+    import json
+    from caremetrics import jobs
+    out = os.path.join(_fresh(), "reports")
+    summary = jobs.report_json_export(spark, sf001, out_dir=out).collect()
+    assert [r.measure_id for r in sorted(summary, key=lambda r: r.measure_id)] == \
+        ["HEDIS-BCS", "HEDIS-DM-A1C", "HVBP-PSI-04"]
+    lines = [json.loads(line) for f in glob.glob(f"{out}/measure_summary/*.json") for line in open(f)]
+    assert all(r["measurement_date"] == "2025-12-31" for r in lines) and len(lines) == 3
+    details = [line for f in glob.glob(f"{out}/measure_detail_report/*/*.json") for line in open(f)]
+    assert len(details) == 3
+    a1c = next(json.loads(d) for d in details if '"HEDIS-DM-A1C"' in d)
+    assert a1c["patient_details"] and all("encounter_id" in p and p["encounter_id"] is None
+                                          for p in a1c["patient_details"])
+    assert [p["position"] for p in a1c["patient_details"]] == list(range(1, len(a1c["patient_details"]) + 1))
