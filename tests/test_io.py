@@ -166,3 +166,17 @@ def test_json_export_writes_nulls_and_iso_dates(spark, sf001):
     assert a1c["patient_details"] and all("encounter_id" in p and p["encounter_id"] is None
                                           for p in a1c["patient_details"])
     assert [p["position"] for p in a1c["patient_details"]] == list(range(1, len(a1c["patient_details"]) + 1))
+
+
+def test_end_to_end_run_twice_gives_the_same_results(spark, sf001):
+    from caremetrics.plans.refresh import quality_measure_run
+    out = os.path.join(_fresh(), "run")
+    first = sorted(map(tuple, quality_measure_run(spark, sf001, "2025-12-31", out).collect()))
+    store = TableStore(spark, f"{out}/tables")
+    tables = {name: sorted(map(tuple, store.read(name).collect()), key=str)
+              for name in ("hedis_diabetes_a1c", "dq_report", "patients")}
+    second = sorted(map(tuple, quality_measure_run(spark, sf001, "2025-12-31", out).collect()))
+    assert first == second and len(first) == 3
+    for name, rows in tables.items():
+        assert sorted(map(tuple, store.read(name).collect()), key=str) == rows, name
+    assert len(store.versions("patients")) == 2
