@@ -91,3 +91,13 @@ def test_dq_counter_stream_does_not_recount_after_restart(spark, sf001):
     assert got.rows_seen == dx.count()
     assert got.distinct_ids == dx.select("diagnosis_id").distinct().count()
     assert got.null_code == dx.where(F.col("diagnosis_code").isNull()).count()
+
+
+def test_dedupe_stream_restart_neither_loses_nor_repeats(spark, sf001):
+    labs = read_table(spark, sf001, "lab_results")
+    base = tempfile.mkdtemp(prefix="stream-")
+    got = _two_phase(spark, labs.unionByName(labs.limit(50)), "lab_result_id",
+                     lambda files: streaming.lab_results_stream_dedupe(spark, files, f"{base}/ck", f"{base}/sink"),
+                     base)
+    assert got.count() == labs.select("lab_result_id").distinct().count()
+    assert got.select("lab_result_id").distinct().count() == got.count()
