@@ -43,11 +43,6 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="caremetrics-scratch-")
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.001")
