@@ -108,14 +108,9 @@ def _bucket_leaders(radius: int):
 
 def _small_buckets(prints: DataFrame, radius: int, limit: int) -> Iterator[DataFrame]:
     """Buckets of 2 to `limit` fingerprints that together hold every pair within the radius."""
-    spark = prints.sparkSession
-    masks = {0: _finer_masks(0, radius)}
-    rows = prints.select("fingerprint", "node", F.lit(0).cast("long").alias("mask"))
-    while masks:
-        finer = spark.createDataFrame(list(masks.items()), "mask long, finer array<long>")
-        # One row per mask in use: at most (2^(radius+1) - 1)^2 rows.
-        rows = (rows.join(F.broadcast(finer), "mask")
-                .select("fingerprint", "node", F.explode("finer").alias("mask"))
+    finer = F.array(*map(F.lit, _finer_masks(0, radius)))
+    while True:
+        rows = (prints.select("fingerprint", "node", F.explode(finer).alias("mask"))
                 .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sizes = (rows.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("size"))
                  .where("size > 1").checkpoint())
@@ -123,8 +118,13 @@ def _small_buckets(prints: DataFrame, radius: int, limit: int) -> Iterator[DataF
         yield (sized.where(F.col("size") <= limit).groupBy("mask", "bits")
                .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members")))
         large = sizes.where(F.col("size") > limit)
-        masks = {r.mask: _finer_masks(r.mask, radius) for r in large.select("mask").distinct().collect()}
-        rows = sized.where(F.col("size") > limit).select("fingerprint", "node", "mask")
+        masks = [(r.mask, _finer_masks(r.mask, radius)) for r in large.select("mask").distinct().collect()]
+        if not masks:
+            return
+        # One row per mask in use: at most (2^(radius+1) - 1)^2 rows.
+        table = prints.sparkSession.createDataFrame(masks, "mask long, finer array<long>")
+        prints = sized.where(F.col("size") > limit).join(F.broadcast(table), "mask")
+        finer = F.col("finer")
 
 
 def near_duplicate_groups(df: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id",
