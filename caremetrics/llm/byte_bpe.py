@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text whose words one task holds at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 # Words that a task gathers before it sends them on.
 GATHERED_WORDS = 1_000_000
 
@@ -64,14 +63,18 @@ def _word_ids(pattern: str, ranks):
 
 def _reassemble(pattern: str):
     def texts_to_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
-        known = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        find, encoded = regex.compile(pattern).findall, []
+        number = {word: i for i, word in enumerate(words["word"].to_pylist())}
+        # The ids of word i are ids[starts[i]:starts[i] + lengths[i]].
+        lists = words["ids"].combine_chunks()
+        ids, starts, lengths = lists.values.to_numpy(), lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
+        find, encoded = regex.compile(pattern).findall, [np.empty(0, np.int32)]
         for text in texts["text"]:
-            ids = chain.from_iterable(map(known.__getitem__, find(text.as_py())))
-            encoded.append(np.fromiter(ids, dtype=np.int32))
-        ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *encoded])))
-        return pa.table({"id": texts["id"], "ids": lists})
+            found = np.fromiter(map(number.__getitem__, find(text.as_py())), dtype=np.int64)
+            length = lengths[found]
+            first = np.repeat(starts[found] - np.cumsum(length) + length, length)
+            encoded.append(ids[first + np.arange(len(first))])
+        ends = np.cumsum(list(map(len, encoded)), dtype=np.int32)
+        return pa.table({"id": texts["id"], "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))})
     return texts_to_ids
 
 

@@ -14,16 +14,18 @@ are put together first-fit, largest first.
 
 from __future__ import annotations
 
+import os
+import struct
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from caremetrics.operators.ordering import with_group_position
+from caremetrics.session import checkpoint_dir
 
 CAPACITY = 4096
 # Pieces up to capacity / WHOLE tokens are never cut.
@@ -61,24 +63,30 @@ def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
 class WordEncoder:
     """Ids of a text by a tokenizer that drops white space and never joins words over it.
 
-    Such a tokenizer gives each word the same ids in every text, so ids are remembered.
+    Such a tokenizer gives each word the same ids in every text, so ids are remembered, as
+    little-endian 32-bit numbers.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
+    def encode(self, text: bytes) -> bytes:
+        words = text.split()
+        new = list(set(words).difference(self.known))
+        if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+            new = list(set(words))
         encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, tuple(e.ids)) for w, e in zip(new, encoded))
+        self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(new, encoded))
+        return b"".join(map(self.known.__getitem__, words))
 
-    def encode(self, text: bytes) -> Iterator[int]:
-        words = text.split()
-        self.learn(set(words).difference(self.known))
-        return chain.from_iterable(map(self.known.__getitem__, words))
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that the tasks of one Python worker share, one after another."""
+    return WordEncoder(tokenizer_json)
 
 
 def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY,
@@ -97,15 +105,15 @@ def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json.value)
+        encoder, end = _encoder(tokenizer_json.value), struct.pack("<I", end_id)
         for batch in batches:
             pieces = []
             for row, text in enumerate(batch["text"]):
-                ids = np.fromiter(chain(encoder.encode(text.as_py() or b""), (end_id,)), dtype="<u4")
-                start = 0
-                for length in cut_lengths(len(ids), capacity):
-                    pieces.append({"row": row, "start": start, "length": length, "doc_tokens": len(ids),
-                                   "ids": ids[start:start + length].tobytes()})
+                ids = encoder.encode(text.as_py() or b"") + end
+                start, tokens = 0, len(ids) // 4
+                for length in cut_lengths(tokens, capacity):
+                    pieces.append({"row": row, "start": start, "length": length, "doc_tokens": tokens,
+                                   "ids": ids[4 * start:4 * (start + length)]})
                     start += length
             cut_ = pa.RecordBatch.from_pylist(pieces, schema)
             yield pa.RecordBatch.from_arrays([batch["id"].take(cut_["row"]), *cut_.columns[1:]],
@@ -137,10 +145,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 without gaps.
     """
     spark: SparkSession = pieces.sparkSession
+    checkpoint_dir(spark)
     classes = harmonic_classes(capacity)
     fits = F.lit(capacity) / F.col("length")
     per_sequence = F.coalesce(*(F.when(fits >= j, j) for j in reversed(classes)))
-    rows = pieces.select(F.struct("*").alias("piece"), per_sequence.alias("j"))
+    # Numbering reads its input twice; without this the texts would be tokenized twice.
+    rows = pieces.select(F.struct("*").alias("piece"), per_sequence.alias("j")).checkpoint()
     # Any order will do; a hash deals the pieces of a class evenly over the tasks.
     numbered = with_group_position(rows, ["j"], [F.xxhash64("piece")], "place").withColumn("place", F.col("place") - 1)
 

@@ -171,3 +171,12 @@ def test_words_have_the_same_ids_alone(text):
     words = byte_bpe.regex.findall(jobs.BYTE_BPE_PATTERN, text)
     assert "".join(words) == text
     assert [i for w in words for i in BPE[0].encode_ordinary(w)] == BPE[0].encode_ordinary(text)
+
+
+def test_forgotten_words_are_learned_again(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    for text in ("one two three", "one four", "one two three four five", "six one"):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()) == np.array(ids, dtype="<u4").tobytes()
