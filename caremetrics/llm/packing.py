@@ -19,6 +19,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ FULL = 0.97
 # Above WHOLE, each class holds this many times as many pieces per sequence as the one before.
 CLASS_STEP = 1.05
 # Words whose ids a task remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+# Bytes of ids that a task gathers before it passes them on.
+GATHERED_BYTES = 4 << 20
 
 
 def harmonic_classes(capacity: int = CAPACITY) -> list[int]:
@@ -60,33 +63,43 @@ def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
     return pieces
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer that the tasks of one Python worker share, one after another."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class WordEncoder:
     """Ids of a text by a tokenizer that drops white space and never joins words over it.
 
     Such a tokenizer gives each word the same ids in every text, so ids are remembered, as
-    little-endian 32-bit numbers.
+    little-endian 32-bit numbers, while there is room; frequent words come early.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = _tokenizer(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
         new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder that the tasks of one Python worker share, one after another."""
-    return WordEncoder(tokenizer_json)
+        self._learn(new)
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            for word in new:
+                del self.known[word]
+        return ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode the words as one text, which is faster, and tell them apart by position."""
+        texts = [w.decode() for w in words]
+        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = struct.pack(f"<{len(encoded)}I", *encoded.ids)
+        word_ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+        token_starts = np.fromiter((start for start, _ in encoded.offsets), dtype=np.int64, count=len(encoded))
+        ends = (4 * np.searchsorted(token_starts, word_ends)).tolist()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends))
 
 
 def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY,
@@ -105,9 +118,14 @@ def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_json.value), struct.pack("<I", end_id)
+        encoder, end = WordEncoder(tokenizer_json.value), struct.pack("<I", end_id)
+
+        def with_ids(batch: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
+            cut_ = pa.RecordBatch.from_pylist(pieces, schema)
+            return pa.RecordBatch.from_arrays([batch["id"].take(cut_["row"]), *cut_.columns[1:]],
+                                              names=["id", *schema.names[1:]])
         for batch in batches:
-            pieces = []
+            pieces, gathered = [], 0
             for row, text in enumerate(batch["text"]):
                 ids = encoder.encode(text.as_py() or b"") + end
                 start, tokens = 0, len(ids) // 4
@@ -115,9 +133,11 @@ def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                     pieces.append({"row": row, "start": start, "length": length, "doc_tokens": tokens,
                                    "ids": ids[4 * start:4 * (start + length)]})
                     start += length
-            cut_ = pa.RecordBatch.from_pylist(pieces, schema)
-            yield pa.RecordBatch.from_arrays([batch["id"].take(cut_["row"]), *cut_.columns[1:]],
-                                             names=["id", *schema.names[1:]])
+                gathered += len(ids)
+                if gathered > GATHERED_BYTES:
+                    yield with_ids(batch, pieces)
+                    pieces, gathered = [], 0
+            yield with_ids(batch, pieces)
 
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

@@ -173,10 +173,12 @@ def test_words_have_the_same_ids_alone(text):
     assert [i for w in words for i in BPE[0].encode_ordinary(w)] == BPE[0].encode_ordinary(text)
 
 
-def test_forgotten_words_are_learned_again(monkeypatch):
-    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+@pytest.mark.parametrize("remembered", [0, 3, 100])
+def test_ids_do_not_depend_on_remembered_words(monkeypatch, remembered):
+    monkeypatch.setattr(packing, "CACHED_WORDS", remembered)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
-    for text in ("one two three", "one four", "one two three four five", "six one"):
+    for text in ("one two three", "one four", "one two three four five", "six one", "",
+                 "\x1c x\u0085y", "á b ́c", "İstanbul ΣΑΣ ẞ", "don't 's a1b2", "\U0001f600\U0001f468 ok", "\ufeff a", "\x00 \x01"):
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text.encode()) == np.array(ids, dtype="<u4").tobytes()
