@@ -2,7 +2,7 @@
 
 A split pattern cuts texts into words, and each word has the same ids wherever it stands.
 Documents are dealt into chunks; every chunk sends its distinct words through one global
-shuffle, where each word of the corpus is encoded once, and gets their ids back.  Texts are
+shuffle, where each word is encoded once (for 100,000 chunks), and gets their ids back.  Texts are
 then put together by position from the ids of their chunk's words.  The word shuffle carries
 a word once per chunk, not once per occurrence, so frequent words make no hot key.
 """
@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text whose words one task holds at a time.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 8 << 20
 # Words that a task gathers before it sends them on.
-GATHERED_WORDS = 1_000_000
+GATHERED_WORDS = 200_000
+# Chunks that get a word's ids from one row, a bound on that row's size.
+CHUNKS_TOGETHER = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,11 +45,15 @@ def _distinct_words(pattern: str):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([chunk] * len(found), pa.int64()), pa.array(list(found), pa.string())], names=["chunk", "word"])
             seen.clear()
+        n_seen = 0
         for batch in batches:
             for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"]):
+                known = len(seen[chunk])
                 seen[chunk].update(find(text.as_py()))
-            if sum(map(len, seen.values())) > GATHERED_WORDS:
-                yield from gathered()
+                n_seen += len(seen[chunk]) - known
+                if n_seen > GATHERED_WORDS:
+                    yield from gathered()
+                    n_seen = 0
         yield from gathered()
     return words
 
@@ -95,7 +101,7 @@ def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
     dealt = (df.select(F.col(id_col).alias("id"), text.alias("text"))
              .withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).repartition("chunk"))
     distinct = (dealt.mapInArrow(_distinct_words(pattern), "chunk long, word string")
-                .groupBy("word").agg(F.collect_set("chunk").alias("chunks")))
+                .groupBy("word", F.floor(F.col("chunk") / CHUNKS_TOGETHER)).agg(F.collect_set("chunk").alias("chunks")))
     words = (distinct.withColumn("ids", _word_ids(pattern, ranks)("word"))
              .select(F.explode("chunks").alias("chunk"), "word", "ids"))
     id_type = dealt.schema["id"].dataType.simpleString()
