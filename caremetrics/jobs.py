@@ -85,20 +85,31 @@ def inpatient_death_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- measures ------------------------------------------------------------------------------
 
-def hedis_diabetes_a1c(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _published(spark: SparkSession, table: str, df: DataFrame, target: str | None) -> DataFrame:
+    """Write `df` as the new version of a stored table and read that back."""
+    store = TableStore(spark, target or scratch_path(spark, "measures"))
+    store.replace(table, df)
+    return store.read(table)
+
+
+def hedis_diabetes_a1c(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       target: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return measures.hedis_diabetes_a1c(t.patients, t.diagnoses, t.lab_results, as_date(as_of))
+    return _published(spark, "hedis_diabetes_a1c", measures.hedis_diabetes_a1c(
+        t.patients, t.diagnoses, t.lab_results, as_date(as_of)), target)
 
 
-def hedis_breast_cancer_screening(spark: SparkSession, data_dir: str,
-                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+def hedis_breast_cancer_screening(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                                  target: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return measures.hedis_breast_cancer_screening(t.patients, t.procedures, as_date(as_of))
+    return _published(spark, "hedis_breast_cancer_screening", measures.hedis_breast_cancer_screening(
+        t.patients, t.procedures, as_date(as_of)), target)
 
 
-def hvbp_psi04(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def hvbp_psi04(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return measures.hvbp_psi04(t.encounters, t.procedures, t.diagnoses, as_date(as_of))
+    return _published(spark, "hvbp_psi04", measures.hvbp_psi04(
+        t.encounters, t.procedures, t.diagnoses, as_date(as_of)), target)
 
 
 # Default conditions of the user-defined measure: women of cervical screening age, aged 40+.
@@ -135,67 +146,84 @@ def measure_detail_report(spark: SparkSession, data_dir: str, measure_id: str =
     return reports.measure_detail_report(_measures(t, as_of), t.patients, measure_id, as_of)
 
 
+def patient_lookup(spark: SparkSession, data_dir: str, patient_id: str | None = None,
+                   as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One patient's diabetes and screening results; by default of the patient with most of them."""
+    results = reports.patient_results(_measures(RawTables(spark, data_dir), as_date(as_of)))
+    if patient_id is None:
+        per_patient = results.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+        first = per_patient.orderBy(F.col("n").desc(), "patient_id").first()
+        patient_id = first.patient_id if first else ""
+    return reports.patient_lookup(results, patient_id)
+
+
 # --- data quality --------------------------------------------------------------------------
 
-def _summary_with_counts(t: RawTables, as_of):
-    s = reports.measure_summary(_measures(t, as_of), as_of, with_row_count=True)
-    return s.drop("row_count"), s.select("measure_id", "row_count")
+def _summary_with_counts(t: RawTables, as_of) -> DataFrame:
+    return reports.measure_summary(_measures(t, as_of), as_of, with_row_count=True)
+
+
+def _as_stored(spark: SparkSession, data_dir: str) -> RawTables:
+    """Tables that also carry columns in the type they are stored in, where it is not the declared one."""
+    return RawTables(spark, data_dir, keep_stored=True)
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_not_null(RawTables(spark, data_dir).all())
+    return quality.dq_not_null(_as_stored(spark, data_dir).all())
+
+
+def dq_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_non_empty(_as_stored(spark, data_dir).all())
 
 
 def dq_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_value_range(RawTables(spark, data_dir).encounters)
+    return quality.dq_value_range(_as_stored(spark, data_dir).encounters)
 
 
 def dq_code_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_code_format(RawTables(spark, data_dir).diagnoses)
+    return quality.dq_code_format(_as_stored(spark, data_dir).diagnoses)
 
 
 def dq_birth_date_range(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.dq_birth_date_range(RawTables(spark, data_dir).patients, as_date(as_of))
+    return quality.dq_birth_date_range(_as_stored(spark, data_dir).patients, as_date(as_of))
 
 
 def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_unique_keys(RawTables(spark, data_dir).all())
+    return quality.dq_unique_keys(_as_stored(spark, data_dir).all())
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_foreign_keys(RawTables(spark, data_dir).all())
+    return quality.dq_foreign_keys(_as_stored(spark, data_dir).all())
 
 
 def dq_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_column_domains(RawTables(spark, data_dir).all())
+    return quality.dq_column_domains(_as_stored(spark, data_dir).all())
 
 
 def dq_column_types(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    t = RawTables(spark, data_dir)
+    t = _as_stored(spark, data_dir)
     return quality.dq_column_types(t.patients, t.encounters, as_date(as_of))
 
 
 def dq_measure_invariants(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     as_of = as_date(as_of)
-    summary, counts = _summary_with_counts(RawTables(spark, data_dir), as_of)
-    return quality.dq_measure_invariants(summary, counts)
+    return quality.dq_measure_invariants(_summary_with_counts(_as_stored(spark, data_dir), as_of))
 
 
 def orphan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = RawTables(spark, data_dir)
+    t = _as_stored(spark, data_dir)
     return quality.orphan_encounters(t.encounters, t.patients)
 
 
 def dq_suite(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     as_of = as_date(as_of)
-    t = RawTables(spark, data_dir)
-    summary, counts = _summary_with_counts(t, as_of)
-    return quality.dq_suite(t.all(), summary, counts, as_of)
+    t = _as_stored(spark, data_dir)
+    return quality.dq_suite(t.all(), _summary_with_counts(t, as_of), as_of)
 
 
 def dq_violation_samples(spark: SparkSession, data_dir: str, n: int = 10,
                          as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.dq_violation_samples(RawTables(spark, data_dir).all(), as_date(as_of), n)
+    return quality.dq_violation_samples(_as_stored(spark, data_dir).all(), as_date(as_of), n)
 
 
 # --- claims, enrolment, utilization and events ----------------------------------------------
@@ -472,12 +500,6 @@ def sort_by_name(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return with_global_position(dim, [F.col("full_name").asc_nulls_last(), F.col("patient_id").asc_nulls_last()])
 
 
-def bounded_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """A review sample: the first `n` staged encounters in encounter-id order."""
-    enc = staging.stg_encounters(RawTables(spark, data_dir).encounters)
-    return enc.orderBy(F.col("encounter_id").asc()).limit(n)
-
-
 def materialize_view(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish the staged patients as a session view and read it back through the catalog."""
     store = TableStore(spark, scratch_path(spark, "views"))

@@ -21,11 +21,11 @@ from caremetrics.session import checkpoint_dir
 
 
 def _tagged(df: DataFrame, sort_cols: Sequence[Column], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
+    # Without a number of partitions, Spark sizes them by the data.
+    ranges = [partitions, *sort_cols] if partitions else sort_cols
     pid = F.spark_partition_id().cast("long")
-    return (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    return (df.repartitionByRange(*ranges).sortWithinPartitions(*sort_cols)
               .withColumn("_pid", pid)
               .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
               .checkpoint(eager=True))

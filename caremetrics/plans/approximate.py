@@ -1,8 +1,7 @@
-"""Approximate population statistics from mergeable sketches.
+"""Population statistics for which an estimate is enough.
 
-Sketches (HyperLogLog++ for distinct counts, quantile summaries for percentiles) are
-built partially in every map task and merged after the shuffle, so a facility or year
-that holds a third of the rows costs one small sketch per task.
+Percentiles come from mergeable sketches and counts from partial aggregates, so a facility
+or year that holds a third of the rows costs each task little more than any other.
 """
 
 from __future__ import annotations
@@ -11,18 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremetrics.functions.text import plain_number
-from caremetrics.operators.joins import join_null_safe, small_enough_to_broadcast
 from caremetrics.plans.evidence import is_a1c_lab
-from caremetrics.session import checkpoint_dir
-
-# Relative standard deviation of the distinct-count sketch (1%); estimates land well
-# within 5% of the truth.
-DISTINCT_RSD = 0.01
-# Groups estimated below this many patients are counted exactly, so small counts (the
-# ones a relative error hurts most) are exact.
-EXACT_BELOW = 200
-# Largest number of small groups whose keys are broadcast to the exact pass.
-BROADCAST_GROUP_LIMIT = 1_000_000
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 # Quantile sketch accuracy: the rank error is at most 1/accuracy of the group's size.
@@ -30,22 +18,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_patients_by_facility_month(encounters: DataFrame) -> DataFrame:
-    keys = ["month", "facility_id"]
-    checkpoint_dir(encounters.sparkSession)
-    e = encounters.select(F.trunc("admission_date", "month").alias("month"), "facility_id", "patient_id")
-    e = e.where(F.col("month").isNotNull())
-    # One row per facility and month; checkpointed so the size check below and the final
-    # join read the same small result instead of aggregating the encounters twice.
-    stats = e.groupBy(*keys).agg(
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("_estimate"),
-        F.count(F.lit(1)).alias("encounters")).checkpoint()
-    small = stats.where(F.col("_estimate") < EXACT_BELOW).select(*keys)
-    broadcast = small_enough_to_broadcast(small, BROADCAST_GROUP_LIMIT)
-    in_small = join_null_safe(e, small, keys, "left_semi", broadcast_right=broadcast)
-    exact = in_small.groupBy(*keys).agg(F.count_distinct("patient_id").alias("_exact"))
-    return join_null_safe(stats, exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("patients_estimate"),
-        "encounters")
+    """Distinct patients per facility and month of admission; an unknown month is a group too.
+
+    The counts are exact.  A sketch would be off by whole patients in the many small groups,
+    and saves little: each task sends a patient once per facility and month.
+    """
+    return encounters.groupBy(F.trunc("admission_date", "month").alias("month"), "facility_id").agg(
+        F.count_distinct("patient_id").cast("double").alias("patients_estimate"),
+        F.count(F.lit(1)).alias("encounters"))
 
 
 def approx_a1c_quantiles(lab_results: DataFrame, quantiles=QUANTILES,

@@ -15,7 +15,7 @@ from caremetrics.operators.joins import join_null_safe
 from caremetrics.operators.latest import latest_per_key
 from caremetrics.operators.ordering import with_group_position
 
-# Stand-in end for open spans in comparisons; mapped back to NULL on output.
+# Stand-in end for open spans in comparisons; never part of a result.
 OPEN_END = date(9999, 12, 31)
 
 
@@ -80,8 +80,8 @@ def enrollment_spans_merged(rosters: DataFrame) -> DataFrame:
 
 
 def _starts_on_or_before_ends(spans: DataFrame) -> DataFrame:
-    """(patient_id, roster_id, _hi): how many of the patient's spans start on or before the
-    span's last day (open spans: all of them).
+    """(patient_id, _end, _hi): how many of the patient's spans start on or before each last
+    day of a span (open spans: all of them).
 
     Start counts and end queries are first collapsed per patient and day, so the ordered
     running count reads at most two rows per calendar day and patient.
@@ -94,7 +94,8 @@ def _starts_on_or_before_ends(spans: DataFrame) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, 0))
     reach = (starts.unionByName(ends).withColumn("_hi", F.sum("_n").over(w))
              .where(F.col("_kind") == 1).select("patient_id", F.col("_t").alias("_end"), "_hi"))
-    return spans.join(reach, ["patient_id", "_end"]).select("patient_id", "roster_id", "_hi")
+    # Written first, so that Spark can split the spans of a patient that share one end.
+    return reach.checkpoint()
 
 
 def enrollment_overlap_conflicts(rosters: DataFrame) -> DataFrame:
@@ -103,34 +104,23 @@ def enrollment_overlap_conflicts(rosters: DataFrame) -> DataFrame:
     Every overlapping pair has one span starting inside the other.  Spans are numbered per
     patient by start, so the spans starting inside span a form one contiguous run of
     numbers; each span is paired only with that run, joined back on the unique (patient,
-    number).  Only overlapping pairs are ever produced, never all pairs of a patient, and
-    no step holds all of one patient's spans in one task.
+    number).  Only overlapping pairs are ever produced, never all pairs of a patient.
     """
-    spans = clean_spans(rosters).select("roster_id", "patient_id", "payer_id",
-                                        "effective_date", "_end")
+    spans = clean_spans(rosters)
     numbered = with_group_position(spans, ["patient_id"],
                                    [F.col("effective_date"), F.col("roster_id")], "_rank")
-    reach = _starts_on_or_before_ends(spans)
-    a = numbered.select("patient_id", "roster_id", "_rank").join(reach, ["patient_id", "roster_id"])
-    pairs = a.select("patient_id", F.col("roster_id").alias("_a"),
-                     F.explode(F.sequence(F.col("_rank") + 1, F.greatest(F.col("_hi"), F.col("_rank") + 1)))
-                      .alias("_rank"), "_hi")
-    pairs = pairs.where(F.col("_rank") <= F.col("_hi"))
-    b = numbered.select("patient_id", "_rank", F.col("roster_id").alias("_b"))
-    joined = pairs.join(b, ["patient_id", "_rank"]).select("patient_id", "_a", "_b")
-    left = spans.select(F.col("roster_id").alias("_a"), F.col("payer_id").alias("_pa"),
-                        F.col("effective_date").alias("_sa"), F.col("_end").alias("_ea"))
-    right = spans.select(F.col("roster_id").alias("_b"), F.col("payer_id").alias("_pb"),
-                         F.col("effective_date").alias("_sb"), F.col("_end").alias("_eb"))
-    full = joined.join(left, "_a").join(right, "_b").where(~F.col("_pa").eqNullSafe(F.col("_pb")))
-    first = F.col("_a") < F.col("_b")
-    end = F.least("_ea", "_eb")
-    return full.select(
-        F.when(first, F.col("_a")).otherwise(F.col("_b")).alias("roster_id_a"),
-        F.when(first, F.col("_b")).otherwise(F.col("_a")).alias("roster_id_b"),
-        "patient_id",
-        F.when(first, F.col("_pa")).otherwise(F.col("_pb")).alias("payer_id_a"),
-        F.when(first, F.col("_pb")).otherwise(F.col("_pa")).alias("payer_id_b"),
-        F.greatest("_sa", "_sb").alias("overlap_start"),
-        F.when(end == date_lit(OPEN_END), F.lit(None).cast("date")).otherwise(end).alias("overlap_end"),
-    ).distinct()
+    span = F.struct("roster_id", "payer_id", "effective_date", "termination_date")
+    following = F.when(F.col("_rank") < F.col("_hi"), F.sequence(F.col("_rank") + 1, F.col("_hi")))
+    pairs = (numbered.join(_starts_on_or_before_ends(spans), ["patient_id", "_end"])
+             .select("patient_id", span.alias("_a"), F.explode(following).alias("_rank"))
+             .join(numbered.select("patient_id", "_rank", span.alias("_b")), ["patient_id", "_rank"])
+             .where(~F.col("_a.payer_id").eqNullSafe(F.col("_b.payer_id"))))
+    in_order = F.col("_a.roster_id") < F.col("_b.roster_id")
+    a = F.when(in_order, F.col("_a")).otherwise(F.col("_b"))
+    b = F.when(in_order, F.col("_b")).otherwise(F.col("_a"))
+    return pairs.select(
+        a["roster_id"].alias("roster_id_a"), b["roster_id"].alias("roster_id_b"), "patient_id",
+        a["payer_id"].alias("payer_id_a"), b["payer_id"].alias("payer_id_b"),
+        F.greatest(a["effective_date"], b["effective_date"]).alias("overlap_start"),
+        # The earlier end; NULL only when both spans are open.
+        F.least(a["termination_date"], b["termination_date"]).alias("overlap_end")).distinct()

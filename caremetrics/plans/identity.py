@@ -1,12 +1,10 @@
 """Patient record linkage: records sharing an identifier form one person cluster.
 
 Records are linked through keys (the medical record number; the birth date with the
-case-folded, trimmed first and last name), never pairwise, so a key shared by very many
-records costs one aggregate row per task instead of all pairs of those records.  The
-clusters are the connected components of the record-key graph, found by propagating the
-smallest record id: each round sends every record's label to its keys (a min per key)
-and back (a min per record).  The loop runs until no label changes; each round's labels
-are checkpointed to cut the lineage.
+case-folded, trimmed first and last name), never pairwise: every record is linked to the
+smallest record id of each of its keys.  The clusters are the connected components of these
+links, however long a chain of records is.  The smallest id of each key is written before it
+is joined back, so Spark can split the records of a key that very many of them carry.
 """
 
 from __future__ import annotations
@@ -14,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremetrics.operators.components import connected_components
 from caremetrics.operators.skew import DEFAULT_HOT_ROWS, join_skew_aware
 from caremetrics.session import checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def identity_keys(patients: DataFrame) -> DataFrame:
     """(patient_id, link_key) edges: one per identifier a record carries."""
@@ -34,28 +31,15 @@ def identity_keys(patients: DataFrame) -> DataFrame:
     return by_mrn.unionByName(by_name).distinct()
 
 
-def patient_identity_clusters(patients: DataFrame, max_rounds: int = MAX_ROUNDS,
-                              hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    spark = patients.sparkSession
-    checkpoint_dir(spark)
-    records = patients.select("patient_id").distinct()
-    edges = identity_keys(patients).checkpoint()
-    labels = records.select("patient_id", F.col("patient_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "patient_id").groupBy("link_key")
-                   .agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_min, "link_key").groupBy("patient_id")
-                   .agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, "patient_id", "left")
-                   .select("patient_id", F.least(F.col("label"), F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
+def patient_identity_clusters(patients: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """(patient_id, cluster_id, cluster_size); a cluster is named by its smallest record id."""
+    checkpoint_dir(patients.sparkSession)
+    keys = identity_keys(patients).checkpoint()
+    first = keys.groupBy("link_key").agg(F.min("patient_id").alias("first")).checkpoint()
+    clusters = connected_components(keys.join(first, "link_key"), "patient_id", "first")
+    labels = (patients.select("patient_id").distinct()
+              .join(clusters.withColumnRenamed("node", "patient_id"), "patient_id", "left")
+              .select("patient_id", F.coalesce("component", "patient_id").alias("label")).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     # One cluster may hold a large share of all records; its rows join its size by broadcast.
     return join_skew_aware(labels, sizes, "label", hot_rows=hot_rows).select(

@@ -17,13 +17,9 @@ from pyspark.sql import types as T
 
 from caremetrics.functions.rates import rate_percent
 from caremetrics.operators.existence import distinct_keys
-from caremetrics.operators.joins import small_enough_to_broadcast
 from caremetrics.plans import measures
 from caremetrics.sources.store import TableStore
 
-# Affected-key sets up to this many rows are broadcast to the restricting joins.
-BROADCAST_KEYS_LIMIT = 5_000_000
-
 MEASURE_TABLES = (
     (measures.DIABETES_A1C, "hedis_diabetes_a1c"),
     (measures.BREAST_CANCER_SCREENING, "hedis_breast_cancer_screening"),
@@ -50,10 +46,6 @@ def affected_encounters(delta: dict[str, DataFrame]) -> DataFrame:
     return _keys([delta[t] for t in ("encounters", "diagnoses", "patient_procedures")], "encounter_id")
 
 
-def _restrict(df: DataFrame, keys: DataFrame, key: str, broadcast: bool) -> DataFrame:
-    return df.join(F.broadcast(keys) if broadcast else keys, key, "left_semi")
-
-
 def refresh_incrementally(raw: dict[str, DataFrame], delta: dict[str, DataFrame],
                           stored: measures.MeasureTables, as_of) -> tuple[measures.MeasureTables, dict]:
     """Stored measure tables brought up to date with `delta`, the rows new since they were built.
@@ -63,11 +55,9 @@ def refresh_incrementally(raw: dict[str, DataFrame], delta: dict[str, DataFrame]
     """
     pats = affected_patients(delta)
     encs = affected_encounters(delta)
-    bp = small_enough_to_broadcast(pats, BROADCAST_KEYS_LIMIT)
-    be = small_enough_to_broadcast(encs, BROADCAST_KEYS_LIMIT)
-    p = {t: _restrict(raw[t], pats, "patient_id", bp)
+    p = {t: raw[t].join(pats, "patient_id", "left_semi")
          for t in ("patients", "diagnoses", "lab_results", "patient_procedures")}
-    e = {t: _restrict(raw[t], encs, "encounter_id", be)
+    e = {t: raw[t].join(encs, "encounter_id", "left_semi")
          for t in ("encounters", "diagnoses", "patient_procedures")}
     fresh = measures.MeasureTables(
         measures.hedis_diabetes_a1c(p["patients"], p["diagnoses"], p["lab_results"], as_of),
@@ -80,8 +70,7 @@ def refresh_incrementally(raw: dict[str, DataFrame], delta: dict[str, DataFrame]
         key = info.subject
         keys = affected[info]
         table = stored.by_id(info.measure_id)
-        small = bp if key == "patient_id" else be
-        keep = table.join(F.broadcast(keys) if small else keys, key, "left_anti").select(*table.columns)
+        keep = table.join(keys, key, "left_anti").select(*table.columns)
         merged[info] = keep.unionByName(fresh.by_id(info.measure_id))
     return (measures.MeasureTables(merged[measures.DIABETES_A1C],
                                    merged[measures.BREAST_CANCER_SCREENING],

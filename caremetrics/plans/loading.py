@@ -116,3 +116,15 @@ def reload_table(store: TableStore, table: str, df: DataFrame, cascade: bool = F
         return store.replace_cascade(table, conformed, referring_tables())
     store.replace(table, conformed)
     return []
+
+
+def table_reload(store: TableStore, table: str, df: DataFrame, cascade: bool = True) -> DataFrame:
+    """`reload_table`, reported for every stored table: (table_name, status, rows_before, rows_after)."""
+    def rows():
+        return {s.name: store.read(s.name).count() for s in TABLES if store.exists(s.name)}
+    before = rows()
+    emptied = reload_table(store, table, df, cascade)
+    status = {table: "reloaded", **dict.fromkeys(emptied, "emptied")}
+    return store.spark.createDataFrame(
+        [(name, status.get(name, "kept"), before.get(name, 0), n) for name, n in rows().items()],
+        "table_name string, status string, rows_before long, rows_after long")

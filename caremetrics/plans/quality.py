@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from caremetrics.functions.dates import as_date, date_lit, stay_days
 from caremetrics.functions.text import CODE_FORMAT_PATTERN, UUID_PATTERN
 from caremetrics.sources.schemas import FOREIGN_KEYS, TABLES, spec
+from caremetrics.sources.tables import STORED
 
 RESULT_COLUMNS = ("table_name", "check_name", "column_name", "row_count", "violation_count", "success")
 
@@ -138,6 +139,11 @@ def birth_date_checks(table: str, as_of) -> list[RowCheck]:
                      (dob < date_lit(EARLIEST_BIRTH)) | (dob > date_lit(as_of)))]
 
 
+def _as_stored(df: DataFrame, column: str) -> str:
+    """The name under which `df` keeps the column in its stored type."""
+    return STORED + column if STORED + column in df.columns else column
+
+
 def column_type_checks(table: str, df: DataFrame, as_of) -> list[RowCheck]:
     out = []
     for label, column, declared in TYPED_COLUMNS:
@@ -149,11 +155,12 @@ def column_type_checks(table: str, df: DataFrame, as_of) -> list[RowCheck]:
             out.append(RowCheck(label, "column_type", column, F.lit(False)))
             continue
         families, cast_to = _TYPE_FAMILIES[declared]
-        stored = df.schema[column].dataType
-        if isinstance(stored, families):
+        column_as_stored = _as_stored(df, column)
+        if isinstance(df.schema[column_as_stored].dataType, families):
             out.append(RowCheck(label, "column_type", column, F.lit(False)))
         else:
-            bad = F.col(column).isNotNull() & F.col(column).try_cast(cast_to).isNull()
+            value = F.col(column_as_stored)
+            bad = value.isNotNull() & value.try_cast(cast_to).isNull()
             out.append(RowCheck(label, "column_type", column, bad, whole_table_if_any=True))
     return out
 
@@ -164,7 +171,8 @@ def column_domain_checks(table: str, df: DataFrame) -> list[RowCheck]:
     for column, limit in s.max_lengths().items():
         out.append(RowCheck(table, "max_length", column, F.length(F.col(column)) > limit))
     for column in s.money_columns():
-        out.append(RowCheck(table, "decimal_fits", column, F.abs(F.col(column)) > F.lit(MONEY_LIMIT)))
+        out.append(RowCheck(table, "decimal_fits", column,
+                            F.abs(F.col(_as_stored(df, column)).try_cast("decimal(38,2)")) > F.lit(MONEY_LIMIT)))
     for column in s.id_columns:
         out.append(RowCheck(table, "uuid_form", column, ~F.col(column).rlike(UUID_PATTERN)))
     return out
@@ -181,6 +189,10 @@ def dq_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([run_row_checks(tables[t], not_null_checks(t)) for t in REQUIRED_COLUMNS])
 
 
+def dq_non_empty(tables: dict[str, DataFrame]) -> DataFrame:
+    return _union([run_row_checks(tables[s.name], [non_empty_check(s.name)]) for s in TABLES])
+
+
 def dq_value_range(encounters: DataFrame) -> DataFrame:
     return run_row_checks(encounters, value_range_checks("encounters"))
 
@@ -214,20 +226,6 @@ def dq_column_domains(tables: dict[str, DataFrame]) -> DataFrame:
                    for s in TABLES])
 
 
-def unique_key(df: DataFrame, table: str, column: str) -> DataFrame:
-    """NULLs plus surplus copies of `column`, and the number of values seen more than once."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    key = F.col(column)
-    return counts.agg(
-        F.lit(table).alias("table_name"), F.lit("unique_key").alias("check_name"),
-        F.lit(column).alias("column_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum(F.when(key.isNull(), F.col("_n")).otherwise(F.col("_n") - 1)), F.lit(0))
-         .cast("long").alias("violation_count"),
-        F.count_if(key.isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
-    ).select(*RESULT_COLUMNS[:5], (F.col("violation_count") == 0).alias("success"), "duplicate_keys")
-
-
 def unique_key_targets() -> list[tuple[str, str]]:
     return [(s.name, s.key) for s in TABLES] + [("patients", "mrn")]
 
@@ -236,29 +234,6 @@ def dq_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return key_checks(tables, foreign_keys=(), orphans=False).select(*RESULT_COLUMNS, "duplicate_keys")
 
 
-def foreign_key(child: DataFrame, parent: DataFrame, child_table: str, column: str,
-                parent_table: str, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key; NULL keys pass.
-
-    The child is first reduced to (key, rows) so repeated keys travel as one row, then each
-    key is marked as resolved or not and everything is summed in one aggregate.
-    """
-    keyed = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    parents = (parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-               .distinct().withColumn("_found", F.lit(True)))
-    marked = keyed.join(parents, column, "left")
-    orphan = F.col(column).isNotNull() & F.col("_found").isNull()
-    return marked.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("violation_count"),
-        F.count_if(orphan).alias("orphan_keys"),
-    ).select(
-        F.lit(child_table).alias("table_name"), F.lit("foreign_key").alias("check_name"),
-        F.lit(f"{column}->{parent_table}").alias("column_name"),
-        "row_count", "violation_count", (F.col("violation_count") == 0).alias("success"),
-        "orphan_keys")
-
-
 def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return key_checks(tables, foreign_keys=FOREIGN_KEYS, unique=(), orphans=False) \
         .select(*RESULT_COLUMNS, "orphan_keys")
@@ -337,20 +312,14 @@ def orphan_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     return keyed.join(known, "patient_id", "left_anti")
 
 
-def dq_measure_invariants(summary: DataFrame, row_counts: DataFrame) -> DataFrame:
-    """Two checks per measure of a measure summary: numerator <= denominator, rate in 0-100.
-
-    `row_counts` has (measure_id, row_count), the row count of each measure table.
-    """
-    s = summary.join(row_counts, "measure_id", "left")
-    le = s.select(F.col("measure_id").alias("table_name"),
-                  F.lit("numerator_le_denominator").alias("check_name"),
-                  F.lit(None).cast("string").alias("column_name"), "row_count",
-                  F.when(F.col("numerator") > F.col("denominator"), 1).otherwise(0).alias("violation_count"))
-    rng = s.select(F.col("measure_id").alias("table_name"), F.lit("rate_in_range").alias("check_name"),
-                   F.lit(None).cast("string").alias("column_name"), "row_count",
-                   F.when((F.col("rate") < 0) | (F.col("rate") > 100), 1).otherwise(0).alias("violation_count"))
-    return _result(le.unionByName(rng))
+def dq_measure_invariants(summary: DataFrame) -> DataFrame:
+    """Two checks per measure of a summary with row counts: numerator <= denominator, rate in 0-100."""
+    def check(name, violated):
+        return F.struct(F.lit(name).alias("check_name"), F.when(violated, 1).otherwise(0).alias("violation_count"))
+    checks = F.array(check("numerator_le_denominator", F.col("numerator") > F.col("denominator")),
+                     check("rate_in_range", ~F.col("rate").between(0, 100)))
+    return _result(summary.select(F.col("measure_id").alias("table_name"), F.lit(None).alias("column_name"),
+                                  "row_count", F.inline(checks)))
 
 
 def row_level_checks(table: str, df: DataFrame, as_of) -> list[RowCheck]:
@@ -360,8 +329,7 @@ def row_level_checks(table: str, df: DataFrame, as_of) -> list[RowCheck]:
             + birth_date_checks(table, as_of) + column_domain_checks(table, df))
 
 
-def dq_suite(tables: dict[str, DataFrame], summary: DataFrame, measure_row_counts: DataFrame,
-             as_of) -> DataFrame:
+def dq_suite(tables: dict[str, DataFrame], summary: DataFrame, as_of) -> DataFrame:
     """All checks in one report: one scan per table for row checks, plus key checks."""
     as_of = as_date(as_of)
     parts = []
@@ -369,7 +337,7 @@ def dq_suite(tables: dict[str, DataFrame], summary: DataFrame, measure_row_count
         df = tables[s.name]
         parts.append(run_row_checks(df, row_level_checks(s.name, df, as_of) + [non_empty_check(s.name)]))
     parts.append(key_checks(tables).select(*RESULT_COLUMNS))
-    parts.append(dq_measure_invariants(summary, measure_row_counts))
+    parts.append(dq_measure_invariants(summary))
     return _union(parts)
 
 

@@ -115,7 +115,7 @@ def quality_measure_run(spark: SparkSession, extract_dir: str, as_of, out_dir: s
     built = measures.build_measures(raw["patients"], raw["encounters"], raw["diagnoses"],
                                     raw["patient_procedures"], raw["lab_results"], as_of)
     counts = reports.measure_summary(built, as_of, with_row_count=True)
-    suite = quality.dq_suite(raw, counts.drop("row_count"), counts.select("measure_id", "row_count"), as_of)
+    suite = quality.dq_suite(raw, counts, as_of)
     store.replace("dq_report", suite)
     refresh_measures(spark, raw, as_of, store)
     published = stored_measures(store)

@@ -146,6 +146,16 @@ def patient_measure_profile(tables: MeasureTables, patient_ids: DataFrame) -> Da
                 F.col("measures"), F.array().cast(per_patient.schema["measures"].dataType))))
 
 
+def patient_results(tables: MeasureTables) -> DataFrame:
+    """Each patient's rows of the diabetes and screening measures with their evidence."""
+    evidence = {DIABETES_A1C: ["most_recent_a1c", "most_recent_a1c_date"],
+                BREAST_CANCER_SCREENING: ["last_screening_date", "screening_count"]}
+    rows = [tables.by_id(info.measure_id).select(
+        "patient_id", F.lit(info.measure_id).alias("measure_id"), F.lit(info.measure_name).alias("measure_name"),
+        "denominator", "numerator", *columns) for info, columns in evidence.items()]
+    return rows[0].unionByName(rows[1], allowMissingColumns=True)
+
+
 def patient_lookup(measure: DataFrame, patient_id: str) -> DataFrame:
     """One patient's rows of a measure table, selected by a bound value (never SQL text)."""
     return measure.where(F.col("patient_id") == F.lit(patient_id))

@@ -62,3 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder (not created here)."""
     return f"{checkpoint_dir(spark).rstrip('/')}/caremetrics-{label}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that the caller wrote under names from `scratch_path` and needs no more."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(conf).delete(path, True)

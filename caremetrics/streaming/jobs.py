@@ -1,7 +1,7 @@
 """Streaming jobs: deduplicated ingest, latest A1c, hourly admissions, claim status, DQ counters.
 
-Each job reads Parquet extract files from a folder as they arrive (oldest first,
-`files_per_batch` per micro-batch), keeps its progress and state in `checkpoint`, and
+Each job reads Parquet extract files from a folder as they arrive (oldest first; all that
+are there, or `files_per_batch`, per micro-batch), keeps its progress and state in `checkpoint`, and
 writes to `sink`.  Restarting a job with the same checkpoint resumes where it stopped.
 `run_until_caught_up` processes everything available and stops, for scheduled runs;
 in continuous operation the same query runs with a processing-time trigger.
@@ -21,12 +21,15 @@ from caremetrics.functions.text import CODE_FORMAT_PATTERN, plain_number
 from caremetrics.operators.latest import latest_per_key
 from caremetrics.plans.evidence import is_a1c_lab
 from caremetrics.sources.schemas import CLAIMS, DIAGNOSES, ENCOUNTERS, LAB_RESULTS
-from caremetrics.streaming.sinks import read_changes, write_epoch
+from caremetrics.sources.store import TableStore
+from caremetrics.streaming.sinks import merge_latest, read_changes, write_epoch
 
 
-def source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).parquet(folder))
+def source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(writer, checkpoint: str, until_caught_up: bool = True):
@@ -41,7 +44,7 @@ def _run(writer, checkpoint: str, until_caught_up: bool = True):
 # --- deduplicated lab ingest -----------------------------------------------------------------
 
 def lab_results_stream_dedupe(spark: SparkSession, folder: str, checkpoint: str, sink: str,
-                              files_per_batch: int = 1, until_caught_up: bool = True) -> DataFrame:
+                              files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
     """Each lab result once in the sink, first delivery kept; late rows still added.
 
     The file sink commits each batch through its metadata log, so a restart neither loses
@@ -55,31 +58,24 @@ def lab_results_stream_dedupe(spark: SparkSession, folder: str, checkpoint: str,
 
 # --- latest A1c per patient ------------------------------------------------------------------
 
-LATEST_A1C_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.StringType()), T.StructField("result_date", T.TimestampNTZType()),
-    T.StructField("lab_result_id", T.StringType()), T.StructField("result_value", T.StringType()),
-])
+LATEST_A1C = "latest_a1c"
 
 
-def latest_a1c_changes(stream: DataFrame) -> DataFrame:
-    rows = (stream.where(is_a1c_lab() & F.col("patient_id").isNotNull() & F.col("result_date").isNotNull())
-            .select("patient_id", "result_date", "lab_result_id", "result_value"))
+def latest_a1c(labs: DataFrame) -> DataFrame:
+    rows = labs.where(is_a1c_lab() & F.col("patient_id").isNotNull() & F.col("result_date").isNotNull())
     return latest_per_key(rows, ["patient_id"], ["result_date", "lab_result_id"], ["result_value"])
 
 
 def streaming_latest_a1c(spark: SparkSession, folder: str, checkpoint: str, sink: str,
-                         files_per_batch: int = 1, until_caught_up: bool = True) -> DataFrame:
-    changes = latest_a1c_changes(source(spark, folder, LAB_RESULTS.schema, files_per_batch))
-    _run(changes.writeStream.outputMode("update")
-         .foreachBatch(lambda df, epoch: write_epoch(df, sink, epoch)), checkpoint, until_caught_up)
-    return read_latest_a1c(spark, sink)
-
-
-def read_latest_a1c(spark: SparkSession, sink: str) -> DataFrame:
-    latest = latest_per_key(read_changes(spark, sink, LATEST_A1C_SCHEMA), ["patient_id"],
-                            ["result_date", "lab_result_id"], ["result_value"])
-    return latest.select("patient_id", "lab_result_id", "result_date", "result_value",
-                         plain_number(F.col("result_value")).alias("a1c_value"))
+                         files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
+    """Each patient's latest A1c result, merged into a stored table with one row per patient."""
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_latest(latest_a1c(batch), sink, LATEST_A1C, ["patient_id"], ["result_date", "lab_result_id"])
+    _run(source(spark, folder, LAB_RESULTS.schema, files_per_batch).writeStream.foreachBatch(merge),
+         checkpoint, until_caught_up)
+    return TableStore(spark, sink).read(LATEST_A1C).select(
+        "patient_id", "lab_result_id", "result_date", "result_value",
+        plain_number(F.col("result_value")).alias("a1c_value"))
 
 
 # --- hourly admissions ------------------------------------------------------------------------
@@ -94,8 +90,7 @@ ADMISSIONS_SCHEMA = T.StructType([
 
 def admissions_changes(stream: DataFrame) -> DataFrame:
     t = F.col("encounter_type")
-    firsts = (stream.where(F.col("admission_date").isNotNull())
-              .dropDuplicates(["encounter_id"]))
+    firsts = stream.dropDuplicates(["encounter_id"])
     return (firsts.groupBy(F.date_trunc("hour", "admission_date").cast("timestamp_ntz").alias("window_start"),
                            "facility_id")
             .agg(F.count(F.lit(1)).alias("admissions"),
@@ -107,8 +102,11 @@ def admissions_changes(stream: DataFrame) -> DataFrame:
 
 
 def streaming_admissions_hourly(spark: SparkSession, folder: str, checkpoint: str, sink: str,
-                                files_per_batch: int = 1, until_caught_up: bool = True) -> DataFrame:
-    """Admissions per hour and facility; a late row updates its past hour."""
+                                files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
+    """Admissions per hour and facility; a late row updates its past hour.
+
+    Encounters without an admission date are counted under a NULL hour.
+    """
     changes = admissions_changes(source(spark, folder, ENCOUNTERS.schema, files_per_batch))
     _run(changes.writeStream.outputMode("update")
          .foreachBatch(lambda df, epoch: write_epoch(df, sink, epoch)), checkpoint, until_caught_up)
@@ -124,32 +122,22 @@ def read_admissions(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- current claim submission per claim number ---------------------------------------------------
 
-CLAIM_STATUS_SCHEMA = T.StructType([
-    T.StructField("claim_number", T.StringType()), T.StructField("created_at", T.TimestampNTZType()),
-    T.StructField("claim_id", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("total_charges", T.DecimalType(10, 2)), T.StructField("total_paid", T.DecimalType(10, 2)),
-])
-
-
-def claim_status_changes(stream: DataFrame) -> DataFrame:
-    rows = stream.where(F.col("claim_number").isNotNull())
-    return latest_per_key(rows, ["claim_number"], ["created_at", "claim_id"],
-                          ["status", "total_charges", "total_paid"])
+CLAIM_STATUS = "claim_status"
 
 
 def streaming_claims_status_upsert(spark: SparkSession, folder: str, checkpoint: str, sink: str,
-                                   files_per_batch: int = 1, until_caught_up: bool = True) -> DataFrame:
+                                   files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
     """Current submission per claim number: the latest created_at, then the greater claim id."""
-    changes = claim_status_changes(source(spark, folder, CLAIMS.schema, files_per_batch))
-    _run(changes.writeStream.outputMode("update")
-         .foreachBatch(lambda df, epoch: write_epoch(df, sink, epoch)), checkpoint, until_caught_up)
-    return read_claim_status(spark, sink)
-
+    order = ["created_at", "claim_id"]
 
-def read_claim_status(spark: SparkSession, sink: str) -> DataFrame:
-    current = latest_per_key(read_changes(spark, sink, CLAIM_STATUS_SCHEMA), ["claim_number"],
-                             ["created_at", "claim_id"], ["status", "total_charges", "total_paid"])
-    return current.select("claim_number", "claim_id", "status", "total_charges", "total_paid", "created_at")
+    def merge(batch: DataFrame, _: int) -> None:
+        latest = latest_per_key(batch.where(F.col("claim_number").isNotNull()), ["claim_number"], order,
+                                ["status", "total_charges", "total_paid"])
+        merge_latest(latest, sink, CLAIM_STATUS, ["claim_number"], order)
+    _run(source(spark, folder, CLAIMS.schema, files_per_batch).writeStream.foreachBatch(merge),
+         checkpoint, until_caught_up)
+    return TableStore(spark, sink).read(CLAIM_STATUS).select(
+        "claim_number", "claim_id", "status", "total_charges", "total_paid", "created_at")
 
 
 # --- running data-quality counters -----------------------------------------------------------------
@@ -179,7 +167,7 @@ def dq_changes(stream: DataFrame) -> DataFrame:
 
 
 def streaming_dq_counts(spark: SparkSession, folder: str, checkpoint: str, sink: str,
-                        files_per_batch: int = 1, until_caught_up: bool = True) -> DataFrame:
+                        files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
     changes = dq_changes(source(spark, folder, DIAGNOSES.schema, files_per_batch))
     _run(changes.writeStream.outputMode("update")
          .foreachBatch(lambda df, epoch: write_epoch(df, sink, epoch)), checkpoint, until_caught_up)

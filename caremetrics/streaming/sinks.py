@@ -1,9 +1,12 @@
-"""Exactly-once change-log sinks for stateful streaming queries.
+"""Sinks of streaming queries: tables kept current by merging, and exactly-once change logs.
 
-`foreachBatch` hands every micro-batch an epoch id that is replayed unchanged after a
-restart.  Each epoch is written into its own attempt folder; an epoch that already has a
-committed attempt is skipped on replay, so no change is applied twice and nothing is
-ever overwritten or deleted.  Readers take one committed attempt per epoch.
+A merged table holds one row per key.  Every micro-batch publishes it anew with the later
+row of each key, so a batch that is replayed after a restart changes nothing.
+
+For change logs, `foreachBatch` hands every micro-batch an epoch id that is replayed
+unchanged after a restart.  Each epoch is written into its own attempt folder; an epoch that
+already has a committed attempt is skipped on replay, so no change is applied twice and
+nothing is ever overwritten or deleted.  Readers take one committed attempt per epoch.
 """
 
 from __future__ import annotations
@@ -12,9 +15,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caremetrics.operators.latest import latest_per_key
+from caremetrics.sources.store import TableStore
+
 SUCCESS = "_SUCCESS"
 
 
+def merge_latest(batch: DataFrame, root: str, table: str, keys: list[str], order: list[str]) -> None:
+    """Merge rows into a stored table: per key, the row with the greatest `order` stays."""
+    store = TableStore(batch.sparkSession, root)
+    rows = store.read(table).unionByName(batch) if store.exists(table) else batch
+    values = [c for c in batch.columns if c not in keys and c not in order]
+    store.replace(table, latest_per_key(rows, keys, order, values))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

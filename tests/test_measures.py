@@ -130,3 +130,18 @@ def test_detail_positions_follow_binary_or_unicode_name_order(spark):
     uni = [r.full_name for r in measure_patient_details(tables, patients, "HEDIS-DM-A1C", AS_OF, "UNICODE")
            .orderBy("position").collect()]
     assert uni.index("de Vries") < uni.index("Zed Ax") and uni.index("Émile C") < uni.index("Zed Ax")
+
+
+def test_measure_tables_are_published(spark, sf001, tmp_path):
+    from caremetrics import jobs
+    from caremetrics.sources.store import TableStore
+    for job in (jobs.hedis_diabetes_a1c, jobs.hedis_breast_cancer_screening, jobs.hvbp_psi04):
+        rows = job(spark, sf001, target=str(tmp_path)).count()
+        assert TableStore(spark, str(tmp_path)).read(job.__name__).count() == rows
+
+
+def test_default_lookup_takes_the_patient_with_most_results(spark, sf01):
+    from caremetrics import jobs
+    rows = jobs.patient_lookup(spark, sf01).collect()
+    assert len({r.patient_id for r in rows}) == 1 and len({r.measure_id for r in rows}) == len(rows) >= 1
+    assert jobs.patient_lookup(spark, sf01, "nobody").count() == 0

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import statistics
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from caremetrics.operators.latest import latest_per_key
 from caremetrics.operators.ordering import with_global_position, with_group_position
 from caremetrics.operators.stats import exact_median
+from caremetrics.plans.approximate import approx_distinct_patients_by_facility_month
 from caremetrics.plans.enrollment import enrollment_overlap_conflicts, enrollment_spans_merged
 from caremetrics.plans.identity import patient_identity_clusters
 
@@ -177,3 +178,40 @@ def test_identity_clusters_with_a_hot_cluster(spark):
            for r in patient_identity_clusters(df, hot_rows=50).collect()}
     assert got["id0003"] == ("id0000", 100) and got["id0001"] == ("id0001", 1)
     assert len(got) == 300
+
+
+PEOPLE = ("patient_id string, mrn string, first_name string, last_name string, date_of_birth date, gender string, "
+          "race string, ethnicity string, created_at timestamp_ntz, updated_at timestamp_ntz")
+
+
+def test_a_long_chain_of_records_is_one_cluster(spark):
+    """Records linked in turn by record number and by name, made up here."""
+    born = date(1980, 1, 1)
+    people = [(f"id{i:04d}", f"M{i // 2}", "A", f"N{(i + 1) // 2}", born, None, None, None, None, None)
+              for i in range(500)]
+    rows = patient_identity_clusters(spark.createDataFrame(people, PEOPLE)).collect()
+    assert len(rows) == 500 and {(r.cluster_id, r.cluster_size) for r in rows} == {("id0000", 500)}
+
+
+def test_a_real_end_on_the_last_day_is_kept(spark):
+    first, last = date(2020, 1, 1), date(9999, 12, 31)
+    rows = [("a", "p", "X", None, None, first, last, None, None), ("b", "p", "Y", None, None, first, None, None, None),
+            ("c", "p", "Z", None, None, first, None, None, None)]
+    got = {(r.roster_id_a, r.roster_id_b): r.overlap_end
+           for r in enrollment_overlap_conflicts(spark.createDataFrame(rows, ROSTER_SCHEMA)).collect()}
+    assert got == {("a", "b"): last, ("a", "c"): last, ("b", "c"): None}
+
+
+def test_median_of_a_group_with_one_common_value(spark):
+    values = [5.0] * 3000 + [float(i) for i in range(2500)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    assert exact_median(df, ["g"], "v", "m", accuracy=200).first().m == statistics.median(values)
+
+
+def test_distinct_patients_per_facility_and_month(spark):
+    rows = [("F1", f"p{i % 3000}", datetime(2024, 5, 1 + i % 28)) for i in range(9000)]
+    rows += [("F1", "p1", None), ("F1", "p1", None), (None, None, datetime(2024, 5, 3))]
+    df = spark.createDataFrame(rows, "facility_id string, patient_id string, admission_date timestamp_ntz")
+    got = {(r.month, r.facility_id): (r.patients_estimate, r.encounters)
+           for r in approx_distinct_patients_by_facility_month(df).collect()}
+    assert got == {(date(2024, 5, 1), "F1"): (3000.0, 9000), (None, "F1"): (1.0, 2), (date(2024, 5, 1), None): (0.0, 1)}

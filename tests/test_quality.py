@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from caremetrics import jobs
 from caremetrics.plans import quality
-from caremetrics.sources.schemas import DIAGNOSES, ENCOUNTERS, PATIENTS
+from caremetrics.sources.schemas import DIAGNOSES, ENCOUNTERS, PATIENTS, TABLES
+from caremetrics.sources.tables import read_table
 
 UUID = "123e4567-e89b-42d3-a456-42661417400{}"
 
@@ -26,8 +30,9 @@ def test_checks_pass_then_fail(spark):
     assert bad[("birth_date_range", "date_of_birth")] == 2
     assert bad[("max_length", "last_name")] == 1
     assert bad[("uuid_form", "patient_id")] == 1
-    uk = quality.unique_key(faulty, "patients", "patient_id").first()
-    assert (uk.violation_count, uk.duplicate_keys, uk.success) == (1, 1, False)
+    unique = {r.column_name: r for r in quality.key_checks(
+        {"patients": faulty}, foreign_keys=(), unique=[("patients", "patient_id"), ("patients", "mrn")], orphans=False).collect()}
+    assert all((r.row_count, r.violation_count, r.duplicate_keys, r.success) == (5, 1, 1, False) for r in unique.values())
 
 
 def test_foreign_keys_let_null_pass_but_orphans_report_it(spark):
@@ -39,8 +44,11 @@ def test_foreign_keys_let_null_pass_but_orphans_report_it(spark):
         ("e3", "ghost", None, None, None, None, None, None, None),
         ("e3", "ghost", None, None, None, None, None, None, None),
     ], ENCOUNTERS.schema)
-    fk = quality.foreign_key(enc, patients, "encounters", "patient_id", "patients", "patient_id").first()
-    assert (fk.violation_count, fk.orphan_keys) == (2, 1)
+    found = {r.check_name: r for r in quality.key_checks(
+        {"encounters": enc, "patients": patients}, unique=(),
+        foreign_keys=[("encounters", "patient_id", "patients", "patient_id")]).collect()}
+    assert (found["foreign_key"].violation_count, found["foreign_key"].orphan_keys) == (2, 1)
+    assert found["orphan_parent"].violation_count == 2
     orphans = {r.patient_id: r.encounter_count for r in quality.orphan_encounters(enc, patients).collect()}
     assert orphans == {None: 1, "ghost": 2}
 
@@ -64,3 +72,30 @@ def test_violation_samples_are_smallest_keys(spark, sf01):
         assert [rank for rank, _ in values] == list(range(1, len(values) + 1))
         keys = [k for _, k in values]
         assert keys == sorted(keys, key=lambda k: (k is not None, k or ""))
+
+
+def test_wrongly_typed_columns_are_reported(spark, sf001, tmp_path):
+    """Dates stored as text and payments stored wider than declared, both made up here."""
+    for t in TABLES:
+        df = read_table(spark, sf001, t.name)
+        if t.name == "encounters":
+            df = df.withColumn("admission_date", F.when(F.col("facility_id") == "FAC001", "not a date")
+                               .otherwise(F.col("admission_date").cast("string")))
+        if t.name == "claims":
+            df = df.withColumn("total_paid", F.lit("123456789.00").cast("decimal(12,2)"))
+        df.write.parquet(f"{tmp_path}/{t.name}.parquet")
+    encounters, claims = (read_table(spark, sf001, t).count() for t in ("encounters", "claims"))
+    types = {(r.table_name, r.column_name): r for r in jobs.dq_column_types(spark, str(tmp_path)).collect()}
+    assert types["encounters", "admission_date"].violation_count == encounters
+    assert types["patients", "mrn"].success
+    domains = {(r.table_name, r.column_name, r.check_name): r for r in jobs.dq_column_domains(spark, str(tmp_path)).collect()}
+    assert domains["claims", "total_paid", "decimal_fits"].violation_count == claims
+    suite = {(r.table_name, r.column_name, r.check_name): r.violation_count for r in jobs.dq_suite(spark, str(tmp_path)).collect()}
+    assert suite["encounters", "admission_date", "column_type"] == encounters
+    assert suite["claims", "total_paid", "decimal_fits"] == claims
+
+
+def test_an_empty_table_is_reported(spark):
+    tables = {t.name: spark.createDataFrame([], t.schema) for t in TABLES}
+    rows = quality.dq_non_empty(tables).collect()
+    assert len(rows) == len(TABLES) and all((r.row_count, r.violation_count, r.success) == (0, 1, False) for r in rows)

@@ -60,7 +60,7 @@ def test_admissions_stream_restarts_and_counts_each_encounter_once(spark, sf001)
     got = _two_phase(spark, enc, "encounter_id",
                      lambda files: streaming.streaming_admissions_hourly(spark, files, f"{base}/ck", f"{base}/sink"),
                      base)
-    distinct = enc.where(F.col("admission_date").isNotNull()).dropDuplicates(["encounter_id"])
+    distinct = enc.dropDuplicates(["encounter_id"])
     expected = distinct.groupBy(F.date_trunc("hour", "admission_date").cast("timestamp_ntz").alias("window_start"),
                                 "facility_id").agg(F.count(F.lit(1)).alias("admissions"))
     rows = {(r.window_start, r.facility_id): r for r in got.collect()}
