@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text whose words one task holds at a time.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 # Words that a task gathers before it sends them on.
-GATHERED_WORDS = 200_000
+GATHERED_WORDS = 500_000
 # Chunks that get a word's ids from one row, a bound on that row's size.
 CHUNKS_TOGETHER = 100_000
 
