@@ -13,7 +13,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,9 +51,11 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, size: int = SI
     A text shorter than one shingle is one shingle; NULL, empty and blank texts have an
     empty fingerprint.
     """
-    @F.pandas_udf("array<long>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([smallest_hashes(t, shingle_words, size) for t in texts], dtype=object)
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        found = [smallest_hashes(t.as_py(), shingle_words, size) for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *found])))
     return hashes(text.cast("binary"))
 
 
