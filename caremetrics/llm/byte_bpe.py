@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text whose words one task holds at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 # Words that a task gathers before it sends them on.
 GATHERED_WORDS = 500_000
 # Chunks that get a word's ids from one row, a bound on that row's size.
@@ -113,8 +113,8 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     """The bytes of an array of token ids, looked up in the table of token bytes."""
     tokens = spark.sparkContext.broadcast({i: token for token, i in read_ranks(ranks_path).items()})
 
-    @F.pandas_udf("binary")
-    def text_bytes(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def text_bytes(ids: pa.Array) -> pa.Array:
         token_bytes = tokens.value.__getitem__
-        return pd.Series([b"".join(map(token_bytes, i.tolist())) for i in ids], dtype=object)
+        return pa.array((b"".join(map(token_bytes, i.values.to_pylist())) for i in ids), pa.binary())
     return text_bytes(ids)
