@@ -17,9 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # Target shuffle partitions of about 256 MB after coalescing, and file splits of the
-    # same size, so tasks stay well inside executor memory at any table size.
+    # same size, so tasks stay well inside executor memory.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Spark only merges shuffle partitions, so it starts from many of them.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "10000",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
