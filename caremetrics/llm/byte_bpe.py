@@ -1,10 +1,12 @@
 """Byte-level BPE encoding and decoding that encodes every distinct word once.
 
 A split pattern cuts texts into words, and each word has the same ids wherever it stands.
-Documents are dealt into chunks; every chunk sends its distinct words through one global
-shuffle, where each word is encoded once (for 100,000 chunks), and gets their ids back.  Texts are
-then put together by position from the ids of their chunk's words.  The word shuffle carries
-a word once per chunk, not once per occurrence, so frequent words make no hot key.
+Every task gathers the texts it reads into chunks.  A chunk numbers its distinct words and
+keeps its texts as word numbers by position, which compress better than the texts.  The
+distinct words of all chunks meet in one global shuffle, where each is encoded once (for
+1,024 partitions of texts), and their ids go back to the chunks, which put the texts
+together by position.  A frequent word is sent once per chunk, not once per occurrence, so it
+makes no hot key.
 """
 
 from __future__ import annotations
@@ -12,21 +14,25 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bytes of text whose words one task holds at a time.
+# Bytes of text in one chunk, a bound on what a task holds at a time.
 CHUNK_BYTES = 32 << 20
-# Words that a task gathers before it sends them on.
-GATHERED_WORDS = 500_000
-# Chunks that get a word's ids from one row, a bound on that row's size.
-CHUNKS_TOGETHER = 100_000
+# A chunk's number is its partition's, shifted, plus its place there.
+PARTITION_SHIFT = 32
+# Copies of a word from 2 ** 10 partitions go to the same task.
+PARTITIONS_TOGETHER = 10
+# Stands between words; no UTF-8 text has this byte.
+BETWEEN_WORDS = b"\xff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,53 +41,85 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _distinct_words(pattern: str):
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their high bytes apart from the low ones."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
+def _numbered_chunks(pattern: str, chunk_bytes: int):
+    """One row per chunk: its ids, the number of words of each text, word numbers and words."""
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern).findall
-        seen: dict[int, set[str]] = defaultdict(set)
-
-        def gathered() -> Iterator[pa.RecordBatch]:
-            for chunk, found in seen.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * len(found), pa.int64()), pa.array(list(found), pa.string())], names=["chunk", "word"])
-            seen.clear()
-        n_seen = 0
+        chunk = TaskContext.get().partitionId() << PARTITION_SHIFT
+        ids, texts, size = [], [], 0
+        number: dict[str, int] = defaultdict(count().__next__)
+
+        def gathered(id_type: pa.DataType) -> pa.RecordBatch:
+            columns = {
+                "chunk": pa.array([chunk]),
+                "ids": pa.array([ids], pa.list_(id_type)),
+                "n_words": pa.array([list(map(len, texts))], pa.list_(pa.int32())),
+                "numbers": pa.array([_pack(np.concatenate(texts))]),
+                "words": pa.array([zstandard.compress(BETWEEN_WORDS.join(map(str.encode, number)))]),
+            }
+            return pa.RecordBatch.from_pydict(columns)
         for batch in batches:
-            for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"]):
-                known = len(seen[chunk])
-                seen[chunk].update(find(text.as_py()))
-                n_seen += len(seen[chunk]) - known
-                if n_seen > GATHERED_WORDS:
-                    yield from gathered()
-                    n_seen = 0
-        yield from gathered()
-    return words
+            for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
+                ids.append(id_)
+                texts.append(np.fromiter(map(number.__getitem__, find(text.as_py())), dtype=np.int32))
+                size += text.as_buffer().size
+                if size >= chunk_bytes:
+                    yield gathered(batch["id"].type)
+                    chunk, ids, texts, size = chunk + 1, [], [], 0
+                    number = defaultdict(count().__next__)
+            if ids:
+                id_type = batch["id"].type
+        if ids:
+            yield gathered(id_type)
+    return chunks
+
+
+def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(chunk, number, word) for the distinct words of every chunk."""
+    for batch in batches:
+        for chunk, packed in zip(batch["chunk"].to_pylist(), batch["words"]):
+            words = zstandard.decompress(packed.as_py()).split(BETWEEN_WORDS)
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.repeat(chunk, len(words)), "number": pa.array(np.arange(len(words), dtype=np.int32)),
+                "word": pa.array(words, pa.binary()).cast(pa.string())})
 
 
 def _word_ids(pattern: str, ranks):
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """(chunk, number, ids) for words in order, so that equal words stand together."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
-        for words in batches:
-            yield pd.Series(list(map(bpe.encode_ordinary, words)), dtype=object)
-    # The type hints tell Spark that this function takes batches one after another.
-    return F.pandas_udf(encode, "array<int>")
-
-
-def _reassemble(pattern: str):
-    def texts_to_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
-        number = {word: i for i, word in enumerate(words["word"].to_pylist())}
-        # The ids of word i are ids[starts[i]:starts[i] + lengths[i]].
-        lists = words["ids"].combine_chunks()
-        ids, starts, lengths = lists.values.to_numpy(), lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
-        find, encoded = regex.compile(pattern).findall, [np.empty(0, np.int32)]
-        for text in texts["text"]:
-            found = np.fromiter(map(number.__getitem__, find(text.as_py())), dtype=np.int64)
-            length = lengths[found]
-            first = np.repeat(starts[found] - np.cumsum(length) + length, length)
-            encoded.append(ids[first + np.arange(len(first))])
-        ends = np.cumsum(list(map(len, encoded)), dtype=np.int32)
-        return pa.table({"id": texts["id"], "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))})
-    return texts_to_ids
+        for batch in batches:
+            words = batch["word"].dictionary_encode()
+            ids = pa.array(map(bpe.encode_ordinary, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["number"], ids.take(words.indices)],
+                                             names=["chunk", "number", "ids"])
+    return encode
+
+
+def _reassemble(chunk: pa.Table, words: pa.Table) -> pa.Table:
+    """The token ids of a chunk's texts, from its word numbers and the ids of its words."""
+    by_number = pa.array(np.argsort(words["number"].to_numpy()))
+    # The ids of word i are ids[starts[i]:starts[i] + lengths[i]].
+    lists = words["ids"].combine_chunks().take(by_number)
+    ids, starts, lengths = lists.values.to_numpy(), lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
+    text_ends = np.cumsum(chunk["n_words"][0].values.to_numpy())
+    encoded = []
+    for found in np.split(_unpack(chunk["numbers"][0].as_py()), text_ends[:-1]):
+        length = lengths[found]
+        first = np.repeat(starts[found] - np.cumsum(length) + length, length)
+        encoded.append(ids[first + np.arange(len(first))])
+    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+    return pa.table({"id": chunk["ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))})
 
 
 def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
@@ -91,22 +129,24 @@ def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
     No special tokens are known, so their strings in a text are ordinary text.  NULL and
     empty texts have no ids.  NULL and repeated ids are allowed; other columns of `df` are
     not read.
+
+    A chunk that is lost with its executor is made again, so `df` must give its rows in the
+    same order each time, as tables read from files do; write the result of a shuffle first.
     """
     spark: SparkSession = df.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = size // chunk_bytes + 1
-    # Both passes over the texts read this one shuffle.
-    dealt = (df.select(F.col(id_col).alias("id"), text.alias("text"))
-             .withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).repartition("chunk"))
-    distinct = (dealt.mapInArrow(_distinct_words(pattern), "chunk long, word string")
-                .groupBy("word", F.floor(F.col("chunk") / CHUNKS_TOGETHER)).agg(F.collect_set("chunk").alias("chunks")))
-    words = (distinct.withColumn("ids", _word_ids(pattern, ranks)("word"))
-             .select(F.explode("chunks").alias("chunk"), "word", "ids"))
-    id_type = dealt.schema["id"].dataType.simpleString()
-    return (dealt.groupBy("chunk").cogroup(words.groupBy("chunk"))
-            .applyInArrow(_reassemble(pattern), f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
+    texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    # Both the word shuffle and the reassembly read this one shuffle.
+    chunks = texts.mapInArrow(
+        _numbered_chunks(pattern, chunk_bytes),
+        f"chunk long, ids array<{id_type}>, n_words array<int>, numbers binary, words binary").repartition("chunk")
+    words = (chunks.mapInArrow(_chunk_words, "chunk long, number int, word string")
+             .repartition("word", F.shiftright("chunk", PARTITION_SHIFT + PARTITIONS_TOGETHER))
+             .sortWithinPartitions("word")
+             .mapInArrow(_word_ids(pattern, ranks), "chunk long, number int, ids array<int>"))
+    return (chunks.groupBy("chunk").cogroup(words.groupBy("chunk"))
+            .applyInArrow(_reassemble, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
 
 
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
