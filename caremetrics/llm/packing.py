@@ -37,6 +37,9 @@ FULL = 0.97
 CLASS_STEP = 1.05
 # Words whose ids a task remembers.
 CACHED_WORDS = 500_000
+# UTF-8 of combining marks (U+0300 to U+033F, and U+0344) some of which form one character
+# with a small letter but not with its capital.  Texts that have them keep their case.
+CASE_MARKS = (b"\xcc", b"\xcd\x84")
 # Bytes of ids that a task gathers before it passes them on.
 GATHERED_BYTES = 4 << 20
 
@@ -71,7 +74,7 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
 
 
 class WordEncoder:
-    """Ids of a text by a tokenizer that drops white space and never joins words over it.
+    """Ids of a text by a tokenizer that ignores case and white space and never joins words over it.
 
     Such a tokenizer gives each word the same ids in every text, so ids are remembered, as
     little-endian 32-bit numbers, while there is room; frequent words come early.
@@ -82,6 +85,8 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
+        if not any(mark in text for mark in CASE_MARKS):
+            text = text.lower()
         words = text.split()
         new = list(set(words).difference(self.known))
         self._learn(new)

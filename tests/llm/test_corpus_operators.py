@@ -179,6 +179,6 @@ def test_ids_do_not_depend_on_remembered_words(monkeypatch, remembered):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
     for text in ("one two three", "one four", "one two three four five", "six one", "",
-                 "\x1c x\u0085y", "á b ́c", "İstanbul ΣΑΣ ẞ", "don't 's a1b2", "\U0001f600\U0001f468 ok", "\ufeff a", "\x00 \x01"):
+                 "\x1c x\u0085y", "á b ́c", "İstanbul ΣΑΣ ẞ", "ONE One h\u0331 H\u0331 J\u0344 T\u0308", "don't 's a1b2", "\U0001f600\U0001f468 ok", "\ufeff a", "\x00 \x01"):
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text.encode()) == np.array(ids, dtype="<u4").tobytes()
