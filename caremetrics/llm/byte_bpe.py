@@ -94,32 +94,41 @@ def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "word": pa.array(words, pa.binary()).cast(pa.string())})
 
 
-def _word_ids(pattern: str, ranks):
-    """(chunk, number, ids) for words in order, so that equal words stand together."""
+def _word_ids(pattern: str, ranks, id_dtype: np.dtype):
+    """(chunk, number, ids as bytes) for words in order, so that equal words stand together."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
         for batch in batches:
             words = batch["word"].dictionary_encode()
-            ids = pa.array(map(bpe.encode_ordinary, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+            lists = pa.array(map(bpe.encode_ordinary, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+            ends = lists.offsets.to_numpy() * np.int32(id_dtype.itemsize)
+            packed = lists.values.to_numpy().astype(id_dtype)
+            ids = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
             yield pa.RecordBatch.from_arrays([batch["chunk"], batch["number"], ids.take(words.indices)],
                                              names=["chunk", "number", "ids"])
     return encode
 
 
-def _reassemble(chunk: pa.Table, words: pa.Table) -> pa.Table:
+def _reassemble(id_dtype: np.dtype):
     """The token ids of a chunk's texts, from its word numbers and the ids of its words."""
-    by_number = pa.array(np.argsort(words["number"].to_numpy()))
-    # The ids of word i are ids[starts[i]:starts[i] + lengths[i]].
-    lists = words["ids"].combine_chunks().take(by_number)
-    ids, starts, lengths = lists.values.to_numpy(), lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
-    text_ends = np.cumsum(chunk["n_words"][0].values.to_numpy())
-    encoded = []
-    for found in np.split(_unpack(chunk["numbers"][0].as_py()), text_ends[:-1]):
-        length = lengths[found]
-        first = np.repeat(starts[found] - np.cumsum(length) + length, length)
-        encoded.append(ids[first + np.arange(len(first))])
-    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-    return pa.table({"id": chunk["ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))})
+    def texts_to_ids(chunk: pa.Table, words: pa.Table) -> pa.Table:
+        by_number = pa.array(np.argsort(words["number"].to_numpy()))
+        word_ids = words["ids"].combine_chunks().take(by_number)
+        _, ends, packed = word_ids.buffers()
+        # The ids of word i are ids[ends[i]:ends[i + 1]].
+        ids = np.frombuffer(packed or b"", id_dtype).astype(np.int32)
+        ends = np.frombuffer(ends, np.int32)[:len(word_ids) + 1] // id_dtype.itemsize
+        starts, lengths = ends[:-1], np.diff(ends)
+        text_ends = np.cumsum(chunk["n_words"][0].values.to_numpy())
+        encoded = []
+        for found in np.split(_unpack(chunk["numbers"][0].as_py()), text_ends[:-1]):
+            length = lengths[found]
+            first = np.repeat(starts[found] - np.cumsum(length) + length, length)
+            encoded.append(ids[first + np.arange(len(first))])
+        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+        return pa.table({"id": chunk["ids"][0].values,
+                         "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(encoded)))})
+    return texts_to_ids
 
 
 def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
@@ -135,6 +144,8 @@ def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
     """
     spark: SparkSession = df.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    # The ids of words are most of what is sent, so they take no more bytes than the largest needs.
+    id_dtype = np.min_scalar_type(max(ranks.value.values()))
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     # Both the word shuffle and the reassembly read this one shuffle.
@@ -144,9 +155,9 @@ def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
     words = (chunks.mapInArrow(_chunk_words, "chunk long, number int, word string")
              .repartition("word", F.shiftright("chunk", PARTITION_SHIFT + PARTITIONS_TOGETHER))
              .sortWithinPartitions("word")
-             .mapInArrow(_word_ids(pattern, ranks), "chunk long, number int, ids array<int>"))
+             .mapInArrow(_word_ids(pattern, ranks, id_dtype), "chunk long, number int, ids binary"))
     return (chunks.groupBy("chunk").cogroup(words.groupBy("chunk"))
-            .applyInArrow(_reassemble, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
+            .applyInArrow(_reassemble(id_dtype), f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
 
 
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
