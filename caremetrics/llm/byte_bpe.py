@@ -4,16 +4,22 @@ A split pattern cuts texts into words, and each word has the same ids wherever i
 Every task gathers the texts it reads into chunks.  A chunk numbers its distinct words and
 keeps its texts as word numbers by position, which compress better than the texts.  The
 distinct words of all chunks meet in one global shuffle, where each is encoded once (for
-1,024 partitions of texts), and their ids go back to the chunks, which put the texts
+256 partitions of texts), and their ids go back to the chunks, which put the texts
 together by position.  A frequent word is sent once per chunk, not once per occurrence, so it
 makes no hot key.
+
+Words travel in buckets by hash, one row per chunk and bucket.  They keep the chunk's order
+there, so neither the words nor their ids need numbers of their own.
 """
 
 from __future__ import annotations
 
 import base64
+import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -21,7 +27,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +35,10 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 32 << 20
 # A chunk's number is its partition's, shifted, plus its place there.
 PARTITION_SHIFT = 32
-# Copies of a word from 2 ** 10 partitions go to the same task.
-PARTITIONS_TOGETHER = 10
+# Copies of a word from 2 ** 8 partitions are encoded together.
+PARTITIONS_TOGETHER = 8
+# Parts that the words of those partitions are dealt into; a task holds one at a time.
+BUCKETS = 1024
 # Stands between words; no UTF-8 text has this byte.
 BETWEEN_WORDS = b"\xff"
 
@@ -84,41 +92,60 @@ def _numbered_chunks(pattern: str, chunk_bytes: int):
     return chunks
 
 
-def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(chunk, number, word) for the distinct words of every chunk."""
-    for batch in batches:
-        for chunk, packed in zip(batch["chunk"].to_pylist(), batch["words"]):
-            words = zstandard.decompress(packed.as_py()).split(BETWEEN_WORDS)
-            yield pa.RecordBatch.from_pydict({
-                "chunk": pa.repeat(chunk, len(words)), "number": pa.array(np.arange(len(words), dtype=np.int32)),
-                "word": pa.array(words, pa.binary()).cast(pa.string())})
+def _bucketed_words(packed: bytes) -> dict[int, list[tuple[int, bytes]]]:
+    """Number and text of a chunk's distinct words, by bucket."""
+    buckets = defaultdict(list)
+    for numbered in enumerate(zstandard.decompress(packed).split(BETWEEN_WORDS)):
+        buckets[zlib.crc32(numbered[1]) % BUCKETS].append(numbered)
+    return buckets
 
 
-def _word_ids(pattern: str, ranks, id_dtype: np.dtype):
-    """(chunk, number, ids as bytes) for words in order, so that equal words stand together."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
-        for batch in batches:
-            words = batch["word"].dictionary_encode()
-            lists = pa.array(map(bpe.encode_ordinary, words.dictionary.to_pylist()), pa.list_(pa.int32()))
-            ends = lists.offsets.to_numpy() * np.int32(id_dtype.itemsize)
-            packed = lists.values.to_numpy().astype(id_dtype)
-            ids = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
-            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["number"], ids.take(words.indices)],
-                                             names=["chunk", "number", "ids"])
+def _word_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(chunk, bucket, words) for every bucket that has words of a chunk."""
+    for batch in batches:
+        for chunk, packed in zip(batch["chunk"].to_pylist(), batch["words"]):
+            buckets = _bucketed_words(packed.as_py())
+            words = [BETWEEN_WORDS.join(word for _, word in numbered) for numbered in buckets.values()]
+            yield pa.RecordBatch.from_pydict({"chunk": pa.repeat(chunk, len(words)), "bucket": pa.array(buckets, pa.int32()),
+                                              "words": pa.array(words, pa.binary())})
+
+
+@lru_cache(maxsize=1)
+def _encoding(pattern: str, ranks: Broadcast) -> tiktoken.Encoding:
+    """The encoding that the groups of words in one Python worker share."""
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+
+
+def _word_ids(pattern: str, ranks: Broadcast, id_dtype: np.dtype):
+    """(chunk, bucket, lengths, ids) for the words of one bucket, each distinct word encoded once."""
+    def encode(bucket: pa.Table) -> pa.Table:
+        encode_word = _encoding(pattern, ranks).encode_ordinary
+        known: dict[bytes, bytes] = {}
+        lengths, ids = [], []
+        for part in bucket["words"]:
+            words = part.as_py().split(BETWEEN_WORDS)
+            for word in words:
+                if word not in known:
+                    known[word] = array(id_dtype.char, encode_word(word.decode())).tobytes()
+            found = list(map(known.__getitem__, words))
+            lengths.append((np.fromiter(map(len, found), np.int32, len(found)) // id_dtype.itemsize).tobytes())
+            ids.append(b"".join(found))
+        return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"],
+                         "lengths": pa.array(lengths, pa.binary()), "ids": pa.array(ids, pa.binary())})
     return encode
 
 
 def _reassemble(id_dtype: np.dtype):
     """The token ids of a chunk's texts, from its word numbers and the ids of its words."""
-    def texts_to_ids(chunk: pa.Table, words: pa.Table) -> pa.Table:
-        by_number = pa.array(np.argsort(words["number"].to_numpy()))
-        word_ids = words["ids"].combine_chunks().take(by_number)
-        _, ends, packed = word_ids.buffers()
-        # The ids of word i are ids[ends[i]:ends[i + 1]].
-        ids = np.frombuffer(packed or b"", id_dtype).astype(np.int32)
-        ends = np.frombuffer(ends, np.int32)[:len(word_ids) + 1] // id_dtype.itemsize
-        starts, lengths = ends[:-1], np.diff(ends)
+    def texts_to_ids(chunk: pa.Table, buckets: pa.Table) -> pa.Table:
+        buckets = buckets.sort_by("bucket")
+        ids = np.frombuffer(b"".join(buckets["ids"].to_pylist()), id_dtype).astype(np.int32)
+        in_buckets = np.frombuffer(b"".join(buckets["lengths"].to_pylist()), np.int32)
+        numbered = _bucketed_words(chunk["words"][0].as_py())
+        order = [number for bucket in sorted(numbered) for number, _ in numbered[bucket]]
+        # The ids of word i are ids[starts[i]:starts[i] + lengths[i]].
+        starts, lengths = np.empty((2, len(order)), dtype=np.int64)
+        starts[order], lengths[order] = np.cumsum(in_buckets) - in_buckets, in_buckets
         text_ends = np.cumsum(chunk["n_words"][0].values.to_numpy())
         encoded = []
         for found in np.split(_unpack(chunk["numbers"][0].as_py()), text_ends[:-1]):
@@ -152,10 +179,9 @@ def encode(df: DataFrame, ranks_path: str, pattern: str, id_col: str = "doc_id",
     chunks = texts.mapInArrow(
         _numbered_chunks(pattern, chunk_bytes),
         f"chunk long, ids array<{id_type}>, n_words array<int>, numbers binary, words binary").repartition("chunk")
-    words = (chunks.mapInArrow(_chunk_words, "chunk long, number int, word string")
-             .repartition("word", F.shiftright("chunk", PARTITION_SHIFT + PARTITIONS_TOGETHER))
-             .sortWithinPartitions("word")
-             .mapInArrow(_word_ids(pattern, ranks, id_dtype), "chunk long, number int, ids binary"))
+    words = (chunks.mapInArrow(_word_buckets, "chunk long, bucket int, words binary")
+             .groupBy("bucket", F.shiftright("chunk", PARTITION_SHIFT + PARTITIONS_TOGETHER))
+             .applyInArrow(_word_ids(pattern, ranks, id_dtype), "chunk long, bucket int, lengths binary, ids binary"))
     return (chunks.groupBy("chunk").cogroup(words.groupBy("chunk"))
             .applyInArrow(_reassemble(id_dtype), f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
 
