@@ -1,10 +1,10 @@
 """Removal of passages that repeat across a corpus.
 
-Every three consecutive lines of a document form a window.  Windows that occur more than
-once anywhere are found by hash; the first occurrence, in order of document id and
-position, stays, and the lines under all later ones are removed.  Overlapping windows merge,
-so a long repeated passage goes as a whole.  Every removed line still stands at an earlier
-place of the corpus.
+Every three consecutive lines of a document form a window; a shorter document is one window.
+Windows that occur more than once anywhere are found by hash; the first occurrence, in order
+of document id and position, stays, and the lines under all later ones are removed.
+Overlapping windows merge, so a long repeated passage goes as a whole.  Every removed line
+still stands at an earlier place of the corpus.
 
 Windows are compared by 128 bits of hash, without the text.  Only the windows that repeat
 are joined back, after their first occurrences have been written to the checkpoint folder,
@@ -30,9 +30,8 @@ def _windows(lines: Column) -> Column:
         return F.struct(i.alias("position"), F.xxhash64(text).alias("h1"),
                         F.xxhash64(F.lit("second"), text).alias("h2"),
                         (F.trim(F.translate(text, "\t\r\n", "   ")) == "").alias("blank"))
-    last = F.size(lines) - WINDOW_LINES
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return F.filter(F.transform(starts, window), lambda w: ~w["blank"])
+    last = F.greatest(F.size(lines) - WINDOW_LINES, F.lit(0))
+    return F.filter(F.transform(F.sequence(F.lit(0), last), window), lambda w: ~w["blank"])
 
 
 def repeated_windows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -50,10 +49,11 @@ def repeated_windows(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`df` with repeated lines taken out of the text, and `removed_lines` (long) added.
 
-    Texts of fewer than three lines, empty and NULL texts have no window and stay as they
-    are.  A text whose lines all repeat becomes empty.  Rows without an id come before all
-    others; rows that repeat an id and its text count as one document and are cut alike.
-    A column of `df` named `removed_lines` is replaced; all others are kept.
+    Texts of one or two lines go only when an earlier text is the same; blank, empty and NULL
+    texts have no window and stay as they are.  A text whose lines all repeat becomes empty.
+    Rows without an id come before all others; rows that repeat an id and its text count as
+    one document and are cut alike.  A column of `df` named `removed_lines` is replaced; all
+    others are kept.
     """
     covered = (repeated_windows(df, id_col, text_col).groupBy("id", "text_hash")
                .agg(F.collect_set("position").alias("starts")))
@@ -69,6 +69,8 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
 
     original, repeats = F.col("row")[text_col], F.col("starts").isNotNull()
     text = F.when(repeats, let(F.split(original, "\n"), without_removed)).otherwise(original)
+    # The window of a short text reaches past its end.
+    n_removed = F.least(F.size(removed), F.size(F.split(original, "\n")))
     return joined.select(
         *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in df.columns if c != "removed_lines"),
-        F.when(repeats, F.size(removed)).otherwise(0).cast("long").alias("removed_lines"))
+        F.when(repeats, n_removed).otherwise(0).cast("long").alias("removed_lines"))

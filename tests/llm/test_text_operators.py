@@ -47,7 +47,7 @@ def without_repeats(texts: dict[int, str]) -> dict[int, str]:
     seen, result = set(), {}
     for i in sorted(texts):
         lines, gone = texts[i].split("\n"), set()
-        for at in range(len(lines) - 2):
+        for at in range(max(len(lines) - 2, 1)):
             window = tuple(lines[at:at + 3])
             if "".join(window).strip():
                 gone |= {at, at + 1, at + 2} if window in seen else set()
@@ -65,10 +65,19 @@ def test_lines_of_repeated_windows_go(spark, docs):
     assert {r.doc_id: r.removed_lines for r in rows}[201] == 3
 
 
+def test_copies_of_short_texts_go(spark):
+    texts = ["one line", "one line", "two\nlines", "two\nlines", "lines", "two\nlines\nand more", " \n", " \n", None, None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert rows == {i: (t, 0) for i, t in enumerate(texts)} | {1: ("", 1), 3: ("", 2)}
+
+
 def test_removed_lines_odd_rows(odd_docs, no_docs):
     result = line_dedup.remove_repeated_lines(odd_docs.withColumn("removed_lines", F.lit("old")))
     assert result.columns == [*odd_docs.columns, "removed_lines"]
-    before = odd_docs.where("doc_id != 6 OR doc_id IS NULL")
+    # Text 8 is a copy of text 7.
+    copy = F.col("doc_id").eqNullSafe(8)
+    before = odd_docs.withColumn("text", F.when(copy, "").otherwise(F.col("text"))).where("doc_id != 6 OR doc_id IS NULL")
     assert result.drop("removed_lines").where("doc_id != 6 OR doc_id IS NULL").exceptAll(before).count() == 0
     assert result.count() == odd_docs.count()
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
