@@ -2,8 +2,16 @@
 
 Sources: the licences as published by their authors.  Copyright lines, punctuation and
 letter case do not matter here, because texts are compared in canonical form.
+
+Long licences are files in `license_files`, named by licence id; what follows an underscore
+tells apart the wordings in which a licence was published.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _AS_IS = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
@@ -135,6 +143,39 @@ NOTICES = [
     "License: {name}", "License: {id}", "SPDX-License-Identifier: {id}",
 ]
 
+# Addresses of the Free Software Foundation over time, which its licences and headers contain.
+FSF_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139",
+]
+FSF_ADDRESS = re.compile(r"51\s+Franklin\s+Street,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301")
+
+# The header that the GNU licences ask for in each source file.
+GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of
+the {name} as published by the Free Software Foundation; either version {version} of the License,
+or (at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
+for more details.
+
+You should have received a copy of the {name} along with this {work}; if not, {where}."""
+GNU_LICENSES = [
+    ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+
+# Licences without a file that share most paragraphs with one that has a file: (licence, that
+# file's licence, name in the file, own name).  With the names exchanged, shared paragraphs
+# count for neither licence, and those with the name for the right one.
+RELATIVES = [
+    ("AGPL-3.0", "GPL-3.0", r"GNU\s+General\s+Public\s+License", "GNU Affero General Public License"),
+    *((f"CC-{terms}-4.0", "CC-BY-SA-4.0", r"Attribution-ShareAlike", name) for terms, name in (
+        ("BY", "Attribution"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))),
+]
+
 # Spellings that count as equal, each with the one it is turned into.
 SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -147,7 +188,26 @@ SPELLINGS = [
 ]
 
 
+def license_files() -> list[tuple[str, str]]:
+    """(licence id, text) of every file, with and without the appendix on how to apply it."""
+    folder = files("caremetrics.llm") / "license_files"
+    texts = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text(encoding="utf-8")) for f in folder.iterdir()]
+    end = "END OF TERMS AND CONDITIONS"
+    return sorted(texts + [(i, t.partition(end)[0] + end) for i, t in texts if end in t])
+
+
+def gnu_headers() -> list[tuple[str, str]]:
+    """(licence id, text) of the file headers, which name an address or a web page."""
+    places = ["see <https://www.gnu.org/licenses/>",
+              f"write to the Free Software Foundation, Inc., {FSF_ADDRESSES[0]} USA"]
+    return [(i, GNU_HEADER.format(work=work, name=name, version=version, where=where))
+            for i, name, version in GNU_LICENSES for work in ("program", "library") for where in places]
+
+
 def known_licenses() -> list[tuple[str, str]]:
-    """(licence id, text) of every full text and notice."""
+    """(licence id, text) of every full text, file header and notice."""
     notices = {(i, n.format(id=i, name=name)) for i, name in NAMES for n in NOTICES}
-    return FULL_TEXTS + sorted(notices)
+    long_texts = license_files()
+    relatives = [(i, re.sub(old, new, text)) for i, like, old, new in RELATIVES for j, text in long_texts if j == like]
+    dated = {(i, FSF_ADDRESS.sub(a, text)) for i, text in long_texts + gnu_headers() for a in FSF_ADDRESSES}
+    return FULL_TEXTS + relatives + sorted(dated | notices)

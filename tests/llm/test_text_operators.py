@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremetrics.llm import chat, fingerprints, jobs, licenses, line_dedup, quality
-from caremetrics.llm.license_texts import FULL_TEXTS
+from caremetrics.llm.license_texts import FULL_TEXTS, gnu_headers, license_files
 
 # --- licences --------------------------------------------------------------------------------
 
@@ -34,6 +34,24 @@ def test_wrapped_and_respelled_licences_are_found(spark):
         (5, "CC-BY-NC-4.0", True), (6, "GPL-3.0", True), (7, "MIT", False)}
 
 
+def test_long_licences_are_told_apart(spark):
+    files, headers = license_files(), gnu_headers()
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0", "MPL-2.0", "CC0-1.0"} <= {i for i, _ in files}
+    texts = files + headers
+    rows = found(spark.createDataFrame([(n, t) for n, (_, t) in enumerate(texts)], "doc_id long, text string"))
+    assert rows == {(n, i, True) for n, (i, _) in enumerate(texts)}
+
+
+def test_headers_and_shared_paragraphs(spark):
+    gpl = dict(license_files())["GPL-3.0"]
+    header = dict(gnu_headers())["GPL-2.0"]
+    shared = next(p for p in gpl.split("\n\n") if "Basic Permissions" not in p and "All rights granted under this License" in p)
+    texts = ["/* made_up.c\n *\n * " + header.replace("\n", "\n * ") + "\n */\n\nint x;", shared,
+             header.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "675 Mass Ave, Cambridge, MA 02139")]
+    assert found(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == {
+        (0, "GPL-2.0", False), (2, "GPL-2.0", True)}
+
+
 def test_own_licences_and_odd_rows(odd_docs, no_docs):
     assert found(odd_docs) == set() == found(no_docs)
     rows = licenses.find_licenses(odd_docs, [("W", "Two -- WORDS!")]).collect()
