@@ -82,11 +82,15 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = _tokenizer(tokenizer_json)
+        # Unlike other words, these are found only in their own case.
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         if not any(mark in text for mark in CASE_MARKS):
-            text = text.lower()
+            lower = text.lower()
+            if all(lower.count(token) == text.count(token) for token in self.added):
+                text = lower
         words = text.split()
         new = list(set(words).difference(self.known))
         self._learn(new)

@@ -173,6 +173,15 @@ def test_words_have_the_same_ids_alone(text):
     assert [i for w in words for i in BPE[0].encode_ordinary(w)] == BPE[0].encode_ordinary(text)
 
 
+def test_control_strings_count_only_in_their_own_case():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    # Made-up texts that imitate control strings.
+    for text in ("One <|ENDOFTEXT|> Two", "A<|StartOfText|>b", "<|endoftext|> X <|EndOfText|>", "<|endoftext|> Y", "One Two"):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()) == np.array(ids, dtype="<u4").tobytes()
+
+
 @pytest.mark.parametrize("remembered", [0, 3, 100])
 def test_ids_do_not_depend_on_remembered_words(monkeypatch, remembered):
     monkeypatch.setattr(packing, "CACHED_WORDS", remembered)
