@@ -12,6 +12,9 @@ Each module holds one operator that takes a DataFrame and returns a DataFrame:
 - `packing`: token sequences of one length with little padding
 - `url_filter`: allow and block rules for page addresses
 - `byte_bpe`: byte-level BPE encoding and decoding
+- `periodic_runs`: stretches of words that repeat with a period
+- `mixing`: documents repeated or thinned out so that sources reach target weights
+- `spelling`: rare spellings and the usual form one edit away
 
 `jobs` runs them over a folder of tables.
 """

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremetrics.llm import (
-    byte_bpe, chat, fingerprints, licenses, line_dedup, packing, quality, sharding, simhash, url_filter,
+    byte_bpe, chat, fingerprints, licenses, line_dedup, mixing, packing, periodic_runs, quality,
+    sharding, simhash, spelling, url_filter,
 )
 from caremetrics.llm.url_filter import ALLOW, BLOCK, UrlRule
+from caremetrics.operators.ordering import with_global_position
 
 SHINGLE_WORDS, MAX_BITS = 3, 3
 SHARDS = 16
@@ -124,3 +126,30 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size and the words of it that a mix takes in which sources weigh 1, 2, 3 and so on in turn."""
+    docs = _documents(spark, data_dir)
+    named = with_global_position(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weights = named.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
+    sizes = mixing.document_sizes(docs)
+    taken = mixing.copies_taken(sizes, mixing.source_rates(sizes, weights))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The longest stretch of every text that repeats with a period, and digests of all of them and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"])))
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length = -F.col("longest.shorter")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"),
+        F.col("longest.period").alias("period"), F.expr("-longest.shorter * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the texts with the words one edit away and the usual form it stands for."""
+    return spelling.spelling_variants(docs).select("word", "form", "root", "n", "n_near", "form_n")
