@@ -32,7 +32,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text in one chunk, a bound on what a task holds at a time.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
+# Words of a chunk whose ids are put in place at once.
+WORDS_TOGETHER = 1 << 18
 # A chunk's number is its partition's, shifted, plus its place there.
 PARTITION_SHIFT = 32
 # Copies of a word from 2 ** 8 partitions are encoded together.
@@ -92,22 +94,22 @@ def _numbered_chunks(pattern: str, chunk_bytes: int):
     return chunks
 
 
-def _bucketed_words(packed: bytes) -> dict[int, list[tuple[int, bytes]]]:
-    """Number and text of a chunk's distinct words, by bucket."""
-    buckets = defaultdict(list)
-    for numbered in enumerate(zstandard.decompress(packed).split(BETWEEN_WORDS)):
-        buckets[zlib.crc32(numbered[1]) % BUCKETS].append(numbered)
-    return buckets
+def _by_bucket(packed: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """A chunk's distinct words, their buckets, and their numbers by bucket and then in order."""
+    words = zstandard.decompress(packed).split(BETWEEN_WORDS)
+    buckets = np.fromiter((zlib.crc32(word) % BUCKETS for word in words), np.int16, len(words))
+    return words, buckets, np.argsort(buckets, kind="stable")
 
 
 def _word_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(chunk, bucket, words) for every bucket that has words of a chunk."""
     for batch in batches:
         for chunk, packed in zip(batch["chunk"].to_pylist(), batch["words"]):
-            buckets = _bucketed_words(packed.as_py())
-            words = [BETWEEN_WORDS.join(word for _, word in numbered) for numbered in buckets.values()]
-            yield pa.RecordBatch.from_pydict({"chunk": pa.repeat(chunk, len(words)), "bucket": pa.array(buckets, pa.int32()),
-                                              "words": pa.array(words, pa.binary())})
+            words, buckets, order = _by_bucket(packed.as_py())
+            used, first = np.unique(buckets[order], return_index=True)
+            joined = [BETWEEN_WORDS.join(map(words.__getitem__, numbers)) for numbers in np.split(order, first[1:])]
+            yield pa.RecordBatch.from_pydict({"chunk": pa.repeat(chunk, len(used)), "bucket": pa.array(used, pa.int32()),
+                                              "words": pa.array(joined, pa.binary())})
 
 
 @lru_cache(maxsize=1)
@@ -139,22 +141,23 @@ def _reassemble(id_dtype: np.dtype):
     """The token ids of a chunk's texts, from its word numbers and the ids of its words."""
     def texts_to_ids(chunk: pa.Table, buckets: pa.Table) -> pa.Table:
         buckets = buckets.sort_by("bucket")
-        ids = np.frombuffer(b"".join(buckets["ids"].to_pylist()), id_dtype).astype(np.int32)
+        ids = np.frombuffer(b"".join(buckets["ids"].to_pylist()), id_dtype)
         in_buckets = np.frombuffer(b"".join(buckets["lengths"].to_pylist()), np.int32)
-        numbered = _bucketed_words(chunk["words"][0].as_py())
-        order = [number for bucket in sorted(numbered) for number, _ in numbered[bucket]]
+        # Words came back in this order.
+        order = _by_bucket(chunk["words"][0].as_py())[2]
         # The ids of word i are ids[starts[i]:starts[i] + lengths[i]].
-        starts, lengths = np.empty((2, len(order)), dtype=np.int64)
+        starts, lengths = np.empty((2, len(order)), dtype=np.int32)
         starts[order], lengths[order] = np.cumsum(in_buckets) - in_buckets, in_buckets
-        text_ends = np.cumsum(chunk["n_words"][0].values.to_numpy())
-        encoded = []
-        for found in np.split(_unpack(chunk["numbers"][0].as_py()), text_ends[:-1]):
-            length = lengths[found]
-            first = np.repeat(starts[found] - np.cumsum(length) + length, length)
-            encoded.append(ids[first + np.arange(len(first))])
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.table({"id": chunk["ids"][0].values,
-                         "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(encoded)))})
+        numbers = _unpack(chunk["numbers"][0].as_py())
+        ends = np.append(0, np.cumsum(lengths[numbers], dtype=np.int32))
+        encoded = np.empty(ends[-1], np.int32)
+        for first in range(0, len(numbers), WORDS_TOGETHER):
+            found = numbers[first:first + WORDS_TOGETHER]
+            begin, end = ends[first], ends[first + len(found)]
+            from_ = np.repeat(starts[found] - ends[first:first + len(found)], lengths[found])
+            encoded[begin:end] = ids[from_ + np.arange(begin, end, dtype=np.int32)]
+        text_ends = np.append(0, np.cumsum(chunk["n_words"][0].values.to_numpy()))
+        return pa.table({"id": chunk["ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends[text_ends]), pa.array(encoded))})
     return texts_to_ids
 
 
