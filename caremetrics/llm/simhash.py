@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremetrics.operators.components import connected_components
+from caremetrics.operators.joins import join_null_safe
 from caremetrics.session import checkpoint_dir
 
 BITS = 64
@@ -110,13 +111,13 @@ def _small_buckets(prints: DataFrame, radius: int, limit: int) -> Iterator[DataF
     """Buckets of 2 to `limit` fingerprints that together hold every pair within the radius."""
     finer = F.array(*map(F.lit, _finer_masks(0, radius)))
     while True:
-        rows = (prints.select("fingerprint", "node", F.explode(finer).alias("mask"))
+        rows = (prints.select("fingerprint", F.explode(finer).alias("mask"))
                 .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sizes = (rows.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("size"))
                  .where("size > 1").checkpoint())
         sized = rows.join(sizes, ["mask", "bits"])
         yield (sized.where(F.col("size") <= limit).groupBy("mask", "bits")
-               .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members")))
+               .agg(F.collect_list("fingerprint").alias("members")))
         large = sizes.where(F.col("size") > limit)
         masks = [(r.mask, _finer_masks(r.mask, radius)) for r in large.select("mask").distinct().collect()]
         if not masks:
@@ -127,6 +128,24 @@ def _small_buckets(prints: DataFrame, radius: int, limit: int) -> Iterator[DataF
         finer = F.col("finer")
 
 
+def _linked_fingerprints(prints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
+    """(fingerprint, group) for every fingerprint of `prints`; the group is its smallest fingerprint."""
+    distinct = prints.select("fingerprint").distinct().checkpoint()
+    leaders = _bucket_leaders(radius)
+    links = [bucket.withColumn("leaders", leaders("members"))
+             .select("members", F.posexplode("leaders").alias("member", "leader"))
+             .select(F.expr("members[member]").alias("a"), F.expr("members[leader]").alias("b"))
+             for bucket in _small_buckets(distinct, radius, bucket_limit)]
+    components = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
+def _first_of_groups(prints: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
+    """(group, first): the least `order` of each group, found per fingerprint before the join."""
+    return (prints.groupBy("fingerprint").agg(F.min(order).alias("first")).join(groups, "fingerprint")
+            .groupBy("group").agg(F.min("first").alias("first")))
+
+
 def near_duplicate_groups(df: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id",
                           text_col: str = "text", bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """(id, fingerprint, component_id) for every row of `df`.
@@ -134,33 +153,32 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int, radius: int, id_col
     `component_id` is the smallest id reachable over links, the row's own included.  Words
     are separated by ASCII white space and compared without regard to the case of A-Z.  A
     shorter text than one shingle is one shingle; NULL, empty and blank texts have
-    fingerprint 0 and are linked like any others.  A row without an id takes the smallest
-    id of its group, or NULL when no row of its fingerprint has one.  Repeated ids are
+    fingerprint 0 and are linked like any others.  Rows without an id link others too; their
+    group has the smallest id of its other rows, or NULL without any.  Repeated ids are
     allowed; other columns of `df` are not read.
     """
     checkpoint_dir(df.sparkSession)
     prints = df.select(F.col(id_col).alias("id"),
                        simhash_column(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("node")).checkpoint()
-    leaders = _bucket_leaders(radius)
-    links = [bucket.withColumn("leaders", leaders("members.fingerprint"))
-             .select("members", F.posexplode("leaders").alias("member", "leader"))
-             .select(F.expr("members[member].node").alias("a"), F.expr("members[leader].node").alias("b"))
-             for bucket in _small_buckets(distinct.where("node IS NOT NULL"), radius, bucket_limit)]
-    components = connected_components(reduce(DataFrame.unionByName, links))
-    groups = (distinct.join(components, "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("component_id")).checkpoint())
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    linked = _linked_fingerprints(prints, radius, bucket_limit)
+    named = (linked.join(_first_of_groups(prints, linked, F.col("id")), "group")
+             .select("fingerprint", F.col("first").alias("component_id")).checkpoint())
+    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_one_per_group(df: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """`df` with only the row of the smallest id of each near-duplicate group.
+                       text_col: str = "text", bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """`df` with one row of each near-duplicate group, that of the smallest id.
 
-    A row delivered repeatedly under one id stays once.  Rows without an id cannot be
-    named by a group and all stay.
+    Rows are told apart by id and text, so different texts under one id, or without an id,
+    stay apart; a row delivered repeatedly stays once.  Rows with an id come before those
+    without.
     """
-    groups = near_duplicate_groups(df, shingle_words, radius, id_col, text_col)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return (df.join(first, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(df.where(F.col(id_col).isNull())))
+    checkpoint_dir(df.sparkSession)
+    text = F.xxhash64(text_col)
+    place = F.struct(F.col("id").isNull().alias("unnamed"), F.col("id"), F.col("text"))
+    prints = df.select(F.col(id_col).alias("id"), text.alias("text"),
+                       simhash_column(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
+    first = _first_of_groups(prints, _linked_fingerprints(prints, radius, bucket_limit), place).select("first.id", "first.text")
+    rows = df.select(F.struct(*df.columns).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
+    return join_null_safe(rows, first, ["id", "text"]).dropDuplicates(["id", "text"]).select("row.*")

@@ -22,8 +22,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without passages that stand earlier in the corpus; those left empty go."""
     cut = line_dedup.remove_repeated_lines(docs)
     emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
-    length = F.when(F.col("removed_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", length).select(docs.columns)
+    kept = cut.where(~F.coalesce(emptied, F.lit(False)))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars")))
+    return kept.select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
