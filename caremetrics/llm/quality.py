@@ -95,10 +95,20 @@ def order_rules(df: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "t
     try:
         statistics, n = text_statistics(F.col("text")), sample.count()
 
+        def run(condition: Column) -> tuple[int, float]:
+            """Rows that meet the condition, and the seconds of the faster of two runs."""
+            seconds = []
+            for _ in range(2):
+                began = time.perf_counter()
+                met = sample.where(condition).count()
+                seconds.append(time.perf_counter() - began)
+            return met, min(seconds)
+        # What every job takes, whatever the rule.
+        idle = run(F.length("text") < 0)[1]
+
         def rejection_per_second(rule: Rule) -> float:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects(statistics)).count()
-            return rejected / max(n, 1) / (time.perf_counter() - began)
+            rejected, seconds = run(rule.rejects(statistics))
+            return rejected / max(n, 1) / max(seconds - idle, 1e-3)
         return sorted(rules, key=rejection_per_second, reverse=True)
     finally:
         sample.unpersist()
@@ -114,4 +124,7 @@ def keep_good(df: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "tex
 
     NULL, empty and blank texts have no words and are rejected as too short.
     """
-    return df.where(first_rejection(order_rules(df, rules, text_col), text_statistics(F.col(text_col))).isNull())
+    ordered, statistics = order_rules(df, rules, text_col), text_statistics(F.col(text_col))
+    # Most rules compare with the number of words, which is counted once.
+    rejection = let(statistics["n_words"], lambda n: first_rejection(ordered, {**statistics, "n_words": n}))
+    return df.where(rejection.isNull())
