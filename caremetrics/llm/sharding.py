@@ -3,33 +3,54 @@
 Groups of equal texts are handed out by longest processing time: sorted by size, each goes
 to the shard that holds the fewest bytes so far, kept in a heap.
 
-There may be billions of groups, so only a bounded number of units enters the heap.  A group
-that holds at least a 1/`UNITS` share of all bytes is a unit by itself (there are at most
-`UNITS` of them); all smaller groups fall by hash into `UNITS` parcels.  A parcel is tiny
-next to a shard, so the shards end nearly equal unless one group alone outweighs a shard.
+There may be billions of groups, but groups of one size are interchangeable.  So the heap is run
+over the sizes and their numbers of groups, and says how many groups of each size every
+shard takes; the groups of a size are then numbered and dealt by number.  Different sizes
+are few: d of them need at least d * d / 2 bytes of text.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremetrics.operators.ordering import with_group_position
+from caremetrics.operators.skew import join_skew_aware
 from caremetrics.session import checkpoint_dir
 
-UNITS = 1 << 14
 
+def _level(loads: list[int], bytes_: int) -> int:
+    """The load up to which `bytes_` would fill the shards if they could be divided at will."""
+    loads = sorted(loads)
+    for lowest in range(1, len(loads) + 1):
+        level = (bytes_ + sum(loads[:lowest])) // lowest
+        if lowest == len(loads) or level <= loads[lowest]:
+            return level
+    return 0
 
-def longest_first(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """Shard of every unit: the largest first, each to the least loaded shard."""
+
+def longest_first(groups: dict[int, int], shards: int) -> dict[int, list[int]]:
+    """How many of the groups of each size every shard takes: the largest first, each to the least loaded shard."""
     heap = [(0, s) for s in range(shards)]
-    placed = {}
-    for unit, size in sorted(sizes.items(), key=lambda u: (-u[1], u[0])):
-        load, placed[unit] = heapq.heappop(heap)
-        heapq.heappush(heap, (load + size, placed[unit]))
-    return placed
+    taken = {}
+    for size in sorted(groups, reverse=True):
+        given = [0] * shards
+        if groups[size] > 2 * shards:
+            # No shard stays more than one group below the level, so up to there groups go at once.
+            level = _level([load for load, _ in heap], size * groups[size]) - size
+            for load, shard in heap:
+                given[shard] = max(0, (level - load) // size)
+            heap = [(load + given[shard] * size, shard) for load, shard in heap]
+            heapq.heapify(heap)
+        for _ in range(groups[size] - sum(given)):
+            load, shard = heap[0]
+            heapq.heapreplace(heap, (load + size, shard))
+            given[shard] += 1
+        taken[size] = given
+    return taken
 
 
 def assign_shards(df: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -45,19 +66,14 @@ def assign_shards(df: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     text = F.col(text_col)
     rows = df.select(F.col(id_col).alias("id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
                      F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")).checkpoint()
-    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    large = F.col("bytes") * UNITS >= total
-    unit = F.when(large, F.col("text_hash")).otherwise(F.pmod("text_hash", F.lit(UNITS)))
-    units = groups.groupBy(unit.alias("unit"), large.alias("large")).agg(F.sum("bytes").alias("bytes")).collect()
-    placed = longest_first({i: u.bytes for i, u in enumerate(units)}, shards)
-    table = [(u.unit, u.large, placed[i]) for i, u in enumerate(units)]
-    # Both tables have at most UNITS rows.
-    own = spark.createDataFrame([(u, s) for u, is_large, s in table if is_large], "text_hash long, own int")
-    parcels = spark.createDataFrame([(u, s) for u, is_large, s in table if not is_large], "parcel long, shared int")
-    placed_rows = (rows.withColumn("parcel", F.pmod("text_hash", F.lit(UNITS)))
-                   .join(F.broadcast(own), "text_hash", "left").join(F.broadcast(parcels), "parcel", "left")
-                   .select("id", "size", "text_crc32", F.coalesce("own", "shared").alias("shard")))
+    groups = with_group_position(rows.groupBy("text_hash").agg(F.sum("size").alias("bytes")), ["bytes"], [F.col("text_hash")], "number")
+    sizes = {r.bytes: r.n for r in groups.groupBy("bytes").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Last number of each shard among the groups of a size.
+    table = spark.createDataFrame([(size, list(accumulate(given))) for size, given in longest_first(sizes, shards).items()],
+                                  "bytes long, last array<long>")
+    shard = F.size(F.filter("last", lambda n: n < F.col("number")))
+    placed = groups.join(table, "bytes").select("text_hash", shard.alias("shard"))
+    placed_rows = join_skew_aware(rows, placed, "text_hash").select("id", "size", "text_crc32", "shard")
     numbered = with_group_position(placed_rows, ["shard"], [F.col("id")], "slot")
     return numbered.select(F.col("id").alias(id_col), "size", "text_crc32", "shard",
                            (F.col("slot") - 1).alias("slot"))
