@@ -38,10 +38,19 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("string").alias("uri"), F.lit(None).cast("long").alias("units")))
 
 
-def _render(part: Column) -> Column:
-    """Text of one part: escaped text, or a placeholder such as `<|image|>`."""
-    return F.coalesce(F.when(part["type"].isin(list(TOKENS_PER_UNIT)), F.concat(F.lit("<|"), part["type"], F.lit("|>")))
-                      .otherwise(escape(part["text"])), F.lit(""))
+def _content(parts: Column) -> Column:
+    """The written parts of a turn: texts escaped, and placeholders such as `<|image|>`.
+
+    Neighbouring texts are escaped together, so no control string can arise where they meet.
+    """
+    def add(written: Column, part: Column) -> Column:
+        placeholder = part["type"].isin(list(TOKENS_PER_UNIT))
+        return F.when(placeholder, F.struct(
+            F.concat(written["done"], escape(written["texts"]), F.lit("<|"), part["type"], F.lit("|>")).alias("done"),
+            F.lit("").alias("texts"))).otherwise(F.struct(
+                written["done"], F.concat(written["texts"], F.coalesce(part["text"], F.lit(""))).alias("texts")))
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("texts"))
+    return F.aggregate(parts, nothing, add, lambda written: F.concat(written["done"], escape(written["texts"])))
 
 
 def _attachments(parts: Column) -> Column:
@@ -70,7 +79,7 @@ def format_conversations(df: DataFrame, parts: Column, conv_col: str = "conv_id"
     turns = df.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"),
         F.concat(F.lit(START), escape(role), F.lit(SEPARATOR)).alias("head"),
-        F.array_join(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART}>")), _render), "").alias("content"),
+        _content(F.coalesce(parts, F.array().cast(f"array<{PART}>"))).alias("content"),
         F.coalesce(_attachments(parts), F.array().cast("array<struct<type:string,uri:string,tokens:long>>"))
         .alias("attachments"))
     in_order = Window.partitionBy("conv").orderBy("turn", "role", "content")
