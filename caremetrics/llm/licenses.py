@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from caremetrics.llm.license_texts import SPELLINGS, known_licenses
 
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|[0-9<\[])|\(c\)|©"
+# "(c)" is a copyright mark next to that word or a year; elsewhere it may open a clause.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|[0-9<\[])|\(c\) *(?:copyright|[0-9]{4})|©"
                   r"|all rights reserved)[^\n]*$")
 # Shortest paragraph of a known licence that identifies it by itself, in words.
 PARAGRAPH_WORDS = 12
