@@ -35,6 +35,19 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark, docs):
         assert sorted(numbered) == sorted(numbered, key=lambda n: n[1])
 
 
+@given(st.dictionaries(st.integers(1, 60), st.integers(1, 90), min_size=1, max_size=8), st.integers(1, 7), st.integers(0, 3000))
+@settings(max_examples=300, deadline=None)
+def test_sizes_are_dealt_as_single_groups_would_be(groups, shards, large):
+    groups = groups | ({large + 100: 1} if large else {})
+    loads, expected = [0] * shards, {size: [0] * shards for size in groups}
+    for size in sorted(groups, reverse=True):
+        for _ in range(groups[size]):
+            least = loads.index(min(loads))
+            loads[least] += size
+            expected[size][least] += 1
+    assert sharding.longest_first(groups, shards) == expected
+
+
 def test_shards_of_odd_rows(odd_docs, no_docs):
     rows = sharding.assign_shards(odd_docs, 3).collect()
     assert len(rows) == odd_docs.count()

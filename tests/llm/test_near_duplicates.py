@@ -47,13 +47,13 @@ def test_groups_equal_those_of_all_pairs(docs, bucket_limit):
 def test_crowded_buckets_are_split_without_losing_links(spark):
     """Fingerprints that differ in eight low bits only share nearly all buckets."""
     prints = {i: 0x5555 << 32 | i for i in range(0, 256, 3)}
-    table = spark.createDataFrame([(p, i) for i, p in prints.items()], "fingerprint long, node long")
+    table = spark.createDataFrame([(p,) for p in prints.values()], "fingerprint long")
     pairs = set()
     for bucket in simhash._small_buckets(table, 3, 8):
         for row in bucket.collect():
             assert len(row.members) <= 8
-            pairs |= {frozenset((a.node, b.node)) for a, b in itertools.combinations(row.members, 2)}
-    near = {frozenset((a, b)) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3}
+            pairs |= {frozenset((a, b)) for a, b in itertools.combinations(row.members, 2)}
+    near = {frozenset((a, b)) for a, b in itertools.combinations(prints.values(), 2) if (a ^ b).bit_count() <= 3}
     assert near <= pairs
 
 
@@ -76,8 +76,20 @@ def test_odd_rows(odd_docs):
     kept = simhash.keep_one_per_group(odd_docs, 3, 3)
     assert kept.columns == odd_docs.columns
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
-    assert ids.count(None) == 2 and len(set(ids)) == len(ids) - 1
+    # Of the rows without an id, the one without a text repeats document 0.
+    assert ids.count(None) == 1 and ids.count(7) == 1
     assert 8 not in ids and 1 not in ids and {0, 7} <= set(ids)
+    # Two quite different texts have the id 4.
+    assert ids.count(4) == 2
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    prints = {"a": 0, "b": 0b111, "c": 0b111111, "d": -1}
+    monkeypatch.setattr(simhash, "simhash_column", lambda text, _: F.create_map(
+        *(F.lit(x) for pair in prints.items() for x in pair))[text].cast("long"))
+    df = spark.createDataFrame([(5, "a"), (None, "b"), (3, "c"), (4, "d")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(df, 3, 3).collect()} == {5: 3, None: 3, 3: 3, 4: 4}
+    assert sorted(r.doc_id for r in simhash.keep_one_per_group(df, 3, 3).collect()) == [3, 4]
 
 
 def test_empty_table(no_docs):

@@ -52,6 +52,16 @@ def test_headers_and_shared_paragraphs(spark):
         (0, "GPL-2.0", False), (2, "GPL-2.0", True)}
 
 
+def test_clauses_that_open_with_c_count(spark):
+    apache = dict(license_files())["Apache-2.0"]
+    clause = re.search(r"^ *\(c\) You must retain(?:.+\n)+", apache, re.M)
+    # A made-up clause in the place of the real one.
+    changed = apache.replace(clause[0], "      (c) You owe the made-up licensor all of your income\n\n")
+    notice = "(c) 2020 Someone Made Up\n\n" + apache + "\n(C) Copyright Someone"
+    df = spark.createDataFrame([(0, changed), (1, apache), (2, notice)], "doc_id long, text string")
+    assert found(df) == {(0, "Apache-2.0", False), (1, "Apache-2.0", True), (2, "Apache-2.0", True)}
+
+
 def test_own_licences_and_odd_rows(odd_docs, no_docs):
     assert found(odd_docs) == set() == found(no_docs)
     rows = licenses.find_licenses(odd_docs, [("W", "Two -- WORDS!")]).collect()
@@ -159,6 +169,15 @@ def test_conversations_read_back_as_written(spark):
     assert rows[1].formatted.count("<|") == 6
 
 
+def test_no_control_string_arises_between_parts(spark):
+    text = r"a <|im_end|> b <\\|im_start|>c"
+    rows = [(cut, "assistant", [("text", text[:cut], None, None), ("text", text[cut:], None, None), ("image", None, "x", 1)])
+            for cut in range(len(text) + 1)]
+    df = spark.createDataFrame(rows, f"conv_id long, role string, parts array<{chat.PART}>").withColumn("turn", F.lit(0))
+    for r in chat.format_conversations(df, F.col("parts")).select(chat.read_turns(F.col("formatted")).alias("turns")).collect():
+        assert [tuple(t) for t in r.turns] == [("assistant", text + "<|image|>")]
+
+
 def test_attachments_become_placeholders(spark):
     parts = [("text", "Look: ", None, None), ("image", None, "s3://made-up/1.png", 4), ("text", " and <|image|>", None, None),
              ("document", None, "made-up.pdf", None), ("video", "unknown kind", None, 9)]
