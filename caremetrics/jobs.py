@@ -19,8 +19,8 @@ from caremetrics.functions.dates import as_date, date_lit, ntz_lit, year_bounds,
 from caremetrics.functions.text import starts_with_any
 from caremetrics.operators.ordering import with_global_position
 from caremetrics.plans import (
-    approximate, claims, enrollment, events, evidence, identity, loading, marts, measures, population,
-    prediction, quality, refresh, reports, staging, utilization,
+    approximate, claims, enrollment, events, evidence, identity, lineage, loading, marts, measures, population,
+    prediction, quality, quarantine, refresh, reports, staging, utilization,
 )
 from caremetrics.session import scratch_path
 from caremetrics.sources.store import TableStore
@@ -270,6 +270,10 @@ def length_of_stay_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.length_of_stay_by_facility(RawTables(spark, data_dir).encounters)
 
 
+def inpatient_readmissions(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return utilization.inpatient_readmissions(RawTables(spark, data_dir).encounters, days)
+
+
 def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.patient_event_timeline(RawTables(spark, data_dir).all())
 
@@ -513,3 +517,21 @@ def materialize_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     store = TableStore(spark, target or scratch_path(spark, "tables"))
     store.replace("dim_patients", marts.dim_patients(RawTables(spark, data_dir).patients, as_date(as_of)))
     return store.read("dim_patients")
+
+
+def load_with_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the rows that keep the schema's constraints and quarantine the others; returns what they break."""
+    tables = RawTables(spark, data_dir, keep_stored=True).all()
+    return quarantine.load_with_quarantine(tables, TableStore(spark, target or scratch_path(spark, "load")))
+
+
+def measure_evidence_lineage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every source row behind the rows of the three measure tables."""
+    t = RawTables(spark, data_dir)
+    return lineage.measure_evidence_lineage(t.patients, t.encounters, t.diagnoses, t.procedures, t.lab_results, as_date(as_of))
+
+
+def payer_cost_per_member_month(spark: SparkSession, data_dir: str, first="2019-01-01", last="2025-12-31") -> DataFrame:
+    """Members, claims and amount paid per member for each payer, from the month of `first` to that of `last`."""
+    t = RawTables(spark, data_dir)
+    return claims.payer_cost_per_member_month(t.claims, t.payer_rosters, as_date(first), as_date(last))

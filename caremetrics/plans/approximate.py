@@ -45,8 +45,8 @@ def approx_a1c_quantiles(lab_results: DataFrame, quantiles=QUANTILES,
              F.col("value").cast("double"))
 
 
-def approx_top_diagnosis_codes(diagnoses: DataFrame, top: int = 20) -> DataFrame:
-    """The most frequent codes per year with their counts.
+def approx_top_diagnosis_codes(diagnoses: DataFrame, top: int = 20, share: float = 0.02) -> DataFrame:
+    """The most frequent codes per year with their counts: `top` of them, and all others with at least `share` of the rows.
 
     Counting per (year, code) is a partial aggregate whose result has one row per code and
     year, far smaller than any sketch would need to be accurate to 0.5%, so the counts
@@ -55,7 +55,10 @@ def approx_top_diagnosis_codes(diagnoses: DataFrame, top: int = 20) -> DataFrame
     counts = (diagnoses.where(F.col("diagnosis_code").isNotNull() & F.col("diagnosis_date").isNotNull())
               .groupBy(F.year("diagnosis_date").alias("diagnosis_year"), "diagnosis_code")
               .agg(F.count(F.lit(1)).alias("_n")))
+    totals = counts.groupBy("diagnosis_year").agg(F.sum("_n").alias("_total"))
     w = Window.partitionBy("diagnosis_year").orderBy(F.col("_n").desc(), F.col("diagnosis_code").asc())
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    # No more than 1 / share codes can have that share.
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max(top, int(1 / share)))
+    return (ranked.join(totals, "diagnosis_year").where((F.col("rank") <= top) | (F.col("_n") >= share * F.col("_total")))
             .select(F.col("diagnosis_year").cast("int"), F.col("rank").cast("int"), "diagnosis_code",
                     F.col("_n").cast("double").alias("count_estimate")))

@@ -6,12 +6,17 @@ row's key, which keeps the deduplicating shuffle narrow.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremetrics.functions import codes
+from caremetrics.functions.dates import date_lit
 from caremetrics.functions.text import starts_with_any
+from caremetrics.operators.joins import join_null_safe
 from caremetrics.operators.latest import latest_per_key
+from caremetrics.plans.enrollment import member_months
 from caremetrics.plans.evidence import diabetes_cohort
 
 
@@ -70,3 +75,24 @@ def diabetes_cohort_all_sources(diagnoses: DataFrame, claims: DataFrame,
     return (ehr.join(from_claims, "patient_id", "full")
             .select("patient_id", F.coalesce("in_ehr", F.lit(False)).alias("in_ehr"),
                     F.coalesce("in_claims", F.lit(False)).alias("in_claims")))
+
+
+def payer_cost_per_member_month(claims: DataFrame, rosters: DataFrame, first: date, last: date) -> DataFrame:
+    """Members, their claims and the amount paid per member, for each payer and month.
+
+    A claim counts for every payer that covers its patient on the day of service, once each.
+    It meets the patient's coverage by month, so a patient's rows are split by month and
+    a claim meets one row per payer.
+    """
+    covered = member_months(rosters, first, last)
+    members = covered.groupBy("payer_id", "month").agg(F.count(F.lit(1)).alias("members"))
+    dated = (claims.where(F.col("service_date").between(date_lit(first.replace(day=1)), F.last_day(date_lit(last))))
+             .where("patient_id IS NOT NULL").select("claim_id", "patient_id", "service_date", "total_paid")
+             .dropDuplicates(["claim_id"]).withColumn("month", F.trunc("service_date", "month")))
+    day = F.expr("shiftright(days, dayofmonth(service_date) - 1) & 1") == 1
+    costs = (dated.join(covered, ["patient_id", "month"]).where(day).groupBy("payer_id", "month")
+             .agg(F.count(F.lit(1)).alias("claim_count"), F.sum("total_paid").alias("total_paid")))
+    paid = F.coalesce("total_paid", F.lit(0)).cast("decimal(20,2)")
+    return join_null_safe(members, costs, ["payer_id", "month"], "left").select(
+        "payer_id", "month", "members", F.coalesce("claim_count", F.lit(0)).cast("long").alias("claim_count"),
+        paid.alias("total_paid"), (paid.cast("double") / F.col("members")).alias("paid_per_member"))

@@ -79,42 +79,49 @@ def enrollment_spans_merged(rosters: DataFrame) -> DataFrame:
         *keys, "span_start", F.date_sub("_exit", 1).alias("span_end"), F.col("span_count").cast("long"))
 
 
-def _starts_on_or_before_ends(spans: DataFrame) -> DataFrame:
-    """(patient_id, _end, _hi): how many of the patient's spans start on or before each last
-    day of a span (open spans: all of them).
+def _started_by(spans: DataFrame, asked: DataFrame) -> DataFrame:
+    """(patient_id, payer_id, _t, _n): how many of the pair's spans start on or before each day asked for.
 
-    Start counts and end queries are first collapsed per patient and day, so the ordered
-    running count reads at most two rows per calendar day and patient.
+    Starts and questions are first collapsed per pair and day, so the ordered running count
+    reads at most two rows per calendar day and pair.
     """
-    starts = (spans.groupBy("patient_id", F.col("effective_date").alias("_t"))
-              .agg(F.count(F.lit(1)).alias("_n")).withColumn("_kind", F.lit(0)))
-    ends = (spans.select("patient_id", F.col("_end").alias("_t")).distinct()
-            .withColumn("_n", F.lit(0)).withColumn("_kind", F.lit(1)))
-    w = (Window.partitionBy("patient_id").orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    reach = (starts.unionByName(ends).withColumn("_hi", F.sum("_n").over(w))
-             .where(F.col("_kind") == 1).select("patient_id", F.col("_t").alias("_end"), "_hi"))
-    # Written first, so that Spark can split the spans of a patient that share one end.
-    return reach.checkpoint()
+    keys = ["patient_id", "payer_id"]
+    starts = spans.groupBy(*keys, F.col("effective_date").alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    questions = asked.select(*keys, "_t").distinct().withColumns({"_n": F.lit(0), "_asked": F.lit(True)})
+    w = Window.partitionBy(*keys).orderBy("_t", F.col("_asked").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    counted = starts.unionByName(questions, allowMissingColumns=True).withColumn("_n", F.sum("_n").over(w))
+    return counted.where("_asked").drop("_asked")
 
 
 def enrollment_overlap_conflicts(rosters: DataFrame) -> DataFrame:
     """Pairs of one patient's spans with different payers that share at least one day.
 
     Every overlapping pair has one span starting inside the other.  Spans are numbered per
-    patient by start, so the spans starting inside span a form one contiguous run of
-    numbers; each span is paired only with that run, joined back on the unique (patient,
-    number).  Only overlapping pairs are ever produced, never all pairs of a patient.
+    patient and payer by start, so the spans of another payer that start inside a span form one
+    contiguous run of numbers; each span is paired only with those runs.  Spans of one payer
+    never meet, and a patient with one payer leaves at once.
     """
     spans = clean_spans(rosters)
-    numbered = with_group_position(spans, ["patient_id"],
-                                   [F.col("effective_date"), F.col("roster_id")], "_rank")
+    payers = (spans.groupBy("patient_id").agg(F.collect_set(F.struct("payer_id")).alias("_payers"))
+              .where(F.size("_payers") > 1))
+    numbered = with_group_position(spans.join(payers, "patient_id"), ["patient_id", "payer_id"],
+                                   [F.col("effective_date"), F.col("roster_id")], "_rank").checkpoint()
     span = F.struct("roster_id", "payer_id", "effective_date", "termination_date")
-    following = F.when(F.col("_rank") < F.col("_hi"), F.sequence(F.col("_rank") + 1, F.col("_hi")))
-    pairs = (numbered.join(_starts_on_or_before_ends(spans), ["patient_id", "_end"])
-             .select("patient_id", span.alias("_a"), F.explode(following).alias("_rank"))
-             .join(numbered.select("patient_id", "_rank", span.alias("_b")), ["patient_id", "_rank"])
-             .where(~F.col("_a.payer_id").eqNullSafe(F.col("_b.payer_id"))))
+    own = F.struct("payer_id")
+    facing = (numbered.select("patient_id", span.alias("_a"), own.alias("_own"), "_end",
+                              F.explode(F.filter("_payers", lambda p: p != own)).alias("_other"))
+              # Of two spans that start on one day, only the one of the lesser payer looks for the other.
+              .select("patient_id", F.col("_other.payer_id").alias("payer_id"), "_a", "_end",
+                      F.when(F.col("_own") < F.col("_other"), F.date_sub("_a.effective_date", 1))
+                      .otherwise(F.col("_a.effective_date")).alias("_before")))
+    asked = facing.select("patient_id", "payer_id", F.explode(F.array("_before", "_end")).alias("_t"))
+    # Written first, so that Spark can split the spans of a patient that share one end.
+    counts = _started_by(numbered, asked).checkpoint()
+    keys = ["patient_id", "payer_id"]
+    first = join_null_safe(facing, counts.withColumnsRenamed({"_t": "_before", "_n": "_first"}), [*keys, "_before"])
+    last = join_null_safe(first, counts.withColumnsRenamed({"_t": "_end", "_n": "_last"}), [*keys, "_end"])
+    runs = last.where("_first < _last").select(*keys, "_a", F.explode(F.sequence(F.col("_first") + 1, F.col("_last"))).alias("_rank"))
+    pairs = join_null_safe(runs, numbered.select(*keys, "_rank", span.alias("_b")), [*keys, "_rank"])
     in_order = F.col("_a.roster_id") < F.col("_b.roster_id")
     a = F.when(in_order, F.col("_a")).otherwise(F.col("_b"))
     b = F.when(in_order, F.col("_b")).otherwise(F.col("_a"))
@@ -124,3 +131,20 @@ def enrollment_overlap_conflicts(rosters: DataFrame) -> DataFrame:
         F.greatest(a["effective_date"], b["effective_date"]).alias("overlap_start"),
         # The earlier end; NULL only when both spans are open.
         F.least(a["termination_date"], b["termination_date"]).alias("overlap_end")).distinct()
+
+
+def member_months(rosters: DataFrame, first: date, last: date) -> DataFrame:
+    """(patient_id, payer_id, month, days): one row per member and calendar month with a covered day.
+
+    `days` has bit d - 1 set when the member is covered on day d, so spans that overlap merge
+    without listing their days.  `first` and `last` are days of the first and last month.
+    """
+    begin, end = date_lit(first.replace(day=1)), F.last_day(date_lit(last))
+    months = (clean_spans(rosters).where((F.col("effective_date") <= end) & (F.col("_end") >= begin))
+              .select("patient_id", "payer_id", F.greatest("effective_date", begin).alias("_from"), F.least("_end", end).alias("_to")).distinct()
+              .select("*", F.explode(F.sequence(F.trunc("_from", "month"), "_to", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    before = F.when(F.col("_from") > F.col("month"), F.dayofmonth("_from") - 1).otherwise(0)
+    until = F.dayofmonth(F.least("_to", F.last_day("month")))
+    days = F.expr("shiftleft(1L, _until) - shiftleft(1L, _before)")
+    return (months.withColumns({"_before": before, "_until": until}).groupBy("patient_id", "payer_id", "month")
+            .agg(F.bit_or(days).alias("days")))

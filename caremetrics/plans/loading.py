@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremetrics.sources.extracts import DEFAULT_LOADED_AT, conform, extract_location, read_extract
-from caremetrics.sources.schemas import TABLES, referring_tables
+from caremetrics.sources.partitioned import PART, PartitionedTable
+from caremetrics.sources.schemas import TABLES, referring_tables, spec
 from caremetrics.sources.store import TableStore
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -73,30 +76,19 @@ def upsert_table(store: TableStore, table: str, batch: DataFrame, key: str, vers
     return store.read(table)
 
 
-def dedupe_raw_extracts(tables: dict[str, DataFrame], store: TableStore | None = None) -> DataFrame:
-    """Collapse repeated deliveries of whole rows in each table; report counts per table.
+def dedupe_raw_extracts(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Collapse repeated deliveries of whole rows in each table, publish the result and report counts per table.
 
-    With a store, each deduplicated table is also published there.
+    Whole rows are shuffled once, to write the table; it is the written table that is counted.
     """
     reports = []
     for s in TABLES:
-        df = tables[s.name]
-        distinct = df.distinct()
-        if store is not None:
-            version = store.replace(s.name, distinct)
-            distinct = df.sparkSession.read.parquet(version)
-        # One row per distinct row with its number of copies: rows_in sums the copies.
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        counts = copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_in"),
-                            F.count(F.lit(1)).alias("rows_out"),
-                            F.count_distinct(F.col(s.key)).alias("ids_out"))
-        if store is not None:
-            counts = counts.withColumn("rows_out", F.lit(distinct.count()).cast("long"))
-        reports.append(counts.select(F.lit(s.name).alias("table_name"), "rows_in", "rows_out", "ids_out"))
-    result = reports[0]
-    for r in reports[1:]:
-        result = result.unionByName(r)
-    return result
+        store.replace(s.name, tables[s.name].distinct())
+        before = tables[s.name].agg(F.count(F.lit(1)).alias("rows_in"))
+        after = store.read(s.name).agg(F.count(F.lit(1)).alias("rows_out"), F.count_distinct(F.col(s.key)).alias("ids_out"))
+        reports.append(before.select(F.lit(s.name).alias("table_name"), "rows_in").join(
+            after.select(F.lit(s.name).alias("table_name"), "rows_out", "ids_out"), "table_name"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def stored_tables(store: TableStore) -> dict[str, DataFrame]:
@@ -128,3 +120,19 @@ def table_reload(store: TableStore, table: str, df: DataFrame, cascade: bool = T
     return store.spark.createDataFrame(
         [(name, status.get(name, "kept"), before.get(name, 0), n) for name, n in rows().items()],
         "table_name string, status string, rows_before long, rows_after long")
+
+
+def monthly_results(spark: SparkSession, path: str) -> PartitionedTable:
+    """The stored lab results at `path`, one row per id, in partitions by month of the result."""
+    month = F.coalesce(F.date_format("result_date", "yyyy-MM"), F.lit("undated"))
+    return PartitionedTable(spark, path, spec("lab_results").schema, ["lab_result_id"], ["created_at"], month, part_of_key=False)
+
+
+def merge_corrections(stored: PartitionedTable, batch: DataFrame) -> DataFrame:
+    """Merge corrected and new results, rewriting only the months that change.
+
+    A result delivered later replaces the stored one, also where it moves to another month.
+    Returns the merged table with `rewritten`, whether the row's month was written anew.
+    """
+    months = stored.merge(batch)
+    return stored.read(with_part=True).withColumn("rewritten", F.col(PART).isin(months)).drop(PART)

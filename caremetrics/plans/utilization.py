@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremetrics.functions import codes
 from caremetrics.functions.dates import date_lit, stay_days
 from caremetrics.operators.joins import join_null_safe
+from caremetrics.operators.next_event import join_next_event
 from caremetrics.operators.stats import exact_median
 
 # Sums, means and medians of stays are rounded to this many decimal places of a day
@@ -81,3 +82,22 @@ def length_of_stay_by_facility(encounters: DataFrame) -> DataFrame:
         F.round("mean_stay_days", STAY_DECIMALS).cast("double").alias("mean_stay_days"),
         F.col("max_stay_days").cast("double"),
         F.round("median_stay_days", STAY_DECIMALS).cast("double").alias("median_stay_days"))
+
+
+def inpatient_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
+    """Discharged inpatient stays with the patient's next inpatient admission.
+
+    The next admission is the earliest of another stay at or after the discharge, at any
+    facility.  `readmitted` says whether it came within `days` times 24 hours.
+    """
+    stays = distinct_encounters(encounters.where(
+        (F.col("encounter_type") == codes.INPATIENT) & F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull()))
+    discharged = (stays.where(F.col("discharge_date") >= F.col("admission_date"))
+                  .select("encounter_id", "patient_id", "facility_id", "discharge_date"))
+    followed = join_next_event(discharged, F.col("discharge_date"), stays, ["patient_id"], "admission_date", "encounter_id",
+                               own_id=F.col("encounter_id"))
+    latest = F.col("discharge_date") + F.make_dt_interval(F.lit(days))
+    return followed.select(
+        "encounter_id", "patient_id", "facility_id", "discharge_date", F.col("next.encounter_id").alias("next_encounter_id"),
+        F.col("next.admission_date").alias("next_admission_date"),
+        F.coalesce(F.col("next.admission_date") <= latest, F.lit(False)).alias("readmitted"))
