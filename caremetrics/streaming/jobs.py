@@ -21,8 +21,7 @@ from caremetrics.functions.text import CODE_FORMAT_PATTERN, plain_number
 from caremetrics.operators.latest import latest_per_key
 from caremetrics.plans.evidence import is_a1c_lab
 from caremetrics.sources.schemas import CLAIMS, DIAGNOSES, ENCOUNTERS, LAB_RESULTS
-from caremetrics.sources.store import TableStore
-from caremetrics.streaming.sinks import merge_latest, read_changes, write_epoch
+from caremetrics.streaming.sinks import ChangeLog, merged_table
 
 
 def source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -59,6 +58,7 @@ def lab_results_stream_dedupe(spark: SparkSession, folder: str, checkpoint: str,
 # --- latest A1c per patient ------------------------------------------------------------------
 
 LATEST_A1C = "latest_a1c"
+LATEST_A1C_SCHEMA = T.StructType([LAB_RESULTS.schema[c] for c in ("patient_id", "result_date", "lab_result_id", "result_value")])
 
 
 def latest_a1c(labs: DataFrame) -> DataFrame:
@@ -69,11 +69,13 @@ def latest_a1c(labs: DataFrame) -> DataFrame:
 def streaming_latest_a1c(spark: SparkSession, folder: str, checkpoint: str, sink: str,
                          files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
     """Each patient's latest A1c result, merged into a stored table with one row per patient."""
+    table = merged_table(spark, sink, LATEST_A1C, LATEST_A1C_SCHEMA, ["patient_id"], ["result_date", "lab_result_id"])
+
     def merge(batch: DataFrame, _: int) -> None:
-        merge_latest(latest_a1c(batch), sink, LATEST_A1C, ["patient_id"], ["result_date", "lab_result_id"])
+        table.merge(latest_a1c(batch))
     _run(source(spark, folder, LAB_RESULTS.schema, files_per_batch).writeStream.foreachBatch(merge),
          checkpoint, until_caught_up)
-    return TableStore(spark, sink).read(LATEST_A1C).select(
+    return table.read().select(
         "patient_id", "lab_result_id", "result_date", "result_value",
         plain_number(F.col("result_value")).alias("a1c_value"))
 
@@ -108,35 +110,32 @@ def streaming_admissions_hourly(spark: SparkSession, folder: str, checkpoint: st
     Encounters without an admission date are counted under a NULL hour.
     """
     changes = admissions_changes(source(spark, folder, ENCOUNTERS.schema, files_per_batch))
-    _run(changes.writeStream.outputMode("update")
-         .foreachBatch(lambda df, epoch: write_epoch(df, sink, epoch)), checkpoint, until_caught_up)
-    return read_admissions(spark, sink)
-
-
-def read_admissions(spark: SparkSession, sink: str) -> DataFrame:
     # Counts of a window only grow, so its latest state is the one with most admissions.
-    changes = read_changes(spark, sink, ADMISSIONS_SCHEMA)
-    return latest_per_key(changes, ["window_start", "facility_id"], ["admissions"],
-                          ["inpatient", "emergency", "outpatient", "other"])
+    log = ChangeLog(spark, sink, ADMISSIONS_SCHEMA, ["window_start", "facility_id"], ["admissions"])
+    _run(changes.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, until_caught_up)
+    return log.read()
 
 
 # --- current claim submission per claim number ---------------------------------------------------
 
 CLAIM_STATUS = "claim_status"
+CLAIM_STATUS_SCHEMA = T.StructType([CLAIMS.schema[c] for c in (
+    "claim_number", "created_at", "claim_id", "status", "total_charges", "total_paid")])
 
 
 def streaming_claims_status_upsert(spark: SparkSession, folder: str, checkpoint: str, sink: str,
                                    files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
     """Current submission per claim number: the latest created_at, then the greater claim id."""
     order = ["created_at", "claim_id"]
+    table = merged_table(spark, sink, CLAIM_STATUS, CLAIM_STATUS_SCHEMA, ["claim_number"], order)
 
     def merge(batch: DataFrame, _: int) -> None:
         latest = latest_per_key(batch.where(F.col("claim_number").isNotNull()), ["claim_number"], order,
                                 ["status", "total_charges", "total_paid"])
-        merge_latest(latest, sink, CLAIM_STATUS, ["claim_number"], order)
+        table.merge(latest)
     _run(source(spark, folder, CLAIMS.schema, files_per_batch).writeStream.foreachBatch(merge),
          checkpoint, until_caught_up)
-    return TableStore(spark, sink).read(CLAIM_STATUS).select(
+    return table.read().select(
         "claim_number", "claim_id", "status", "total_charges", "total_paid", "created_at")
 
 
@@ -169,16 +168,9 @@ def dq_changes(stream: DataFrame) -> DataFrame:
 def streaming_dq_counts(spark: SparkSession, folder: str, checkpoint: str, sink: str,
                         files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
     changes = dq_changes(source(spark, folder, DIAGNOSES.schema, files_per_batch))
-    _run(changes.writeStream.outputMode("update")
-         .foreachBatch(lambda df, epoch: write_epoch(df, sink, epoch)), checkpoint, until_caught_up)
-    return read_dq_counts(spark, sink)
-
-
-def read_dq_counts(spark: SparkSession, sink: str) -> DataFrame:
-    per_id = latest_per_key(read_changes(spark, sink, DQ_ID_SCHEMA), ["diagnosis_id"], ["rows"],
-                            ["null_patient_id", "null_encounter_id", "null_code", "bad_code_format",
-                             "late_rows"])
-    return per_id.agg(
+    log = ChangeLog(spark, sink, DQ_ID_SCHEMA, ["diagnosis_id"], ["rows"])
+    _run(changes.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, until_caught_up)
+    return log.read().agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows_seen"),
         F.count(F.lit(1)).alias("distinct_ids"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)

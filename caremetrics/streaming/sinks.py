@@ -1,32 +1,39 @@
 """Sinks of streaming queries: tables kept current by merging, and exactly-once change logs.
 
-A merged table holds one row per key.  Every micro-batch publishes it anew with the later
-row of each key, so a batch that is replayed after a restart changes nothing.
-
-For change logs, `foreachBatch` hands every micro-batch an epoch id that is replayed
-unchanged after a restart.  Each epoch is written into its own attempt folder; an epoch that
-already has a committed attempt is skipped on replay, so no change is applied twice and
-nothing is ever overwritten or deleted.  Readers take one committed attempt per epoch.
+A merged table holds one row per key, in partitions by a hash of the key.  A micro-batch
+rewrites only the partitions in which a later row arrives, and one that is replayed after a
+restart changes nothing.
+
+Change logs suit counters that change all over the table with every micro-batch.
+`foreachBatch` hands every micro-batch an epoch id that is replayed unchanged after a restart.
+Each epoch is written into its own attempt folder; an epoch that already has a committed
+attempt is skipped on replay, so no change is applied twice and nothing is ever overwritten.
+After a number of epochs the latest state of every key is written as a snapshot, and the epochs
+that follow go into a folder of their own.  Readers open the newest snapshot and the
+epochs after it, one committed attempt each, however long the stream has run.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from caremetrics.operators.latest import latest_per_key
-from caremetrics.sources.store import TableStore
+from caremetrics.sources.partitioned import PartitionedTable, hash_part
 
 SUCCESS = "_SUCCESS"
+# Partitions of a merged table; give a large one more.
+PARTS = 32
+# Epochs between two snapshots of a change log.
+SNAPSHOT_EVERY = 50
 
 
-def merge_latest(batch: DataFrame, root: str, table: str, keys: list[str], order: list[str]) -> None:
-    """Merge rows into a stored table: per key, the row with the greatest `order` stays."""
-    store = TableStore(batch.sparkSession, root)
-    rows = store.read(table).unionByName(batch) if store.exists(table) else batch
-    values = [c for c in batch.columns if c not in keys and c not in order]
-    store.replace(table, latest_per_key(rows, keys, order, values))
+def merged_table(spark: SparkSession, root: str, table: str, schema: T.StructType, keys: Sequence[str],
+                 order: Sequence[str], parts: int = PARTS) -> PartitionedTable:
+    return PartitionedTable(spark, f"{root.rstrip('/')}/{table}", schema, keys, order, hash_part(keys, parts))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,30 +53,51 @@ def _committed_attempts(spark: SparkSession, epoch_dir: str) -> list[str]:
     return sorted(out)
 
 
-def epoch_dir(sink: str, epoch_id: int) -> str:
-    return f"{sink.rstrip('/')}/epoch={epoch_id:012d}"
-
-
-def write_epoch(batch: DataFrame, sink: str, epoch_id: int) -> None:
-    """Write one micro-batch's changes once, however often the epoch is replayed."""
-    spark = batch.sparkSession
-    target = epoch_dir(sink, epoch_id)
-    if _committed_attempts(spark, target):
-        return
-    batch.write.mode("errorifexists").parquet(f"{target}/attempt={uuid.uuid4().hex}")
-
-
-def read_changes(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All committed changes of a change-log sink, one attempt per epoch."""
-    fs, p = _fs(spark, sink)
-    paths = []
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("epoch="):
-                attempts = _committed_attempts(spark, status.getPath().toString())
-                if attempts:
-                    paths.append(attempts[0])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def _numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers of the folders `<name>=<number>` in `folder`, ascending."""
+    fs, p = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+
+
+class ChangeLog:
+    """The latest row of every key, from changes written once per epoch and a snapshot now and then.
+
+    `order` decides which of two rows of a key is the later one.
+    """
+
+    def __init__(self, spark: SparkSession, sink: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str],
+                 snapshot_every: int = SNAPSHOT_EVERY):
+        self.spark, self.sink, self.schema = spark, sink.rstrip("/"), schema
+        self.keys, self.order, self.snapshot_every = list(keys), list(order), snapshot_every
+
+    def _snapshot(self, before: int | None = None) -> tuple[int, list[str]]:
+        """The newest committed snapshot (of epochs before `before`): its last epoch and its folder."""
+        for epoch in reversed(_numbered(self.spark, self.sink, "snapshot")):
+            attempts = _committed_attempts(self.spark, f"{self.sink}/snapshot={epoch}")
+            if attempts and (before is None or epoch < before):
+                return epoch, attempts[:1]
+        return -1, []
+
+    def _state(self, snapshot: tuple[int, list[str]]) -> DataFrame:
+        since, paths = snapshot
+        folder = f"{self.sink}/after={since}"
+        for epoch in _numbered(self.spark, folder, "epoch"):
+            paths = paths + _committed_attempts(self.spark, f"{folder}/epoch={epoch}")[:1]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        values = [c for c in self.schema.names if c not in self.keys and c not in self.order]
+        return latest_per_key(self.spark.read.schema(self.schema).parquet(*paths), self.keys, self.order, values).select(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        return self._state(self._snapshot())
+
+    def write(self, batch: DataFrame, epoch: int) -> None:
+        """Write one micro-batch's changes once, however often the epoch is replayed."""
+        snapshot = self._snapshot(before=epoch)
+        if epoch - snapshot[0] > self.snapshot_every:
+            self._state(snapshot).write.parquet(f"{self.sink}/snapshot={epoch - 1}/attempt={uuid.uuid4().hex}")
+            snapshot = self._snapshot(before=epoch)
+        target = f"{self.sink}/after={snapshot[0]}/epoch={epoch}"
+        if not _committed_attempts(self.spark, target):
+            batch.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")

@@ -10,6 +10,7 @@ from caremetrics.plans.evidence import is_a1c_lab
 from caremetrics.operators.latest import latest_per_key
 from caremetrics.sources.tables import read_table
 from caremetrics.streaming import jobs as streaming
+from caremetrics.streaming import sinks
 
 
 def _split(spark, df, folder, parts=3):
@@ -101,3 +102,23 @@ def test_dedupe_stream_restart_neither_loses_nor_repeats(spark, sf001):
                      base)
     assert got.count() == labs.select("lab_result_id").distinct().count()
     assert got.select("lab_result_id").distinct().count() == got.count()
+
+
+def test_change_log_opens_few_folders_after_many_epochs(spark, monkeypatch):
+    schema = "id long, seen long"
+    log = sinks.ChangeLog(spark, tempfile.mkdtemp(prefix="log-"), spark.createDataFrame([], schema).schema, ["id"], ["seen"],
+                          snapshot_every=3)
+    state = {}
+    for epoch in range(12):
+        changes = [(epoch % 4, epoch), (None, epoch)]
+        state |= dict(changes)
+        for _ in range(2):  # the second write is a replay
+            log.write(spark.createDataFrame(changes, schema), epoch)
+    opened, committed = [], sinks._committed_attempts
+
+    def counted(session, folder):
+        opened.append(folder)
+        return committed(session, folder)
+    monkeypatch.setattr(sinks, "_committed_attempts", counted)
+    assert {r.id: r.seen for r in log.read().collect()} == state
+    assert len(opened) <= 4
