@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from caremetrics.operators.joins import join_null_safe
 from caremetrics.session import checkpoint_dir
 
+# Rows that one task numbers with ease.
+HOT_ROWS = 1_000_000
+
 
 def _tagged(df: DataFrame, sort_cols: Sequence[Column], partitions: int | None) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -61,3 +64,21 @@ def with_group_position(df: DataFrame, groups: Sequence[str], order: Sequence[Co
     return (joined.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1)
                               .cast("long"))
                   .drop("_pid", "_local", "_first", "_offset"))
+
+
+def with_group_position_by_size(df: DataFrame, group: str, order: Sequence[Column], name: str = "seq",
+                                hot_rows: int = HOT_ROWS) -> DataFrame:
+    """`with_group_position` for many groups of which few are large; equal rows of `df` count once.
+
+    Groups of up to `hot_rows` rows are deduplicated and numbered by a window, all in one
+    shuffle.  Only larger ones, which are counted first, are spread over several tasks.
+    """
+    hot = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(group).checkpoint()
+    found = not hot.isEmpty()
+    ordinary = df.join(hot, group, "left_anti") if found else df
+    # A shuffle by the group also brings equal rows together.
+    numbered = (ordinary.repartition(group).distinct()
+                .withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long")))
+    if not found:
+        return numbered
+    return numbered.unionByName(with_group_position(df.join(hot, group, "left_semi").distinct(), [group], order, name))

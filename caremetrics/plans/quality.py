@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from caremetrics.functions.dates import as_date, date_lit, stay_days
 from caremetrics.functions.text import CODE_FORMAT_PATTERN, UUID_PATTERN
+from caremetrics.operators.joins import join_null_safe
 from caremetrics.sources.schemas import FOREIGN_KEYS, TABLES, spec
 from caremetrics.sources.tables import STORED
 
@@ -241,17 +242,54 @@ def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --- key checks fused into one shuffle ---------------------------------------------------------
 #
-# Every unique-key, foreign-key and orphan check reduces to counting, per check and key
-# value, the child rows and the parent rows that carry it.  Each table is scanned once
-# and emits one tagged (check, key, role) row per check it takes part in; a single
-# aggregate on (check, key), partial before the shuffle, then answers every check.
-
-def _key_rows(df: DataFrame, tags: list[tuple[int, str, int]]) -> DataFrame:
-    """(check, key, child, parent) rows: one per input row and tag (check, column, role)."""
-    entries = [F.struct(F.lit(check).alias("check"), F.col(column).cast("string").alias("key"),
-                        F.lit(1 - role).alias("child"), F.lit(role).alias("parent"))
-               for check, column, role in tags]
-    return df.select(F.inline(F.array(*entries)))
+# Columns that hold keys of one parent table form a domain: the parent's key and every column
+# that refers to it.  Each table is scanned once and emits a row for every such column; one
+# aggregate, partial before the shuffle, counts per key value how often each column of its
+# domain holds it.  Unique-key, foreign-key and orphan checks all follow from these counts.
+
+KeyColumn = tuple[str, str]  # table, column
+
+
+def _key_domains(foreign_keys, unique: Sequence[KeyColumn]) -> dict[KeyColumn, list[KeyColumn]]:
+    """Parent key column -> itself and the columns that refer to it."""
+    parent = {(child, column): (table, key) for child, column, table, key in foreign_keys}
+    domains: dict[KeyColumn, list[KeyColumn]] = {}
+    for column in [*parent.values(), *unique, *parent]:
+        members = domains.setdefault(parent.get(column, column), [])
+        if column not in members:
+            members.append(column)
+    return domains
+
+
+def _key_counts(tables: dict[str, DataFrame], domains: dict[KeyColumn, list[KeyColumn]]) -> DataFrame:
+    """(domain, key, n0, n1, ...): rows that hold the key in each column of the domain, the parent's first."""
+    entries: dict[str, list[Column]] = {}
+    for number, members in enumerate(domains.values()):
+        for place, (table, column) in enumerate(members):
+            entries.setdefault(table, []).append(F.struct(
+                F.lit(number).alias("domain"), F.lit(place).alias("place"), F.col(column).cast("string").alias("key")))
+    rows = _union([tables[t].select(F.inline(F.array(*e))) for t, e in entries.items()])
+    widest = max(map(len, domains.values()))
+    return rows.groupBy("domain", "key").agg(*(F.count_if(F.col("place") == i).alias(f"n{i}") for i in range(widest)))
+
+
+def _key_violations(place: int) -> dict[str, Column]:
+    """Offending rows of one key value for the column at `place` of its domain, by kind of check."""
+    n, known = F.col(f"n{place}"), F.col("n0") > 0
+    return {"unique_key": F.when(F.col("key").isNull(), n).otherwise(F.greatest(n - 1, F.lit(0))),
+            "foreign_key": F.when(F.col("key").isNotNull() & ~known, n).otherwise(0),
+            # A distinct value counts once here, and NULL is one.
+            "orphan_parent": F.when((n > 0) & (F.col("key").isNull() | ~known), 1).otherwise(0)}
+
+
+def _key_catalog(spark, domains: dict[KeyColumn, list[KeyColumn]], foreign_keys, unique, orphans: bool) -> DataFrame:
+    """One row per check: where its column stands, and how it is reported."""
+    place = {column: (number, i) for number, members in enumerate(domains.values()) for i, column in enumerate(members)}
+    checks = [(*place[c], "unique_key", *c) for c in unique]
+    checks += [(*place[child, column], "foreign_key", child, f"{column}->{parent}") for child, column, parent, _ in foreign_keys]
+    if orphans:
+        checks.append((*place["encounters", "patient_id"], "orphan_parent", "encounters", "patient_id"))
+    return spark.createDataFrame(checks, "domain int, place int, check_name string, table_name string, column_name string")
 
 
 def key_checks(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS, unique=None,
@@ -259,50 +297,29 @@ def key_checks(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS, unique=N
     """Unique-key, foreign-key and orphan-parent checks from one pass over each table.
 
     Returns the shared result columns plus duplicate_keys and orphan_keys (NULL where a
-    check has no such count).
+    check has no such count).  `orphans` needs the foreign keys to be checked as well.
     """
     unique = unique_key_targets() if unique is None else list(unique)
-    specs = []      # (check id, kind, table_name, column_name)
-    tags: dict[str, list[tuple[int, str, int]]] = {}
-    for table, column in unique:
-        i = len(specs)
-        specs.append((i, "unique_key", table, column))
-        tags.setdefault(table, []).append((i, column, 0))
-    for child, column, parent, parent_column in foreign_keys:
-        i = len(specs)
-        specs.append((i, "foreign_key", child, f"{column}->{parent}"))
-        tags.setdefault(child, []).append((i, column, 0))
-        tags.setdefault(parent, []).append((i, parent_column, 1))
-    if orphans:
-        i = len(specs)
-        specs.append((i, "orphan_parent", "encounters", "patient_id"))
-        tags.setdefault("encounters", []).append((i, "patient_id", 0))
-        tags.setdefault("patients", []).append((i, "patient_id", 1))
-    rows = reduce(DataFrame.unionByName, [_key_rows(tables[t], tg) for t, tg in tags.items()])
-    per_key = rows.groupBy("check", "key").agg(F.sum("child").alias("_c"), F.sum("parent").alias("_p"))
-    kind = F.element_at(F.create_map(*[x for i, k, _, _ in specs for x in (F.lit(i), F.lit(k))]), F.col("check"))
-    key, c, par = F.col("key"), F.col("_c"), F.col("_p")
-    unresolved = key.isNotNull() & (par == 0) & (c > 0)
-    violations = (F.when(kind == "unique_key", F.when(key.isNull(), c).otherwise(F.greatest(c - 1, F.lit(0))))
-                  .when(kind == "foreign_key", F.when(unresolved, c).otherwise(F.lit(0)))
-                  .otherwise(F.when((c > 0) & (key.isNull() | (par == 0)), F.lit(1)).otherwise(F.lit(0))))
-    per_check = per_key.groupBy("check").agg(
-        F.sum("_c").cast("long").alias("row_count"),
-        F.sum(violations).cast("long").alias("violation_count"),
-        F.count_if(key.isNotNull() & (c > 1)).alias("_dups"),
-        F.count_if(unresolved).alias("_orphans"))
-    catalog = per_check.sparkSession.createDataFrame(
-        [(i, k, t, col) for i, k, t, col in specs],
-        "check int, check_name string, table_name string, column_name string")
-    return (catalog.join(per_check, "check", "left").select(
-        "table_name", "check_name", "column_name",
-        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce("violation_count", F.lit(0)).cast("long").alias("violation_count"),
-        (F.coalesce("violation_count", F.lit(0)) == 0).alias("success"),
-        F.when(F.col("check_name") == "unique_key", F.coalesce("_dups", F.lit(0))).cast("long")
-         .alias("duplicate_keys"),
-        F.when(F.col("check_name") == "foreign_key", F.coalesce("_orphans", F.lit(0))).cast("long")
-         .alias("orphan_keys")))
+    domains = _key_domains(foreign_keys, unique)
+    counts = _key_counts(tables, domains)
+    sums = []
+    for i in range(max(map(len, domains.values()))):
+        violations, present = _key_violations(i), F.col("key").isNotNull()
+        sums.append(F.struct(
+            F.lit(i).alias("place"), F.sum(f"n{i}").alias("row_count"),
+            *(F.sum(v).alias(kind) for kind, v in violations.items()),
+            F.count_if(present & (F.col(f"n{i}") > 1)).alias("duplicates"),
+            F.count_if(violations["foreign_key"] > 0).alias("orphans")))
+    per_column = counts.groupBy("domain").agg(F.array(*sums).alias("columns")).select("domain", F.inline("columns"))
+    catalog = _key_catalog(counts.sparkSession, domains, foreign_keys, unique, orphans)
+    kind = F.col("check_name")
+    found = F.coalesce(F.when(kind == "unique_key", F.col("unique_key")).when(kind == "foreign_key", F.col("foreign_key"))
+                       .otherwise(F.col("orphan_parent")), F.lit(0)).cast("long")
+    return (catalog.join(per_column, ["domain", "place"], "left").withColumn("violation_count", found).select(
+        "table_name", "check_name", "column_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        "violation_count", (F.col("violation_count") == 0).alias("success"),
+        F.when(kind == "unique_key", F.coalesce("duplicates", F.lit(0))).cast("long").alias("duplicate_keys"),
+        F.when(kind == "foreign_key", F.coalesce("orphans", F.lit(0))).cast("long").alias("orphan_keys")))
 
 
 def orphan_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -347,11 +364,6 @@ def _offending_keys(tables: dict[str, DataFrame], as_of) -> list[DataFrame]:
     """(table_name, check_name, column_name, sample_key) for every offending row."""
     out = []
 
-    def tag(df, table, check, column, key):
-        return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                         F.lit(column).cast("string").alias("column_name"),
-                         F.col(key).cast("string").alias("sample_key"))
-
     for s in TABLES:
         df = tables[s.name]
         checks = row_level_checks(s.name, df, as_of)
@@ -367,20 +379,20 @@ def _offending_keys(tables: dict[str, DataFrame], as_of) -> list[DataFrame]:
         out.append(hits.where(F.size("_hits") > 0)
                    .select("sample_key", F.inline("_hits"))
                    .select("table_name", "check_name", "column_name", "sample_key"))
-    for table, column in unique_key_targets():
-        df = tables[table]
-        first = spec(table).key
-        dup_values = (df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-                        .where(F.col("_n") > 1).select(column))
-        offending = (df.where(F.col(column).isNull())
-                     .unionByName(df.join(dup_values, column, "left_semi")))
-        out.append(tag(offending, table, "unique_key", column, first))
-    for c, col, p, pcol in FOREIGN_KEYS:
-        keys = tables[c].select(col).where(F.col(col).isNotNull()).distinct()
-        parents = tables[p].select(F.col(pcol).alias(col)).distinct()
-        out.append(tag(keys.join(parents, col, "left_anti"), c, "foreign_key", f"{col}->{p}", col))
-    orphans = orphan_encounters(tables["encounters"], tables["patients"])
-    out.append(tag(orphans, "encounters", "orphan_parent", "patient_id", "patient_id"))
+    unique = unique_key_targets()
+    domains = _key_domains(FOREIGN_KEYS, unique)
+    counts = _key_counts(tables, domains)
+    broken = F.array(*(F.when(violation > 0, F.struct(F.lit(i).alias("place"), F.lit(kind).alias("check_name")))
+                       for i in range(max(map(len, domains.values()))) for kind, violation in _key_violations(i).items()))
+    catalog = _key_catalog(counts.sparkSession, domains, FOREIGN_KEYS, unique, True)
+    keys = (counts.select("domain", "key", F.inline(F.filter(broken, lambda b: b.isNotNull())))
+            .join(F.broadcast(catalog), ["domain", "place", "check_name"]))
+    # A broken key is its own sample, but a record number stands for the patients that hold it.
+    numbers = F.col("column_name") == "mrn"
+    sample = ["table_name", "check_name", "column_name"]
+    out.append(keys.where(~numbers).select(*sample, F.col("key").alias("sample_key")))
+    holders = tables["patients"].select(F.col("mrn").alias("key"), F.col("patient_id").alias("sample_key"))
+    out.append(join_null_safe(holders, keys.where(numbers).select("key", *sample), ["key"]).select(*sample, "sample_key"))
     return out
 
 
