@@ -87,6 +87,11 @@ def containment(a: Column, b: Column, size: int = SIZE) -> Column:
         F.size(F.array_intersect(seen, b)) / F.size(seen))
 
 
+def to_text(print_: Column) -> Column:
+    """A fingerprint as text: its hashes in hexadecimal, 16 digits each; empty for an empty one."""
+    return F.lower(F.array_join(F.transform(print_, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+
+
 def merge_fingerprints(df: DataFrame, keys: list[str], print_col: str = "fingerprint",
                        size: int = SIZE) -> DataFrame:
     """(keys, fingerprint): the fingerprint of all texts of each group together.
@@ -94,7 +99,7 @@ def merge_fingerprints(df: DataFrame, keys: list[str], print_col: str = "fingerp
     Spark ranks within tasks before it shuffles, so a task sends at most `size` hashes of a
     group, however large the group is.
     """
-    hashes = df.select(*keys, F.explode_outer(print_col).alias("hash")).distinct()
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("hash").asc_nulls_last()))
+    hashes = df.select(F.struct(*keys).alias("keys"), F.explode_outer(print_col).alias("hash")).distinct()
+    rank = F.row_number().over(Window.partitionBy("keys").orderBy(F.col("hash").asc_nulls_last()))
     return (hashes.withColumn("rank", rank).where(F.col("rank") <= size)
-            .groupBy(*keys).agg(F.sort_array(F.collect_list("hash")).alias(print_col)))
+            .groupBy("keys").agg(F.sort_array(F.collect_list("hash")).alias(print_col)).select("keys.*", print_col))

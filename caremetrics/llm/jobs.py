@@ -82,13 +82,13 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     prints = versions.select(
         "doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.fingerprint(text).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprints.fingerprint(F.col("next")).alias("next_fingerprint"))
-    own = F.col("fingerprint")
-    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         fingerprints.resemblance(own, F.col("edited_fingerprint")).alias("near_edited"),
-                         fingerprints.resemblance(own, F.col("next_fingerprint")).alias("near_next"))
+        fingerprints.fingerprint(text).alias("own"), fingerprints.fingerprint(F.col("edited")).alias("edited"),
+        fingerprints.fingerprint(F.col("next")).alias("next"))
+    own, edited = F.col("own"), F.col("edited")
+    return prints.select("doc_id", "n_chars", "edited_sha256", fingerprints.to_text(own).alias("fingerprint"),
+                         fingerprints.to_text(edited).alias("edited_fingerprint"),
+                         fingerprints.resemblance(own, edited).alias("near_edited"),
+                         fingerprints.resemblance(own, F.col("next")).alias("near_next"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
