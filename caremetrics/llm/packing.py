@@ -40,6 +40,8 @@ CACHED_WORDS = 500_000
 # UTF-8 of combining marks (U+0300 to U+033F, and U+0344) some of which form one character
 # with a small letter but not with its capital.  Texts that have them keep their case.
 CASE_MARKS = (b"\xcc", b"\xcd\x84")
+# Words in both cases and after different spaces, to tell which tokenizers `WordEncoder` can speed up.
+PROBE = "The CAT, an Example:  don't\tSIT \n on 123 the cat The"
 # Bytes of ids that a task gathers before it passes them on.
 GATHERED_BYTES = 4 << 20
 
@@ -115,14 +117,19 @@ def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, length, doc_tokens, ids) of the pieces of all documents.
 
-    `ids` holds the piece's token ids as little-endian 32-bit numbers.
+    `ids` holds the piece's token ids as little-endian 32-bit numbers.  The tokenizer must
+    ignore case and white space, as `WordEncoder` explains; another one is an error.
 
     `end_id` follows every document, so NULL, empty and blank texts are one token long.
     `start` counts the document's ids before the piece.  NULL and repeated ids are allowed;
     other columns of `df` are not read.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer_json = df.sparkSession.sparkContext.broadcast(file.read())
+        content = file.read()
+    probe = Tokenizer.from_str(content).encode(PROBE, add_special_tokens=False).ids
+    if WordEncoder(content).encode(PROBE.encode()) != struct.pack(f"<{len(probe)}I", *probe):
+        raise ValueError(f"{tokenizer_path} gives words other ids in other places or in capitals")
+    tokenizer_json = df.sparkSession.sparkContext.broadcast(content)
     schema = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
