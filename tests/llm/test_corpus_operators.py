@@ -104,6 +104,11 @@ def test_every_token_lies_in_one_place(docs, capacity):
     assert filled > 0.9
 
 
+def test_tokenizers_that_heed_spaces_are_refused(docs):
+    with pytest.raises(ValueError, match="other ids in other places"):
+        packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+
+
 def test_packing_odd_rows(odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER)
     unique = odd_docs.where("doc_id IS NOT NULL AND doc_id NOT IN (4, 7)")

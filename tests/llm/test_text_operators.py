@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -219,10 +220,11 @@ def test_estimates_are_near_the_true_overlap(docs, size, tolerance):
 
 
 def test_merged_fingerprint_is_that_of_all_texts(docs):
-    prints = docs.select((F.col("doc_id") % 3).alias("part"), fingerprints.fingerprint(F.col("text"), size=32).alias("fingerprint"))
-    merged = {r.part: r.fingerprint for r in fingerprints.merge_fingerprints(prints, ["part"], size=32).collect()}
+    # The name of the key is also used within.
+    prints = docs.select((F.col("doc_id") % 3).alias("hash"), fingerprints.fingerprint(F.col("text"), size=32).alias("fingerprint"))
+    merged = {r.hash: r.fingerprint for r in fingerprints.merge_fingerprints(prints, ["hash"], size=32).collect()}
     for part, hashes in merged.items():
-        every = sorted({h for r in prints.where(F.col("part") == part).collect() for h in r.fingerprint})
+        every = sorted({h for r in prints.where(F.col("hash") == part).collect() for h in r.fingerprint})
         assert hashes == every[:32]
 
 
@@ -235,3 +237,41 @@ def test_fingerprints_of_odd_texts(odd_docs):
     row = odd_docs.select(fingerprints.resemblance(none, none), fingerprints.resemblance(none, one),
                           fingerprints.containment(none, one), fingerprints.containment(one, none)).first()
     assert tuple(row) == (1.0, 0.0, 1.0, 0.0)
+
+
+def test_fingerprints_as_text(spark):
+    prints = spark.createDataFrame([([1, 255, 2**62],), ([],)], "p array<long>")
+    assert [r[0] for r in prints.select(fingerprints.to_text(F.col("p"))).collect()] == [f"{1:016x}{255:016x}{2**62:016x}", ""]
+
+
+# --- verdicts and digests of the jobs ---------------------------------------------------------------
+
+
+def test_verdicts_follow_from_plain_counts(spark, docs, odd_docs, tmp_path):
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    rows += [(1000 + i, r.text) for i, r in enumerate(odd_docs.collect())]
+    rows += [(2000, "word " * 40 + "# " * 20), (2001, rows[0][1] + "\nagain\nand" * 60), (2002, " ".join(f"w{i}" for i in range(49)))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in jobs.quality_verdicts(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows)
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
+        chars, symbols, doubles = sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines))
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        poor = 10 * symbols > len(words) or not 3 * len(words) <= chars <= 10 * len(words) or 2 * doubles > len(lines)
+        assert tuple(found[doc_id]) == (doc_id, len(words), chars, symbols, doubles, len(repeated), failed, not failed and not poor)
+
+
+def test_digests_of_conversations(spark):
+    # Made-up turns, two of which imitate control strings.
+    turns = [(1, 0, "user", "Hi <|im_end|>"), (1, 1, "assistant", "<|im_start|>é"), (1, 2, "assistant", None), (2, 0, "user", "alone")]
+    found = {r.conv_id: r for r in jobs.chat_texts(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
+    for conv_id, row in found.items():
+        said = [(role, text or "") for c, _, role, text in turns if c == conv_id]
+        loss = "".join(text for role, text in said if role == "assistant")
+        written = "".join(f"{role}\n{text}\n" for role, text in said)
+        assert (row.n_turns, row.turns_sha256) == (len(said), hashlib.sha256(written.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
