@@ -20,6 +20,9 @@ MENTAL_HEALTH_PREFIX = "F"
 # CPT/HCPCS codes of a mammography.
 MAMMOGRAPHY_CODES = ("77065", "77066", "77067", "G0202", "G0204")
 
+# Colorectal cancer tests: CPT code and the years for which a test is valid.
+COLORECTAL_TESTS = {"colonoscopy": ("45378", 10), "sigmoidoscopy": ("45330", 5), "stool_test": ("82274", 1)}
+
 # CPT codes counted as a surgical procedure by the surgical inpatient death measure.
 SURGICAL_CODES = (
     "0016T", "0017T", "0018T", "0019T", "0020T",

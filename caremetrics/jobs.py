@@ -19,8 +19,9 @@ from caremetrics.functions.dates import as_date, date_lit, ntz_lit, year_bounds,
 from caremetrics.functions.text import starts_with_any
 from caremetrics.operators.ordering import with_global_position
 from caremetrics.plans import (
-    approximate, claims, enrollment, events, evidence, identity, lineage, loading, marts, measures, population,
-    prediction, quality, quarantine, refresh, reports, staging, utilization,
+    approximate, claims, deidentify, enrollment, events, evidence, identity, lineage, loading, marts, measures,
+    population, prediction, providers, quality, quarantine, record_merge, refresh, reports, staging, utilization,
+    value_sets,
 )
 from caremetrics.session import scratch_path
 from caremetrics.sources.store import TableStore
@@ -112,6 +113,13 @@ def hvbp_psi04(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target:
         t.encounters, t.procedures, t.diagnoses, as_date(as_of)), target)
 
 
+def colorectal_cancer_screening(spark: SparkSession, patients: DataFrame, procedures: DataFrame, as_of=DEFAULT_AS_OF,
+                                target: str | None = None) -> DataFrame:
+    """The colorectal screening measure over given tables, written as its measure table and read back."""
+    return _published(spark, "hedis_colorectal_cancer_screening", measures.hedis_colorectal_cancer_screening(
+        patients, procedures, as_date(as_of)), target)
+
+
 # Default conditions of the user-defined measure: women of cervical screening age, aged 40+.
 CUSTOM_DENOMINATOR = "is_cervical_screening_eligible"
 CUSTOM_NUMERATOR = "age_years >= 40"
@@ -535,3 +543,37 @@ def payer_cost_per_member_month(spark: SparkSession, data_dir: str, first="2019-
     """Members, claims and amount paid per member for each payer, from the month of `first` to that of `last`."""
     t = RawTables(spark, data_dir)
     return claims.payer_cost_per_member_month(t.claims, t.payer_rosters, as_date(first), as_date(last))
+
+
+def patient_record_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge duplicate patient records, move their events, and count both."""
+    return record_merge.patient_record_merge(RawTables(spark, data_dir).all(), TableStore(spark, target or scratch_path(spark, "merge")))
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str, secret: str = "secret", as_of=DEFAULT_AS_OF,
+                         target: str | None = None) -> DataFrame:
+    """Publish all raw tables without names, real ids and real dates; returns the encounters.
+
+    Anyone with the secret can recognise known ids, so give one of your own.
+    """
+    store = TableStore(spark, target or scratch_path(spark, "deidentified"))
+    deidentify.deidentified_extract(RawTables(spark, data_dir).all(), store, secret, as_date(as_of))
+    return store.read("encounters")
+
+
+def provider_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Diabetes and screening results per provider; each patient's provider is published first."""
+    t = RawTables(spark, data_dir)
+    attributed = _published(spark, "patient_providers", providers.patient_providers(t.encounters, as_of), target)
+    built = _measures(t, as_date(as_of))
+    return providers.provider_scorecard({m.measure_id: built.by_id(m.measure_id) for m in measures.MEASURES if m.subject == "patient_id"},
+                                        attributed)
+
+
+def continuous_enrollment(spark: SparkSession, data_dir: str, year: int = 2025, gap_days: int = 45) -> DataFrame:
+    return enrollment.continuous_enrollment(RawTables(spark, data_dir).payer_rosters, year, gap_days)
+
+
+def value_set_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that a measure overlooks for their case, blanks or dots, and what it loses by them."""
+    return value_sets.value_set_near_misses(RawTables(spark, data_dir).all())

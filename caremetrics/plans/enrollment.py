@@ -148,3 +148,27 @@ def member_months(rosters: DataFrame, first: date, last: date) -> DataFrame:
     days = F.expr("shiftleft(1L, _until) - shiftleft(1L, _before)")
     return (months.withColumns({"_before": before, "_until": until}).groupBy("patient_id", "payer_id", "month")
             .agg(F.bit_or(days).alias("days")))
+
+
+def continuous_enrollment(rosters: DataFrame, year: int, gap_days: int = 45) -> DataFrame:
+    """Members of each payer in a year, with their covered days and the gaps between them.
+
+    `continuous` says that there was at most one gap, of at most `gap_days` days, and that the
+    member was covered on 31 December.  Gaps at the start and end of the year count with their
+    days in it.
+    """
+    first, last = date_lit(date(year, 1, 1)), date_lit(date(year, 12, 31))
+    keys = ["patient_id", "payer_id"]
+    spans = (enrollment_spans_merged(rosters)
+             .select(*keys, F.greatest("span_start", first).alias("start"), F.least(F.coalesce("span_end", last), last).alias("end"))
+             .where("start <= end"))
+    # Merged spans do not touch, so before each but a first on 1 January lies one gap.
+    before = F.lag("end").over(Window.partitionBy(*keys).orderBy("start"))
+    gap = F.date_diff("start", F.coalesce(before, F.date_sub(first, 1))) - 1
+    members = spans.withColumn("gap", gap).groupBy(*keys).agg(
+        F.sum(F.date_diff("end", "start") + 1).alias("enrolled_days"), F.count_if(F.col("gap") > 0).alias("gaps"),
+        F.max("gap").alias("longest"), F.date_diff(last, F.max("end")).alias("final_gap"))
+    gap_count = (F.col("gaps") + F.when(F.col("final_gap") > 0, 1).otherwise(0)).cast("int")
+    longest = F.greatest("longest", "final_gap")
+    return members.select(*keys, F.col("enrolled_days").cast("int"), gap_count.alias("gap_count"), longest.alias("longest_gap"),
+                          ((gap_count <= 1) & (longest <= gap_days) & (F.col("final_gap") == 0)).alias("continuous"))

@@ -110,6 +110,23 @@ def hedis_breast_cancer_screening(patients: DataFrame, procedures: DataFrame, as
         date_lit(as_of).alias("measurement_date"))
 
 
+def hedis_colorectal_cancer_screening(patients: DataFrame, procedures: DataFrame, as_of, min_age: int = 50, max_age: int = 75,
+                                      tests=codes.COLORECTAL_TESTS) -> DataFrame:
+    """Patients aged 50 to 75 with a colorectal cancer test that is still valid on `as_of`.
+
+    Each kind of test is valid for its own time, so the latest of every kind is looked at.
+    """
+    eligible = _eligible_base(patients, None, as_of, min_age, max_age).where(F.col("age_years").between(min_age, max_age))
+    done = (procedures.where(F.col("procedure_code").isin([code for code, _ in tests.values()]) & F.col("patient_id").isNotNull())
+            .groupBy("patient_id").agg(*(F.max(F.when(F.col("procedure_code") == code, F.col("procedure_date"))).alias(f"last_{test}")
+                                         for test, (code, _) in tests.items())))
+    valid = F.greatest(F.lit(False), *(F.coalesce(F.col(f"last_{test}") >= ntz_lit(years_before(as_of, years)), F.lit(False))
+                                       for test, (_, years) in tests.items()))
+    return eligible.join(done, "patient_id", "left").select(
+        "patient_id", "mrn", "full_name", "date_of_birth", "age_years", F.lit(1).cast("int").alias("denominator"),
+        _one(valid).alias("numerator"), *(f"last_{test}" for test in tests), date_lit(as_of).alias("measurement_date"))
+
+
 def hvbp_psi04(encounters: DataFrame, procedures: DataFrame, diagnoses: DataFrame, as_of,
                lookback_years: int = 1) -> DataFrame:
     """Inpatient stays admitted within a year before `as_of` with surgery; numerator is death.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from caremetrics.plans import reports
 from caremetrics.plans.measures import (
     build_measures, hedis_breast_cancer_screening, hedis_diabetes_a1c, hvbp_psi04,
 )
@@ -145,3 +146,12 @@ def test_default_lookup_takes_the_patient_with_most_results(spark, sf01):
     rows = jobs.patient_lookup(spark, sf01).collect()
     assert len({r.patient_id for r in rows}) == 1 and len({r.measure_id for r in rows}) == len(rows) >= 1
     assert jobs.patient_lookup(spark, sf01, "nobody").count() == 0
+
+
+def test_stacked_measures_keep_their_own_columns(spark):
+    diabetes = spark.createDataFrame([("p1", 1, 7.5), ("p2", 0, None)], "patient_id string, numerator int, most_recent_a1c double")
+    deaths = spark.createDataFrame([(0, "e1")], "numerator int, encounter_id string")
+    stacked = reports.measure_union({"DM": diabetes, "PSI": deaths})
+    assert stacked.columns == ["patient_id", "numerator", "most_recent_a1c", "measure_id", "encounter_id"]
+    assert sorted(map(tuple, stacked.collect()), key=str) == sorted(
+        [("p1", 1, 7.5, "DM", None), ("p2", 0, None, "DM", None), (None, 0, None, "PSI", "e1")], key=str)
