@@ -63,7 +63,8 @@ class PartitionedTable:
 
     def _put_in_place(self, staged: str) -> None:
         rows = self.spark.read.schema(self._stored().schema).parquet(staged)
-        (rows.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Small partitions get one file; a large one is split over several tasks.
+        (rows.hint("rebalance", F.col(PART)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.path))
 
     def _finish_earlier_merge(self) -> None:

@@ -13,10 +13,11 @@ a watermark to drop late rows: late rows are part of the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caremetrics.functions.dates import date_lit
 from caremetrics.functions.text import CODE_FORMAT_PATTERN, plain_number
 from caremetrics.operators.latest import latest_per_key
 from caremetrics.plans.evidence import is_a1c_lab
@@ -175,3 +176,51 @@ def streaming_dq_counts(spark: SparkSession, folder: str, checkpoint: str, sink:
         F.count(F.lit(1)).alias("distinct_ids"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
           for c in ("null_patient_id", "null_encounter_id", "null_code", "bad_code_format", "late_rows")])
+
+
+# --- claims standing in each status at the end of a month ---------------------------------------------
+
+BACKLOG_SCHEMA = T.StructType([
+    T.StructField("claim_number", T.StringType()), T.StructField("arrived", T.DateType()),
+    T.StructField("created_at", T.TimestampNTZType()), T.StructField("claim_id", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("total_charges", CLAIMS.schema["total_charges"].dataType),
+])
+
+
+def month_end_submissions(claims: DataFrame) -> DataFrame:
+    """The last submission of each claim number in every month in which one arrived."""
+    rows = claims.where("claim_number IS NOT NULL AND created_at IS NOT NULL").withColumn("arrived", F.trunc("created_at", "month"))
+    return latest_per_key(rows, ["claim_number", "arrived"], ["created_at", "claim_id"], ["status", "total_charges"])
+
+
+def claims_backlog(submissions: DataFrame, first, last) -> DataFrame:
+    """(month, status, claim_count, total_charges) at the end of each month from `first` to `last`.
+
+    A submission adds its claim to a status in the month it arrives, and the claim's next one takes it
+    out again.  These changes are summed per month and status, and running totals over
+    the months give the state, so no claim is listed for every month in which it stands.
+    """
+    begin, end = F.trunc(date_lit(first), "month"), F.trunc(date_lit(last), "month")
+    following = F.lead("arrived").over(Window.partitionBy("claim_number").orderBy("arrived"))
+    charges = F.coalesce("total_charges", F.lit(0)).cast("decimal(20,2)")
+    changes = F.array(F.struct(F.greatest("arrived", begin).alias("month"), F.lit(1).alias("claims"), charges.alias("charges")),
+                      F.struct(F.greatest("following", begin).alias("month"), F.lit(-1).alias("claims"), (-charges).cast("decimal(20,2)").alias("charges")))
+    moved = (submissions.withColumn("following", following).select("status", "following", F.inline(changes))
+             .where((F.col("month") <= end) & ((F.col("claims") > 0) | F.col("following").isNotNull()))
+             .groupBy("status", "month").agg(F.sum("claims").alias("claims"), F.sum("charges").alias("charges")))
+    by_month = Window.partitionBy("status").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    levels = moved.select("status", F.sum("claims").over(so_far).alias("claim_count"), F.sum("charges").over(so_far).alias("total_charges"), "month",
+                          F.coalesce(F.add_months(F.lead("month").over(by_month), -1), end).alias("until"))
+    return (levels.where("claim_count > 0")
+            .select(F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"), "status",
+                    F.col("claim_count").cast("long"), F.col("total_charges").cast("decimal(20,2)")))
+
+
+def streaming_claims_backlog(spark: SparkSession, folder: str, checkpoint: str, sink: str, first="2019-01-01", last="2025-12-31",
+                             files_per_batch: int | None = None, until_caught_up: bool = True) -> DataFrame:
+    """Month-end state of the claims streamed so far: how many stand in each status, and their charges."""
+    log = ChangeLog(spark, sink, BACKLOG_SCHEMA, ["claim_number", "arrived"], ["created_at", "claim_id"])
+    _run(source(spark, folder, CLAIMS.schema, files_per_batch).writeStream.foreachBatch(
+        lambda batch, epoch: log.write(month_end_submissions(batch).select(*BACKLOG_SCHEMA.names), epoch)), checkpoint, until_caught_up)
+    return claims_backlog(log.read(), first, last)
