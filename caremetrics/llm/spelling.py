@@ -30,9 +30,9 @@ MIN_CHARS, MIN_COUNT = 6, 5
 TIMES = 5
 # Entries of the vocabulary in one bucket, on average; each word has up to four.
 BUCKET_ENTRIES = 20_000
-# Marks a path of the composition that has made no edit yet.
-UNEDITED = ""
-EDITED = "*"
+# Whether a path of the composition has made its edit.  Neither is a letter; a path that has just
+# passed a letter too many holds that letter instead.
+UNEDITED, EDITED = "", "edited"
 
 State = tuple[bool, tuple[tuple[str, int], ...]]
 

@@ -153,7 +153,7 @@ def one_edit(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
-@given(st.sets(st.text("abß", max_size=6), max_size=30))
+@given(st.sets(st.text("ab*", max_size=6), max_size=30))
 @settings(max_examples=200, deadline=None)
 def test_composition_yields_every_pair_once(words):
     acceptor = spelling.Acceptor()
