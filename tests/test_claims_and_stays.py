@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caremetrics.operators.next_event import join_next_event
 from caremetrics.plans import approximate, claims, enrollment, utilization
 from caremetrics.sources.x12 import read_service_lines
-from tests.test_loading_constraints import made_up
+from tests.conftest import made_up
 
 DAY = dt.datetime(2024, 1, 1)
 

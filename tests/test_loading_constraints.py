@@ -11,18 +11,13 @@ from pyspark.sql import functions as F
 from caremetrics import jobs
 from caremetrics.plans.quarantine import QUARANTINE, load_with_quarantine
 from caremetrics.sources.partitioned import PART, STAGED, PartitionedTable, hash_part
-from caremetrics.sources.schemas import TABLES, spec
+from caremetrics.sources.schemas import TABLES
 from caremetrics.sources.store import TableStore
+from tests.conftest import made_up
 
 DAY = dt.datetime(2024, 5, 1)
 
 
-def made_up(spark, table: str, rows: list[dict]):
-    """Made-up rows of a raw table; columns that are not given are NULL."""
-    names = spec(table).column_names
-    return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], spec(table).schema)
-
-
 @pytest.fixture(scope="module")
 def small(spark):
     """A patient whose record number an older one holds, and a chain of rows that refers to that patient."""

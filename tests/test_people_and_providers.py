@@ -16,7 +16,7 @@ from caremetrics.sources.fhir import PATIENT_ID, RECORD_NUMBER, read_observation
 from caremetrics.sources.schemas import TABLES
 from caremetrics.sources.store import TableStore
 from caremetrics.sources.tables import read_table
-from tests.test_loading_constraints import made_up
+from tests.conftest import made_up
 
 DAY = dt.datetime(2024, 5, 1)
 
