@@ -10,8 +10,6 @@ sqrt(r (1 - r) / k), at most 0.032 for the default k.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,25 +22,23 @@ SHINGLE_WORDS = 5
 SIZE = 256
 # Hashes keep 63 bits, so that they sort alike as signed and unsigned numbers.
 HASH_RANGE = float(1 << 63)
-# Shingles hashed at once, a bound on memory for very long texts.
-SHINGLE_BLOCK = 1 << 16
+# An odd number with mixed bits, which spreads every bit of a hash over the higher ones.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def smallest_hashes(text: bytes | None, shingle_words: int = SHINGLE_WORDS, size: int = SIZE) -> np.ndarray:
-    """Sorted distinct hashes of a UTF-8 text's shingles, the `size` smallest."""
+    """Sorted distinct hashes of a UTF-8 text's shingles, the `size` smallest.
+
+    Words are hashed one by one, and the hash of a shingle is mixed from those of its words in order.
+    """
     words = (text or b"").split()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     width = min(shingle_words, len(words))
-    joined = b" ".join(words)
-    ends = list(accumulate((len(w) + 1 for w in words), initial=0))
-    total = len(words) - width + 1 if words else 0
-    kept = np.empty(0, dtype=np.int64)
-    for first in range(0, total, SHINGLE_BLOCK):
-        last = min(first + SHINGLE_BLOCK, total)
-        spans = zip(ends[first:last], ends[first + width:last + width])
-        hashes = np.fromiter((xxhash.xxh64_intdigest(joined[s:e - 1]) >> 1 for s, e in spans),
-                             dtype=np.int64, count=last - first)
-        kept = np.unique(np.concatenate((kept, hashes)))[:size]
-    return kept
+    mixed = np.zeros(len(words) - width + 1 if words else 0, np.uint64)
+    for place in range(width):
+        mixed = (mixed ^ hashes[place:place + len(mixed)]) * MULTIPLIER
+        mixed ^= mixed >> np.uint64(32)
+    return np.unique((mixed >> np.uint64(1)).view(np.int64))[:size]
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, size: int = SIZE) -> Column:
@@ -88,8 +84,8 @@ def containment(a: Column, b: Column, size: int = SIZE) -> Column:
 
 
 def to_text(print_: Column) -> Column:
-    """A fingerprint as text: its hashes in hexadecimal, 16 digits each; empty for an empty one."""
-    return F.lower(F.array_join(F.transform(print_, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+    """A fingerprint as text: its hashes as decimal numbers, joined by spaces; empty for an empty one."""
+    return F.array_join(print_.cast("array<string>"), " ")
 
 
 def merge_fingerprints(df: DataFrame, keys: list[str], print_col: str = "fingerprint",

@@ -241,7 +241,7 @@ def test_fingerprints_of_odd_texts(odd_docs):
 
 def test_fingerprints_as_text(spark):
     prints = spark.createDataFrame([([1, 255, 2**62],), ([],)], "p array<long>")
-    assert [r[0] for r in prints.select(fingerprints.to_text(F.col("p"))).collect()] == [f"{1:016x}{255:016x}{2**62:016x}", ""]
+    assert [r[0] for r in prints.select(fingerprints.to_text(F.col("p"))).collect()] == [f"1 255 {2**62}", ""]
 
 
 # --- verdicts and digests of the jobs ---------------------------------------------------------------
