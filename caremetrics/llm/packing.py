@@ -15,15 +15,19 @@ are put together first-fit, largest first.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from caremetrics.operators.ordering import with_group_position
 from caremetrics.session import checkpoint_dir
@@ -40,10 +44,13 @@ CACHED_WORDS = 500_000
 # UTF-8 of combining marks (U+0300 to U+033F, and U+0344) some of which form one character
 # with a small letter but not with its capital.  Texts that have them keep their case.
 CASE_MARKS = (b"\xcc", b"\xcd\x84")
+# A word of small letters, perhaps with punctuation marks after them.
+MARKS = rb"[!-/:-@\[-`{-~]*"
+PLAIN_WORD = re.compile(rb"([a-z]+)(" + MARKS + rb")")
 # Words in both cases and after different spaces, to tell which tokenizers `WordEncoder` can speed up.
 PROBE = "The CAT, an Example:  don't\tSIT \n on 123 the cat The"
-# Bytes of ids that a task gathers before it passes them on.
-GATHERED_BYTES = 4 << 20
+# Bytes of text that a task encodes together.
+TOGETHER_BYTES = 4 << 20
 
 
 def harmonic_classes(capacity: int = CAPACITY) -> list[int]:
@@ -76,7 +83,7 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
 
 
 class WordEncoder:
-    """Ids of a text by a tokenizer that ignores case and white space and never joins words over it.
+    """Ids of texts by a tokenizer that ignores case and white space and never joins words over it.
 
     Such a tokenizer gives each word the same ids in every text, so ids are remembered, as
     little-endian 32-bit numbers, while there is room; frequent words come early.
@@ -86,31 +93,75 @@ class WordEncoder:
         self.tokenizer = _tokenizer(tokenizer_json)
         # Unlike other words, these are found only in their own case.
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        self.marks = lru_cache(maxsize=10_000)(self._marks)
         self.known: dict[bytes, bytes] = {}
+        # No added token may fit into a plain word, and the tokenizer must not mark where words start.
+        self.has_plain = not any(re.fullmatch(rb"[a-z]*" + MARKS, token) for token in self.added)
+        probe = list(set(PROBE.lower().encode().split()))
+        self.has_plain &= self._word_ids(probe) == self._others(probe)
 
     def encode(self, text: bytes) -> bytes:
-        if not any(mark in text for mark in CASE_MARKS):
-            lower = text.lower()
-            if all(lower.count(token) == text.count(token) for token in self.added):
-                text = lower
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        self._learn(new)
-        ids = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > CACHED_WORDS:
-            for word in new:
-                del self.known[word]
-        return ids
-
-    def _learn(self, words: list[bytes]) -> None:
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text; every different word of them is looked up once."""
+        split = pc.ascii_split_whitespace(pa.array(map(self._fold, texts), pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.known.get, different))
+        new = self._word_ids([word for word, ids in zip(different, known) if ids is None])
+        self.known.update(islice(new.items(), CACHED_WORDS - len(self.known)))
+        known = [new[word] if ids is None else ids for word, ids in zip(different, known)]
+        ids = pa.array(known, pa.large_binary()).take(words.indices)
+        _, starts, content = ids.buffers()
+        text_ends = np.frombuffer(starts, dtype=np.int64)[split.offsets.to_numpy()].tolist()
+        return [content[a:b].to_pybytes() for a, b in pairwise(text_ends)]
+
+    def _fold(self, text: bytes) -> bytes:
+        """The text in small letters where that leaves its ids alone."""
+        if any(mark in text for mark in CASE_MARKS):
+            return text
+        lower = text.lower()
+        return lower if all(lower.count(token) == text.count(token) for token in self.added) else text
+
+    def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        plain = {word: found for word in words if (found := PLAIN_WORD.fullmatch(word))} if self.has_plain else {}
+        letters = self._letters(list({found[1] for found in plain.values()}))
+        ids = {word: letters[found[1]] + self.marks(found[2]) for word, found in plain.items()}
+        return ids | self._others([word for word in words if word not in plain])
+
+    def _letters(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words of small letters, which the model takes as they are: nothing to replace, nowhere to split."""
+        encoded = self.letters.encode(b" ".join(words).decode(), add_special_tokens=False)
+        tokens = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(words))
+        return _by_word(words, encoded.ids, np.cumsum(tokens))
+
+    def _others(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encode the words as one text, which is faster, and tell them apart by position."""
         texts = [w.decode() for w in words]
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = struct.pack(f"<{len(encoded)}I", *encoded.ids)
         word_ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
         token_starts = np.fromiter((start for start, _ in encoded.offsets), dtype=np.int64, count=len(encoded))
-        ends = (4 * np.searchsorted(token_starts, word_ends)).tolist()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+        return _by_word(words, encoded.ids, np.searchsorted(token_starts, word_ends))
+
+    def _marks(self, marks: bytes) -> bytes:
+        return self._others([marks])[marks]
+
+
+def _by_word(words: list[bytes], ids: list[int], ends: np.ndarray) -> dict[bytes, bytes]:
+    """The ids of each word, given where they end in `ids`."""
+    packed, ends = struct.pack(f"<{len(ids)}I", *ids), (4 * ends).tolist()
+    return {word: packed[a:b] for word, a, b in zip(words, [0, *ends], ends)}
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of the batch in parts of about `TOGETHER_BYTES` of text."""
+    read = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(read // TOGETHER_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY,
@@ -135,25 +186,18 @@ def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(tokenizer_json.value), struct.pack("<I", end_id)
-
-        def with_ids(batch: pa.RecordBatch, pieces: list[dict]) -> pa.RecordBatch:
-            cut_ = pa.RecordBatch.from_pylist(pieces, schema)
-            return pa.RecordBatch.from_arrays([batch["id"].take(cut_["row"]), *cut_.columns[1:]],
-                                              names=["id", *schema.names[1:]])
-        for batch in batches:
-            pieces, gathered = [], 0
-            for row, text in enumerate(batch["text"]):
-                ids = encoder.encode(text.as_py() or b"") + end
+        for batch in (part for whole in batches for part in _parts(whole)):
+            pieces = []
+            for row, ids in enumerate(encoder.encode_all([text or b"" for text in batch["text"].to_pylist()])):
+                ids += end
                 start, tokens = 0, len(ids) // 4
                 for length in cut_lengths(tokens, capacity):
                     pieces.append({"row": row, "start": start, "length": length, "doc_tokens": tokens,
                                    "ids": ids[4 * start:4 * (start + length)]})
                     start += length
-                gathered += len(ids)
-                if gathered > GATHERED_BYTES:
-                    yield with_ids(batch, pieces)
-                    pieces, gathered = [], 0
-            yield with_ids(batch, pieces)
+            cut_ = pa.RecordBatch.from_pylist(pieces, schema)
+            yield pa.RecordBatch.from_arrays([batch["id"].take(cut_["row"]), *cut_.columns[1:]],
+                                             names=["id", *schema.names[1:]])
 
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

@@ -7,10 +7,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Metaspace, Sequence, WhitespaceSplit
 
 from caremetrics.llm import byte_bpe, jobs, packing, sharding, url_filter
 from caremetrics.llm.url_filter import ALLOW, BLOCK, UrlRule
@@ -73,6 +77,17 @@ def test_cut_lengths_add_up(tokens, capacity):
     assert sum(lengths) == tokens and all(0 < n <= capacity for n in lengths)
 
 
+def test_tokenizers_that_mark_the_start_of_words_keep_their_ids():
+    tokenizer = Tokenizer(WordLevel({"?": 0, "\u2581the": 1, "\u2581cat": 2, "the": 3}, unk_token="?"))
+    tokenizer.normalizer = Lowercase()
+    tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), Metaspace()])
+    ids = packing.WordEncoder(tokenizer.to_str()).encode(b"The cat\nthe dog")
+    assert np.frombuffer(ids, dtype="<u4").tolist() == [1, 2, 1, 0]
+
+
+WORD_ENCODER = []
+
+
 def check_packing(rows, texts, capacity):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER))
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -118,6 +133,44 @@ def test_packing_odd_rows(odd_docs, no_docs):
     assert jobs.pack_documents(no_docs).count() == 0
 
 
+def test_only_words_with_other_characters_are_searched_for_places_to_split(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    tokenizer, searched = encoder.tokenizer, []
+
+    class Recorder:
+        def encode(self, text, **options):
+            searched.extend(text.split())
+            return tokenizer.encode(text, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Recorder())
+    texts = ["Stop; stop. stop! go", "", "don't GO... a1 été, go.", " the end?!\n"]
+    for text, ids in zip(texts, encoder.encode_all([t.encode() for t in texts])):
+        assert ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert sorted(searched) == sorted([";", ".", "!", "...", "?!", "don't", "a1", "été,"])
+
+
+@given(st.lists(st.text(alphabet=st.sampled_from(" \n'stre!?.<|>a1é\u0301東\U0001f600"), max_size=40), max_size=4))
+@settings(max_examples=300, deadline=None)
+def test_texts_encoded_together_have_their_own_ids(texts):
+    if not WORD_ENCODER:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
+            WORD_ENCODER.append(packing.WordEncoder(file.read()))
+    encoder, = WORD_ENCODER
+    ids = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode_all([t.encode() for t in texts]) == [np.array(i, dtype="<u4").tobytes() for i in ids]
+
+
+@pytest.mark.parametrize("together", [1, 50, 10**6])
+def test_batches_are_read_in_parts(monkeypatch, together):
+    monkeypatch.setattr(packing, "TOGETHER_BYTES", together)
+    for texts in ([], [None], [b"a" * 60, None, b"", b"b c", b"d" * 200, b"e"]):
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["text"])
+        parts = [part["text"].to_pylist() for part in packing._parts(batch)]
+        assert [text for part in parts for text in part] == texts
+        assert all(sum(len(t or b"") for t in part[1:]) <= together for part in parts)
+
+
 # --- url rules ------------------------------------------------------------------------------------
 
 RULES = [UrlRule("net", "/", BLOCK), UrlRule("example.net", "/en/", ALLOW), UrlRule("a.b.org", "", BLOCK)]
