@@ -40,7 +40,7 @@ FULL = 0.97
 # Above WHOLE, each class holds this many times as many pieces per sequence as the one before.
 CLASS_STEP = 1.05
 # Words whose ids a task remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 # UTF-8 of combining marks (U+0300 to U+033F, and U+0344) some of which form one character
 # with a small letter but not with its capital.  Texts that have them keep their case.
 CASE_MARKS = (b"\xcc", b"\xcd\x84")
@@ -50,7 +50,7 @@ PLAIN_WORD = re.compile(rb"([a-z]+)(" + MARKS + rb")")
 # Words in both cases and after different spaces, to tell which tokenizers `WordEncoder` can speed up.
 PROBE = "The CAT, an Example:  don't\tSIT \n on 123 the cat The"
 # Bytes of text that a task encodes together.
-TOGETHER_BYTES = 4 << 20
+TOGETHER_BYTES = 2 << 20
 
 
 def harmonic_classes(capacity: int = CAPACITY) -> list[int]:
@@ -95,7 +95,6 @@ class WordEncoder:
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = WhitespaceSplit()
-        self.marks = lru_cache(maxsize=10_000)(self._marks)
         self.known: dict[bytes, bytes] = {}
         # No added token may fit into a plain word, and the tokenizer must not mark where words start.
         self.has_plain = not any(re.fullmatch(rb"[a-z]*" + MARKS, token) for token in self.added)
@@ -129,7 +128,8 @@ class WordEncoder:
     def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
         plain = {word: found for word in words if (found := PLAIN_WORD.fullmatch(word))} if self.has_plain else {}
         letters = self._letters(list({found[1] for found in plain.values()}))
-        ids = {word: letters[found[1]] + self.marks(found[2]) for word, found in plain.items()}
+        marks = self._others(list({found[2] for found in plain.values()}))
+        ids = {word: letters[found[1]] + marks[found[2]] for word, found in plain.items()}
         return ids | self._others([word for word in words if word not in plain])
 
     def _letters(self, words: list[bytes]) -> dict[bytes, bytes]:
@@ -146,9 +146,6 @@ class WordEncoder:
         token_starts = np.fromiter((start for start, _ in encoded.offsets), dtype=np.int64, count=len(encoded))
         return _by_word(words, encoded.ids, np.searchsorted(token_starts, word_ends))
 
-    def _marks(self, marks: bytes) -> bytes:
-        return self._others([marks])[marks]
-
 
 def _by_word(words: list[bytes], ids: list[int], ends: np.ndarray) -> dict[bytes, bytes]:
     """The ids of each word, given where they end in `ids`."""
@@ -184,20 +181,24 @@ def token_pieces(df: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     schema = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
+    def cut_part(encoder: WordEncoder, part: pa.RecordBatch) -> pa.RecordBatch:
+        pieces, end = [], struct.pack("<I", end_id)
+        for row, ids in enumerate(encoder.encode_all([text or b"" for text in part["text"].to_pylist()])):
+            ids += end
+            start, tokens = 0, len(ids) // 4
+            for length in cut_lengths(tokens, capacity):
+                pieces.append({"row": row, "start": start, "length": length, "doc_tokens": tokens,
+                               "ids": ids[4 * start:4 * (start + length)]})
+                start += length
+        cut_ = pa.RecordBatch.from_pylist(pieces, schema)
+        return pa.RecordBatch.from_arrays([part["id"].take(cut_["row"]), *cut_.columns[1:]],
+                                          names=["id", *schema.names[1:]])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json.value), struct.pack("<I", end_id)
-        for batch in (part for whole in batches for part in _parts(whole)):
-            pieces = []
-            for row, ids in enumerate(encoder.encode_all([text or b"" for text in batch["text"].to_pylist()])):
-                ids += end
-                start, tokens = 0, len(ids) // 4
-                for length in cut_lengths(tokens, capacity):
-                    pieces.append({"row": row, "start": start, "length": length, "doc_tokens": tokens,
-                                   "ids": ids[4 * start:4 * (start + length)]})
-                    start += length
-            cut_ = pa.RecordBatch.from_pylist(pieces, schema)
-            yield pa.RecordBatch.from_arrays([batch["id"].take(cut_["row"]), *cut_.columns[1:]],
-                                             names=["id", *schema.names[1:]])
+        encoder = WordEncoder(tokenizer_json.value)
+        yield from (cut_part(encoder, part) for batch in batches for part in _parts(batch))
+        # The worker process outlives the task, and others need the memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

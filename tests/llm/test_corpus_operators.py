@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -161,6 +163,19 @@ def test_texts_encoded_together_have_their_own_ids(texts):
     assert encoder.encode_all([t.encode() for t in texts]) == [np.array(i, dtype="<u4").tobytes() for i in ids]
 
 
+def test_remembered_words_are_freed_with_their_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_TOKENIZER), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    encoder.encode(b"one two, three!")
+    gc.disable()  # a worker may wait long for the collector
+    try:
+        freed = weakref.ref(encoder)
+        del encoder
+        assert freed() is None
+    finally:
+        gc.enable()
+
+
 @pytest.mark.parametrize("together", [1, 50, 10**6])
 def test_batches_are_read_in_parts(monkeypatch, together):
     monkeypatch.setattr(packing, "TOGETHER_BYTES", together)
